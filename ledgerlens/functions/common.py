@@ -121,3 +121,8 @@ def week_start(col: Column) -> Column:
 def fx_to_usd(amount: Column, rate: Column) -> Column:
     """Convert an amount with a rate to the base currency: ``amount * rate``."""
     return amount * rate
+
+
+def trunc_ts(unit: str, col: str | Column) -> Column:
+    """``date_trunc`` that stays a ``timestamp_ntz`` (UTC wall clock)."""
+    return F.date_trunc(unit, col).cast("timestamp_ntz")

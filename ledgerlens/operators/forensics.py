@@ -18,6 +18,7 @@ from ledgerlens.functions.common import (
     between_ts,
     round_half_up,
     size_rate,
+    trunc_ts,
     ts_lit,
 )
 from ledgerlens.operators.dedup import landed_queries, metering_once
@@ -314,7 +315,7 @@ def pool_health(metering: DataFrame, load: DataFrame, w: AnalysisWindow, idle_ru
     )
     hourly_load = (
         load.where(between_ts(F.col("start_time"), w.start, w.end_excl))
-        .groupBy("warehouse_name", F.date_trunc("hour", "start_time").alias("hour"))
+        .groupBy("warehouse_name", trunc_ts("hour", "start_time").alias("hour"))
         .agg(F.avg("avg_running").alias("running"), F.avg("avg_queued_load").alias("queued"))
     )
     joined = hours.join(hourly_load, ["warehouse_name", "hour"], "left").fillna(0.0, ["running", "queued"])
@@ -378,7 +379,7 @@ def load_trend(load: DataFrame, pool: str, w: AnalysisWindow, grain: str = "day"
     if grain not in ("hour", "day", "week"):
         raise ValueError(f"unknown grain {grain!r}")
     rows = load.where((F.col("warehouse_name") == pool) & between_ts(F.col("start_time"), w.start, w.end_excl))
-    return rows.groupBy(F.date_trunc(grain, "start_time").alias("bucket")).agg(
+    return rows.groupBy(trunc_ts(grain, "start_time").alias("bucket")).agg(
         F.avg("avg_running").alias("avg_running"),
         F.max("avg_running").alias("peak_running"),
         F.avg("avg_queued_load").alias("avg_queued"),

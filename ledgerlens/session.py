@@ -58,3 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def state_dir(spark: SparkSession, name: str) -> str:
     """A folder for durable job state (stream progress, stored results)."""
     return f"{checkpoint_root(spark)}/ledgerlens/{name}"
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's stored tables, under :func:`state_dir`."""
+    import uuid
+
+    return f"{state_dir(spark, name)}/run-{uuid.uuid4().hex[:12]}"

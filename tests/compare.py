@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -37,6 +38,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime.combine(v, dt.time())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
