@@ -54,3 +54,37 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def versions(spark: SparkSession, base: str) -> list[int]:
+    """Version numbers ``v1, v2, ...`` stored under ``base`` (empty if none)."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out.append(int(name[1:]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest complete version under ``base``, or None."""
+    vs = versions(spark, base)
+    return spark.read.parquet(f"{base}/v{vs[-1]}") if vs else None
+
+
+def write_version(df: DataFrame, base: str) -> str:
+    """Write ``df`` as the next version under ``base``; earlier versions stay untouched."""
+    vs = versions(df.sparkSession, base)
+    path = f"{base}/v{(vs[-1] + 1) if vs else 1}"
+    df.write.mode("error").parquet(path)
+    return path
