@@ -61,3 +61,13 @@ def query_diagnosis(spark: SparkSession, root: str, ids: DataFrame | None = None
 def daily_latency(spark: SparkSession, root: str, as_of=AS_OF, pattern: str | None = None) -> DataFrame:
     """Mean latencies per end date and pool over 7 days."""
     return ql.daily_latency(Tables(spark, root).query_history, to_ts(as_of), pattern)
+
+
+def csv_extract(spark: SparkSession, root: str, as_of=AS_OF, target: str | None = None) -> DataFrame:
+    """Export the costliest-queries report as UTF-8 CSV with a header; returns the rows read back."""
+    from ledgerlens.session import run_dir
+    from ledgerlens.sources.sinks import export_csv, read_csv
+
+    report = ql.costliest_queries(Tables(spark, root).query_history, to_ts(as_of))
+    path = export_csv(report, target or f"{run_dir(spark, 'csv_extract')}/costliest_queries")
+    return read_csv(spark, path, report.schema)
