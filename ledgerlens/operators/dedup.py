@@ -21,14 +21,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+# Among deliveries with the same ``loaded_at``, prefer the most complete copy:
+# these narrow columns are compared in order, non-NULL before NULL.  The
+# query text is left out so reports that do not show it never read it.
+QUERY_TIE_COLUMNS = [
+    "query_parameterized_hash", "warehouse_name", "warehouse_size", "database_name", "schema_name",
+    "rows_produced", "execution_status", "user_name", "execution_time",
+]
+
+
+def query_tie_break() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in QUERY_TIE_COLUMNS]
+
+
 def landed_queries(query_history: DataFrame) -> DataFrame:
     """Each ``query_id`` once: the delivery with the latest ``loaded_at``.
 
     Re-deliveries may differ in any column, so this runs before any filter on
     other columns; at scale, reports read the landed table instead (see
-    :mod:`ledgerlens.streaming.landing`), which is de-duplicated once.
+    :func:`ledgerlens.streaming.jobs.stream_landing`), which is de-duplicated once.
     """
-    return latest_per_key(query_history, ["query_id"], [F.col("loaded_at").desc()])
+    return latest_per_key(query_history, ["query_id"], [F.col("loaded_at").desc(), *query_tie_break()])
 
 
 def metering_once(metering: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 -- Estimated credits per database in April 2025 with early and late halves (split at 2025-04-16).
-WITH q AS (SELECT * FROM query_history QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY loaded_at DESC) = 1),
+WITH q AS (SELECT * FROM query_history QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY loaded_at DESC, query_parameterized_hash ASC NULLS LAST, warehouse_name ASC NULLS LAST, warehouse_size ASC NULLS LAST, database_name ASC NULLS LAST, schema_name ASC NULLS LAST, rows_produced ASC NULLS LAST, execution_status ASC NULLS LAST, user_name ASC NULLS LAST, execution_time ASC NULLS LAST) = 1),
 r AS (
   SELECT COALESCE(database_name, '(no database context)') AS database_name, execution_time,
     start_time < TIMESTAMP '2025-04-16' AS early,

@@ -1,5 +1,5 @@
 -- Daily runs and latency in April 2025 of the parameterized hash with the most rows.
-WITH q AS (SELECT * FROM query_history QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY loaded_at DESC) = 1),
+WITH q AS (SELECT * FROM query_history QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY loaded_at DESC, query_parameterized_hash ASC NULLS LAST, warehouse_name ASC NULLS LAST, warehouse_size ASC NULLS LAST, database_name ASC NULLS LAST, schema_name ASC NULLS LAST, rows_produced ASC NULLS LAST, execution_status ASC NULLS LAST, user_name ASC NULLS LAST, execution_time ASC NULLS LAST) = 1),
 r AS (SELECT * FROM q WHERE start_time >= TIMESTAMP '2025-04-01' AND start_time < TIMESTAMP '2025-05-01'),
 h AS (SELECT query_parameterized_hash AS qh FROM r WHERE query_parameterized_hash IS NOT NULL GROUP BY 1
       ORDER BY COUNT(*) DESC, 1 LIMIT 1)

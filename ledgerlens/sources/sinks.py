@@ -43,21 +43,37 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+# Read-side marker for a quoted empty field, so it stays an empty string
+# while an unquoted empty field reads as NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV extract written by :func:`export_csv` back with its schema."""
-    return (
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def _fs(spark: SparkSession, path: str):

@@ -196,6 +196,7 @@ def stream_landing(
     target: str,
     key: str = "query_id",
     version_col: str = "loaded_at",
+    tie_break: Sequence[Column] = (),
     trigger: Trigger = Trigger(),
     wait: bool = True,
 ):
@@ -214,15 +215,22 @@ def stream_landing(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, [key], [F.col(version_col).desc()])
+        newest = latest_per_key(batch, [key], [F.col(version_col).desc(), *tie_break])
         newest.write.mode("overwrite").parquet(f"{target}/landed/batch_id={batch_id}")
 
     writer = rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{target}/_checkpoints/landing")
     return _run(writer, trigger, wait)
 
 
-def landed_table(spark: SparkSession, target: str, schema: StructType, key: str = "query_id", version_col: str = "loaded_at") -> DataFrame:
+def landed_table(
+    spark: SparkSession,
+    target: str,
+    schema: StructType,
+    key: str = "query_id",
+    version_col: str = "loaded_at",
+    tie_break: Sequence[Column] = (),
+) -> DataFrame:
     """The landed table with each key once: its latest ``version_col`` delivery."""
     landed = spark.read.parquet(f"{target}/landed").drop("batch_id")
-    out = latest_per_key(landed, [key], [F.col(version_col).desc(), F.col("ingested_at").desc()])
+    out = latest_per_key(landed, [key], [F.col(version_col).desc(), *tie_break, F.col("ingested_at").desc()])
     return out.select(*schema.fieldNames(), "source_file", "ingested_at")
