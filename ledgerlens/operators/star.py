@@ -111,9 +111,15 @@ def user_keys(users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     return assign_surrogate_keys(existing, users, "user_id", "user_key")
 
 
-def dim_account(accounts: DataFrame, users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Accounts with a resolved user key; accounts without a known user are dropped."""
-    ukeys = user_keys(users)
+def dim_account(
+    accounts: DataFrame, users: DataFrame, existing: DataFrame | None = None, ukeys: DataFrame | None = None
+) -> DataFrame:
+    """Accounts with a resolved user key; accounts without a known user are dropped.
+
+    ``ukeys`` (user_id, user_key) is the stored user dimension when loading a
+    star schema; by default user keys are numbered from ``users``.
+    """
+    ukeys = ukeys if ukeys is not None else user_keys(users)
     kept = accounts.distinct().join(ukeys, "user_id", "inner")
     akeys = assign_surrogate_keys(existing.select("account_id", "account_key") if existing is not None else None, kept, "account_id", "account_key")
     rows = kept.join(akeys, "account_id", "inner").select(

@@ -25,7 +25,7 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     """Exact query count and approximate distinct users per pool and start date."""
     q = landed_queries(Tables(spark, root).query_history).where(F.col("warehouse_name").isNotNull())
     return lay.approx_distinct_by(
-        q, [F.col("warehouse_name"), F.to_date("start_time").alias("start_date")], "user_name", "distinct_users"
+        q, [F.col("warehouse_name"), F.to_date("start_time").alias("start_date")], "user_name", "distinct_users", rsd=0.02
     )
 
 

@@ -67,7 +67,7 @@ def load_star(spark: SparkSession, root: str, target: str) -> dict[str, DataFram
         ("dim_date", lambda ex: st.dim_date(prices, trades, ex)),
         ("dim_security", lambda ex: st.dim_security(prices, existing=ex)),
         ("dim_user", lambda ex: st.user_keys(t.brokerage_users, ex)),
-        ("dim_account", lambda ex: st.dim_account(t.brokerage_accounts, t.brokerage_users, ex)),
+        ("dim_account", lambda ex: st.dim_account(t.brokerage_accounts, t.brokerage_users, ex, dims["dim_user"])),
     ]:
         base = f"{target}/{name}"
         existing = read_latest(spark, base)
