@@ -282,3 +282,66 @@ def apply_corporate_actions(holdings: DataFrame, actions: DataFrame) -> DataFram
         (F.col("cost_price") / F.col("split_factor")).alias("adjusted_price"),
         (F.col("dividend_per_share") * F.col("quantity")).alias("dividends"),
     )
+
+
+def market_cap_label(v: Column) -> Column:
+    """Market capitalisation as $T, $B or $M with 2 decimals; 'N/A' when unknown or 0."""
+    return (
+        F.when(v.isNull() | (v == 0), F.lit("N/A"))
+        .when(v >= 1e12, F.format_string("$%.2fT", v / 1e12))
+        .when(v >= 1e9, F.format_string("$%.2fB", v / 1e9))
+        .when(v >= 1e6, F.format_string("$%.2fM", v / 1e6))
+        .otherwise(F.concat(F.lit("$"), F.format_number(v, 0)))
+    )
+
+
+def quote_snapshot(prices: DataFrame, securities: DataFrame, shares: DataFrame | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Per-ticker quote card from daily bars.
+
+    Price falls back from the latest close to that bar's open to 0; the day
+    change divides by ``max(previous close, 1)``; the 52-week range covers
+    the 365 days up to the latest bar.  Name and sector come from the
+    security dimension; market cap needs shares outstanding (``shares``:
+    ticker, shares_outstanding) and is 'N/A' without them.
+    """
+    rows = prices.withColumn("ticker", norm_ticker())
+    if as_of is not None:
+        rows = rows.where(F.col("price_date") <= F.lit(as_of))
+    w = Window.partitionBy("ticker").orderBy(F.col("price_date").desc(), F.col("ingested_at").desc())
+    ranked = rows.withColumn("_r", F.row_number().over(w))
+    latest = ranked.where(F.col("_r") == 1).select("ticker", F.col("price_date").alias("last_date"), "open", "close", "volume")
+    prev = (
+        ranked.where(F.col("close").isNotNull())
+        .join(latest.select("ticker", "last_date"), "ticker")
+        .where(F.col("price_date") < F.col("last_date"))
+        .groupBy("ticker")
+        .agg(F.max_by("close", F.struct("price_date", "ingested_at")).alias("previous_close"))
+    )
+    year = (
+        rows.join(latest.select("ticker", "last_date"), "ticker")
+        .where(F.col("price_date") > F.date_sub("last_date", 365))
+        .groupBy("ticker")
+        .agg(F.max("high").alias("high_52w"), F.min("low").alias("low_52w"))
+    )
+    price = F.coalesce(F.col("close"), F.col("open"), F.lit(0.0))
+    prev_c = F.coalesce(F.col("previous_close"), price)
+    card = latest.join(prev, "ticker", "left").join(year, "ticker", "left").join(
+        securities.select("ticker", "security_name", "sector"), "ticker", "left"
+    )
+    if shares is not None:
+        card = card.join(shares.select(norm_ticker().alias("ticker"), "shares_outstanding"), "ticker", "left")
+    else:
+        card = card.withColumn("shares_outstanding", F.lit(None).cast("double"))
+    return card.select(
+        "ticker",
+        F.coalesce("security_name", "ticker").alias("company_name"),
+        F.round(price, 2).alias("current_price"),
+        F.round(F.coalesce(F.col("previous_close"), F.lit(0.0)), 2).alias("previous_close"),
+        F.round((price - prev_c) / F.greatest(prev_c, F.lit(1.0)) * 100, 2).alias("day_change_pct"),
+        "high_52w",
+        "low_52w",
+        market_cap_label(price * F.col("shares_outstanding")).alias("market_cap"),
+        F.coalesce("sector", F.lit("Unknown")).alias("sector"),
+        F.lit("").alias("description"),
+        "last_date",
+    )

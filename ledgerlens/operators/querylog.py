@@ -245,3 +245,102 @@ def failed_recently(queries: DataFrame, as_of: dt.datetime, span: dt.timedelta,
             (F.col("total_elapsed_time") / 1000.0).alias("elapsed_s"),
         )
     )
+
+
+# Insight rules derived from each statement's profile: type id, topic, whether
+# acting on it saves work, message and suggestion.
+INSIGHT_RULES = [
+    ("QUERY_INSIGHT_UNSELECTIVE_FILTER", "pruning", True, "Filter scanned most partitions of a large table",
+     "Filter on the table's clustering columns"),
+    ("QUERY_INSIGHT_REMOTE_SPILL", "spill", True, "Operator state spilled to remote storage",
+     "Reduce data per operator or use a larger pool"),
+    ("QUERY_INSIGHT_LOCAL_SPILL", "spill", True, "Operator state spilled to local storage",
+     "Check join and aggregation sizes"),
+    ("QUERY_INSIGHT_QUEUED", "queueing", False, "Statement waited in the queue for most of its time",
+     "Add clusters or move the workload"),
+]
+
+
+def derive_insights(queries: DataFrame) -> DataFrame:
+    """One insight row per statement and rule that applies to its profile."""
+    q = landed_queries(queries)
+    share = F.try_divide(F.col("partitions_scanned"), F.col("partitions_total"))
+    fires = {
+        "QUERY_INSIGHT_UNSELECTIVE_FILTER": (F.col("partitions_total") > 100) & (share > 0.8),
+        "QUERY_INSIGHT_REMOTE_SPILL": F.col("bytes_spilled_to_remote_storage") > 0,
+        "QUERY_INSIGHT_LOCAL_SPILL": (F.col("bytes_spilled_to_local_storage") > 0) & (F.col("bytes_spilled_to_remote_storage") == 0),
+        "QUERY_INSIGHT_QUEUED": F.col("queued_overload_time") > 0.5 * F.col("total_elapsed_time"),
+    }
+    rules = F.array(
+        *[
+            F.when(
+                fires[type_id],
+                F.struct(
+                    F.lit(type_id).alias("insight_type_id"),
+                    F.lit(topic).alias("insight_topic"),
+                    F.lit(opportunity).alias("is_opportunity"),
+                    F.lit(message).alias("message"),
+                    F.array(F.lit(suggestion)).alias("suggestions"),
+                ),
+            )
+            for type_id, topic, opportunity, message, suggestion in INSIGHT_RULES
+        ]
+    )
+    return q.select(
+        "query_id", "query_parameterized_hash", "warehouse_name", "start_time", "end_time", "total_elapsed_time",
+        F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("i"),
+    ).select("*", "i.*").drop("i")
+
+
+def insight_hits(insights: DataFrame, types: list[str], as_of: dt.datetime) -> DataFrame:
+    """Insights of the given types in the last 7 days, newest first, nested columns kept."""
+    return (
+        insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - WEEK, as_of))
+        .orderBy(F.col("start_time").desc(), "query_id", "insight_type_id")
+    )
+
+
+def insight_adoption(insights: DataFrame, types: list[str], as_of: dt.datetime) -> DataFrame:
+    """Daily insight count, distinct hashes and mean seconds over 30 days."""
+    rows = insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - dt.timedelta(days=30), as_of))
+    return rows.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.count("*").alias("insights"),
+        F.count_distinct("query_parameterized_hash").alias("distinct_hashes"),
+        (F.avg("total_elapsed_time") / 1000.0).alias("avg_elapsed_s"),
+    )
+
+
+def insight_shapes(insights: DataFrame, types: list[str], as_of: dt.datetime, n: int = 50) -> DataFrame:
+    """Hashes with insights more than once in 30 days, first and last seen; top ``n``."""
+    rows = insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - dt.timedelta(days=30), as_of))
+    return (
+        rows.where(F.col("query_parameterized_hash").isNotNull())
+        .groupBy("query_parameterized_hash", "insight_type_id")
+        .agg(F.count("*").alias("occurrences"), F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen"))
+        .where(F.col("occurrences") > 1)
+        .orderBy(F.col("occurrences").desc(), "query_parameterized_hash", "insight_type_id")
+        .limit(n)
+    )
+
+
+def insight_pruning(insights: DataFrame, queries: DataFrame, types: list[str], as_of: dt.datetime, n: int = 50) -> DataFrame:
+    """Insights joined to their statements with the share of partitions pruned; NULLs last."""
+    rows = insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - WEEK, as_of))
+    q = landed_queries(queries).select("query_id", "partitions_scanned", "partitions_total")
+    pruned = 100 * (1 - F.try_divide(F.col("partitions_scanned"), F.col("partitions_total")))
+    return (
+        rows.join(q, "query_id", "inner")
+        .withColumn("pct_pruned", pruned)
+        .orderBy(F.col("pct_pruned").desc_nulls_last(), "query_id", "insight_type_id")
+        .limit(n)
+    )
+
+
+def insight_landscape(insights: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per topic and type in 7 days: count, distinct hashes and opportunities."""
+    rows = insights.where(between_ts(F.col("start_time"), as_of - WEEK, as_of))
+    return rows.groupBy("insight_topic", "insight_type_id").agg(
+        F.count("*").alias("insights"),
+        F.count_distinct("query_parameterized_hash").alias("distinct_hashes"),
+        F.count_if(F.col("is_opportunity")).alias("opportunities"),
+    )

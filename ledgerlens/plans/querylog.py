@@ -71,3 +71,14 @@ def csv_extract(spark: SparkSession, root: str, as_of=AS_OF, target: str | None
     report = ql.costliest_queries(Tables(spark, root).query_history, to_ts(as_of))
     path = export_csv(report, target or f"{run_dir(spark, 'csv_extract')}/costliest_queries")
     return read_csv(spark, path, report.schema)
+
+
+def query_insight_reports(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Insight landscape per topic and type over the last 7 days.
+
+    Insights are derived from each statement's profile
+    (:func:`ledgerlens.operators.querylog.derive_insights`); the hit list,
+    daily adoption, repeated shapes and pruning-gain reports use the same
+    derived rows.
+    """
+    return ql.insight_landscape(ql.derive_insights(Tables(spark, root).query_history), to_ts(as_of))

@@ -133,3 +133,9 @@ def weekly_ohlcv_bars(spark: SparkSession, root: str) -> DataFrame:
 def monthly_ticker_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and month trade statistics; top 100 by notional."""
     return fin.monthly_ticker_rollup(Tables(spark, root).trades)
+
+
+def quote_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker quote card from the daily bars."""
+    t = Tables(spark, root)
+    return fin.quote_snapshot(t.daily_prices, st.dim_security(t.daily_prices))
