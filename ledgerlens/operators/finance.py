@@ -345,3 +345,17 @@ def quote_snapshot(prices: DataFrame, securities: DataFrame, shares: DataFrame |
         F.lit("").alias("description"),
         "last_date",
     )
+
+
+def recent_news(news: DataFrame, n: int = 6) -> DataFrame:
+    """The first ``n`` news items per ticker by position, then without empty titles.
+
+    The cut comes before the title filter, so a ticker with empty titles among
+    its first items shows fewer than ``n``.
+    """
+    first = news.withColumn("_r", F.row_number().over(Window.partitionBy(norm_ticker()).orderBy("position")))
+    return (
+        first.where(F.col("_r") <= n)
+        .where(F.coalesce(F.length(F.trim("title")), F.lit(0)) > 0)
+        .select(norm_ticker().alias("ticker"), "position", "title", F.coalesce("publisher", F.lit("")).alias("publisher"))
+    )

@@ -731,3 +731,22 @@ def top_offenders(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def transfer_by_route(transfers: DataFrame, w: AnalysisWindow, grain: str = "day") -> DataFrame:
+    """Data transfer per route (type, source and target cloud and region): TB per
+    bucket with the route's window total and rank."""
+    route = F.concat_ws(
+        " ",
+        F.col("transfer_type"),
+        F.concat_ws("/", "source_cloud", "source_region"),
+        F.lit("->"),
+        F.concat_ws("/", "target_cloud", "target_region"),
+    )
+    rows = transfers.where(between_ts(F.col("start_time"), w.start, w.end_excl)).withColumn("route", route)
+    per_bucket = rows.groupBy("route", F.to_date(F.date_trunc(grain, "start_time")).alias("bucket")).agg(
+        (F.sum("bytes_transferred") / 1024.0**4).alias("tb")
+    )
+    totals = rows.groupBy("route").agg((F.sum("bytes_transferred") / 1024.0**4).alias("window_tb"))
+    ranked = totals.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("window_tb").desc())))
+    return per_bucket.join(ranked, "route")
