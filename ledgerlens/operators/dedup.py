@@ -44,6 +44,24 @@ def landed_queries(query_history: DataFrame) -> DataFrame:
     return latest_per_key(query_history, ["query_id"], [F.col("loaded_at").desc(), *query_tie_break()])
 
 
+def landed_between(query_history: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Each ``query_id`` once (latest delivery), kept when its ``col`` is in ``[lo, hi)``.
+
+    Exact and cheaper than de-duplicating the whole log: an id whose latest
+    delivery lies in the range has some delivery in the range, so the ids
+    are first found with a filter that reaches the Parquet scan, and only
+    their deliveries are de-duplicated.  A small id set is broadcast by
+    adaptive execution (or turned into a runtime Bloom filter on the log);
+    otherwise the semi-join shuffles by ``query_id``, which the window reuses.
+    """
+    from ledgerlens.functions.common import between_ts
+
+    in_range = between_ts(F.col(col), lo, hi)
+    ids = query_history.where(in_range).select("query_id").distinct()
+    rows = query_history.join(ids, "query_id", "left_semi")
+    return landed_queries(rows).where(in_range)
+
+
 def metering_once(metering: DataFrame) -> DataFrame:
     """Rows equal in ``entity_id`` and ``start_time`` are copies: keep one.
 

@@ -21,7 +21,7 @@ from ledgerlens.functions.common import (
     trunc_ts,
     ts_lit,
 )
-from ledgerlens.operators.dedup import landed_queries, metering_once
+from ledgerlens.operators.dedup import landed_between, metering_once
 
 POOL_SERVICE = "WAREHOUSE_METERING"
 BASELINE_DAYS = 28
@@ -437,8 +437,7 @@ def query_fingerprints(queries: DataFrame, w: AnalysisWindow, n: int = 200, accu
     """
     early = F.col("start_time") < ts_lit(w.mid)
     rows = (
-        landed_queries(queries)
-        .where(between_ts(F.col("start_time"), w.start, w.end_excl))
+        landed_between(queries, "start_time", w.start, w.end_excl)
         .where(
             F.col("query_parameterized_hash").isNotNull()
             & F.col("warehouse_size").isNotNull()
@@ -642,8 +641,7 @@ def cost_by_database(queries: DataFrame, w: AnalysisWindow, n: int = 100) -> Dat
     """Estimated credits per session database, early and late halves, growth."""
     early = F.col("start_time") < ts_lit(w.mid)
     rows = (
-        landed_queries(queries)
-        .where(between_ts(F.col("start_time"), w.start, w.end_excl))
+        landed_between(queries, "start_time", w.start, w.end_excl)
         .where(F.col("warehouse_size").isNotNull() & (F.col("execution_time") > 0))
         .withColumn("cr", _est_credits(1.0))
     )
@@ -680,7 +678,7 @@ def fingerprint_trend(
     queries: DataFrame, w: AnalysisWindow, qhash: str | None = None, grain: str = "day", accuracy: int = 10000
 ) -> DataFrame:
     """Runs, mean and p95 execution, scanned and spilled GB per bucket for one hash."""
-    rows = landed_queries(queries).where(between_ts(F.col("start_time"), w.start, w.end_excl))
+    rows = landed_between(queries, "start_time", w.start, w.end_excl)
     target = F.lit(qhash) if qhash is not None else top_hash(rows)
     rows = rows.where(F.col("query_parameterized_hash") == target)
     return rows.groupBy(F.to_date(F.date_trunc(grain, "start_time")).alias("bucket")).agg(

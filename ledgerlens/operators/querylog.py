@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import GIB, between_ts, preview, round_half_up, size_rate, strip_ascii_space
-from ledgerlens.operators.dedup import landed_queries
+from ledgerlens.operators.dedup import landed_between, landed_queries
 
 
 def _recent(queries: DataFrame, as_of: dt.datetime, span: dt.timedelta, col: str = "start_time") -> DataFrame:
-    return landed_queries(queries).where(between_ts(F.col(col), as_of - span, as_of))
+    return landed_between(queries, col, as_of - span, as_of)
 
 
 DAY = dt.timedelta(days=1)
@@ -194,7 +194,7 @@ def query_diagnosis(queries: DataFrame, ids: DataFrame | None = None, day: dt.da
     if ids is not None:
         q = q.join(ids.select("query_id").distinct(), "query_id", "left_semi")
     elif day is not None:
-        q = q.where(F.to_date("start_time") == F.lit(day))
+        q = landed_between(queries, "start_time", day, day + dt.timedelta(days=1))
     queued = F.col("queued_overload_time") + F.col("queued_provisioning_time")
     spilled = F.col("bytes_spilled_to_local_storage") + F.col("bytes_spilled_to_remote_storage")
     cause = (
