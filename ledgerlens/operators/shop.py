@@ -17,7 +17,7 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_ts", "status", "amount", "upd
 
 
 def is_returned(status: Column) -> Column:
-    """Exactly ``'returned'``: case and spaces matter, as in the raw feed's contract."""
+    """Exactly ``'returned'``: case and spaces matter, as the raw feed writes them."""
     return status == "returned"
 
 

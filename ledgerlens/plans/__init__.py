@@ -29,13 +29,13 @@ JOB_MODULES = [
 ]
 
 
-def reference_sql(name: str) -> str | None:
+def job_sql(name: str) -> str | None:
     """The SQL statement of a job, or None when its result has no SQL form."""
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def job_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
