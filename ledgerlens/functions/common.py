@@ -126,3 +126,10 @@ def fx_to_usd(amount: Column, rate: Column) -> Column:
 def trunc_ts(unit: str, col: str | Column) -> Column:
     """``date_trunc`` that stays a ``timestamp_ntz`` (UTC wall clock)."""
     return F.date_trunc(unit, col).cast("timestamp_ntz")
+
+
+def register_sql_functions(spark) -> None:
+    """Make the column helpers callable from Spark SQL (session-scoped SQL functions)."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION fx_to_usd(amount DOUBLE, rate DOUBLE) RETURNS DOUBLE RETURN amount * rate"
+    )

@@ -148,3 +148,37 @@ def entitled_rows(enriched: DataFrame, entitlements: DataFrame, consumer: str |
         ent = ent.where(F.col("consumer") == consumer)
     orders = enriched.select("order_id", F.upper(F.trim(F.col("region"))).alias("region"), "order_ts", "amount")
     return orders.join(ent, "region", "inner").select("consumer", "order_id", "region", "order_ts", "amount")
+
+
+def sales_rollup(sales: DataFrame, n: int = 100, accuracy: int = 10000) -> DataFrame:
+    """Count, revenue, mean and approximate p95 per product and month; top ``n`` by revenue."""
+    return (
+        sales.groupBy("product_id", F.trunc(F.to_date("sold_at"), "month").alias("month"))
+        .agg(
+            F.count("*").alias("sales"),
+            F.sum("amount").alias("revenue"),
+            F.avg("amount").cast("double").alias("avg_amount"),
+            F.percentile_approx(F.col("amount").cast("double"), 0.95, accuracy).alias("p95_amount"),
+        )
+        .orderBy(F.col("revenue").desc(), "product_id", "month")
+        .limit(n)
+    )
+
+
+def top_entities(sales: DataFrame, key: str, metric: str = "spend", n: int = 25) -> DataFrame:
+    """Top ``n`` keys by total spend (``metric='spend'``) or by distinct buyers."""
+    if metric == "spend":
+        agg = F.sum("amount").alias("value")
+    elif metric == "buyers":
+        agg = F.count_distinct("customer_id").alias("value")
+    else:
+        raise ValueError(f"unknown metric {metric!r}")
+    return sales.groupBy(key).agg(agg).orderBy(F.col("value").desc(), key).limit(n)
+
+
+def summary_table(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Grouped row count, sums and means of ``measures`` for serving."""
+    aggs = [F.count("*").alias("rows")]
+    for m in measures:
+        aggs += [F.sum(m).alias(f"sum_{m}"), F.avg(m).alias(f"avg_{m}")]
+    return df.groupBy(*keys).agg(*aggs)
