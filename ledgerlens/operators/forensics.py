@@ -694,10 +694,10 @@ def data_freshness(queries: DataFrame, as_of: dt.datetime, span: dt.timedelta =
     """Latest end time among statements started in ``[as_of - span, as_of)`` and its lag."""
     recent = queries.where(between_ts(F.col("start_time"), as_of - span, as_of))
     latest = recent.agg(F.max("end_time").alias("latest_end_time"))
-    lag_s = F.unix_timestamp(ts_lit(as_of).cast("timestamp")) - F.unix_timestamp(F.col("latest_end_time").cast("timestamp"))
+    lag_us = F.unix_micros(ts_lit(as_of).cast("timestamp")) - F.unix_micros(F.col("latest_end_time").cast("timestamp"))
     return latest.select(
         "latest_end_time",
-        F.when(F.col("latest_end_time").isNotNull(), F.floor(lag_s / 60)).cast("bigint").alias("lag_minutes"),
+        F.when(F.col("latest_end_time").isNotNull(), F.floor(lag_us / 60_000_000)).cast("bigint").alias("lag_minutes"),
     )
 
 
