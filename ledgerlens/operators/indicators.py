@@ -127,23 +127,52 @@ def monthly_change(bars: DataFrame, lookback: int = 21) -> DataFrame:
 def technical_snapshot(prices: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """The latest bar per ticker (on or before ``as_of``) with every indicator.
 
-    Prices are rounded to 2 decimals and MACD values to 4.  All indicators
-    are computed over the full history, then joined on (ticker, date) and
-    reduced to each ticker's latest row.
+    All frame-based indicators are columns of one select over the same
+    ticker partitioning, so they share a single shuffle and sort; only MACD
+    (a grouped recursion) is joined in.  Prices are rounded to 2 decimals and
+    MACD values to 4.
     """
     bars = price_bars(prices)
     if as_of is not None:
         bars = bars.where(F.col("price_date") <= F.lit(as_of))
-    keys = ["ticker", "price_date"]
-    ma = moving_averages(bars)
-    joined = (
-        ma.join(rsi(bars), keys)
-        .join(macd(bars), keys)
-        .join(support_resistance(bars), keys)
-        .join(volume_signal(bars).withColumnRenamed("signal", "volume_signal"), keys)
-        .join(monthly_change(bars), keys)
+    w = _w()
+    chg = F.col("close") - F.lag("close").over(w)
+    step1 = bars.select("ticker", "price_date", "close", "volume", chg.alias("chg"))
+    gain = F.when(F.col("chg").isNotNull(), F.greatest(F.col("chg"), F.lit(0.0)))
+    loss = F.when(F.col("chg").isNotNull(), F.greatest(-F.col("chg"), F.lit(0.0)))
+    f14, f20, f50 = _last(14), _last(20), _last(50)
+    enough14 = F.count("chg").over(f14) == 14
+    full20 = F.count("*").over(f20) == 20
+    first = F.first("close").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    step2 = step1.select(
+        "ticker",
+        "price_date",
+        "close",
+        "volume",
+        F.when(full20, F.avg("close").over(f20)).alias("sma20"),
+        F.when(F.count("*").over(f50) == 50, F.avg("close").over(f50)).alias("sma50"),
+        F.when(enough14, F.avg(gain).over(f14)).alias("_g"),
+        F.when(enough14, F.avg(loss).over(f14)).alias("_l"),
+        F.when(full20, F.min("close").over(f20)).alias("support"),
+        F.when(full20, F.max("close").over(f20)).alias("resistance"),
+        F.when(full20 & (F.count("volume").over(f20) == 20), F.avg("volume").over(f20)).alias("avg_volume20"),
+        F.coalesce(F.lag("close", 21).over(w), first).alias("base_close"),
+        F.row_number().over(w.orderBy(F.col("price_date").desc())).alias("_latest"),
+    )
+    loss_nz = F.when(F.col("_l") == 0, F.lit(1e-9)).otherwise(F.col("_l"))
+    rsi14 = F.round(100 - 100 / (1 + F.col("_g") / loss_nz), 1)
+    a, v = F.col("avg_volume20"), F.col("volume")
+    latest = step2.where(F.col("_latest") == 1).select(
+        "*",
+        _position("sma20").alias("vs_sma20"),
+        _position("sma50").alias("vs_sma50"),
+        rsi14.alias("rsi14"),
+        F.when(a.isNull() | v.isNull(), F.lit(None)).when(v > 1.2 * a, "HIGH").when(v < 0.8 * a, "LOW").otherwise("NORMAL").alias("volume_signal"),
+        F.when(F.col("base_close") != 0, 100 * (F.col("close") / F.col("base_close") - 1)).alias("change_pct"),
     )
-    latest = latest_per_key(joined, ["ticker"], [F.col("price_date").desc()])
+    r = F.col("rsi14")
+    latest = latest.withColumn("rsi_signal", F.when(r > 70, "OVERBOUGHT").when(r < 30, "OVERSOLD").when(r.isNotNull(), "NEUTRAL"))
+    joined = latest.join(macd(bars), ["ticker", "price_date"], "left")
 
     def r2(c: str) -> Column:
         return F.round(F.col(c), 2).alias(c)
@@ -151,7 +180,7 @@ def technical_snapshot(prices: DataFrame, as_of: dt.date | None = None) -> DataF
     def r4(c: str) -> Column:
         return F.round(F.col(c), 4).alias(c)
 
-    return latest.select(
+    return joined.select(
         "ticker",
         "price_date",
         r2("close"),
@@ -160,7 +189,7 @@ def technical_snapshot(prices: DataFrame, as_of: dt.date | None = None) -> DataF
         "vs_sma20",
         "vs_sma50",
         "rsi14",
-        F.col("signal").alias("rsi_signal"),
+        "rsi_signal",
         r4("macd_line"),
         r4("signal_line"),
         r4("histogram"),

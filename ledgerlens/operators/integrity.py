@@ -91,27 +91,39 @@ class KeySpec:
 
 
 def audit_constraints(tables: dict[str, DataFrame], specs: Sequence[KeySpec]) -> DataFrame:
-    """Test each declared (trusted) constraint; a failing one is marked for demotion."""
+    """Test each declared (trusted) constraint; a failing one is marked for demotion.
+
+    NOT NULL checks of one table share a single aggregate; each primary key
+    is one grouped count and each foreign key one anti-join, all on pruned
+    single-column scans.
+    """
+    def row(s: KeySpec, violations: Column) -> list[Column]:
+        return [
+            F.lit(s.table).alias("table_name"),
+            F.lit(s.kind).alias("constraint_type"),
+            F.lit(s.column).alias("column_name"),
+            violations.cast("bigint").alias("violations"),
+        ]
+
     parts = []
     for s in specs:
         df = tables[s.table]
         if s.kind == "PRIMARY KEY":
-            v = duplicate_keys(df.select(s.column), [s.column], "_n").agg(F.count("*").alias("violations"))
+            v = duplicate_keys(df.select(s.column), [s.column], "_n").agg(F.count("*").alias("v"))
+            parts.append(v.select(*row(s, F.col("v"))))
         elif s.kind == "FOREIGN KEY":
-            parent = tables[s.parent_table]
-            v = orphan_keys(df.select(s.column), parent, s.column, s.parent_column).agg(F.count("*").alias("violations"))
-        elif s.kind == "NOT NULL":
-            v = df.agg(F.count_if(F.col(s.column).isNull()).alias("violations"))
-        else:
+            v = orphan_keys(df.select(s.column), tables[s.parent_table], s.column, s.parent_column).agg(F.count("*").alias("v"))
+            parts.append(v.select(*row(s, F.col("v"))))
+        elif s.kind != "NOT NULL":
             raise ValueError(f"unknown constraint kind {s.kind!r}")
-        parts.append(
-            v.select(
-                F.lit(s.table).alias("table_name"),
-                F.lit(s.kind).alias("constraint_type"),
-                F.lit(s.column).alias("column_name"),
-                "violations",
-            )
-        )
+    by_table: dict[str, list[KeySpec]] = {}
+    for s in specs:
+        if s.kind == "NOT NULL":
+            by_table.setdefault(s.table, []).append(s)
+    for table, table_specs in by_table.items():
+        counts = tables[table].agg(*[F.count_if(F.col(s.column).isNull()).alias(f"v{i}") for i, s in enumerate(table_specs)])
+        structs = [F.struct(*row(s, F.col(f"v{i}"))) for i, s in enumerate(table_specs)]
+        parts.append(counts.select(F.inline(F.array(*structs))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

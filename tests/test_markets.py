@@ -110,3 +110,32 @@ def test_split_preserves_value(spark):
     actions = spark.createDataFrame([("X", dt.date(2024, 2, 1), "split", 2.0, None)], "ticker string, ex_date date, kind string, ratio double, amount double")
     r = fin.apply_corporate_actions(holdings, actions).collect()[0]
     assert (r.adjusted_quantity, r.adjusted_price) == (20.0, 100.0)
+
+
+def test_snapshot_equals_latest_rows_of_each_indicator(spark, medium):
+    from ledgerlens.operators.dedup import latest_per_key
+    from ledgerlens.operators.star import price_bars
+    from ledgerlens.sources.tables import read_table
+
+    prices = read_table(spark, medium, "daily_prices")
+    bars = price_bars(prices)
+    keys = ["ticker", "price_date"]
+    parts = (
+        ind.moving_averages(bars)
+        .join(ind.rsi(bars).withColumnRenamed("signal", "rsi_signal"), keys)
+        .join(ind.macd(bars), keys)
+        .join(ind.support_resistance(bars), keys)
+        .join(ind.volume_signal(bars).withColumnRenamed("signal", "volume_signal"), keys)
+        .join(ind.monthly_change(bars), keys)
+    )
+    want = {r.ticker: r for r in latest_per_key(parts, ["ticker"], [F.col("price_date").desc()]).collect()}
+    got = {r.ticker: r for r in ind.technical_snapshot(prices).collect()}
+    assert set(got) == set(want)
+    for t, g in got.items():
+        w = want[t]
+        assert g.price_date == w.price_date and g.rsi14 == w.rsi14 and g.rsi_signal == w.rsi_signal
+        assert g.vs_sma20 == w.vs_sma20 and g.volume_signal == w.volume_signal and g.trend == w.trend
+        assert g.sma20 == pytest.approx(round(w.sma20, 2)) if w.sma20 is not None else g.sma20 is None
+        assert g.macd_line == pytest.approx(round(w.macd_line, 4))
+        assert g.change_pct == pytest.approx(round(w.change_pct, 2))
+        assert g.support == pytest.approx(round(w.support, 2)) if w.support is not None else g.support is None
