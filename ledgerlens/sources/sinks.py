@@ -82,8 +82,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers ``v1, v2, ...`` stored under ``base`` (empty if none)."""
+def versions(spark: SparkSession, base: str, complete_only: bool = True) -> list[int]:
+    """Version numbers ``v1, v2, ...`` under ``base`` (empty if none).
+
+    A version counts as complete once its ``_SUCCESS`` marker exists; a
+    folder left by a failed write is skipped by readers.
+    """
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return []
@@ -91,7 +95,7 @@ def versions(spark: SparkSession, base: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if not complete_only or fs.exists(st.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -104,7 +108,7 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
 
 def write_version(df: DataFrame, base: str) -> str:
     """Write ``df`` as the next version under ``base``; earlier versions stay untouched."""
-    vs = versions(df.sparkSession, base)
+    vs = versions(df.sparkSession, base, complete_only=False)
     path = f"{base}/v{(vs[-1] + 1) if vs else 1}"
     df.write.mode("error").parquet(path)
     return path

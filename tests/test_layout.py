@@ -85,3 +85,14 @@ def test_clustered_layout_prunes_files(spark, medium, scratch):
     assert stored.count() == read_table(spark, medium, "query_history").count()
     one_day = stored.where(F.col("start_time") >= F.lit("2025-04-30").cast("timestamp_ntz"))
     assert one_day.select(F.col("_metadata.file_path")).distinct().count() <= 2
+
+
+def test_versions_skip_incomplete_writes(spark, scratch):
+    from ledgerlens.sources.sinks import read_latest, versions, write_version
+
+    base = os.path.join(scratch, "dim")
+    write_version(spark.range(3), base)
+    os.makedirs(os.path.join(base, "v2"))  # a folder left by a failed write, without _SUCCESS
+    assert versions(spark, base) == [1]
+    path = write_version(spark.range(5), base)
+    assert path.endswith("/v3") and read_latest(spark, base).count() == 5
