@@ -123,16 +123,19 @@ def mark_to_market(trades: DataFrame, prices: DataFrame, end: dt.date = dt.date(
     """Daily market value of each account's positions at the latest close on or before each date.
 
     Valuation dates are the distinct price dates from the account's first
-    trade through ``end``.  Positions are running sums of per-day signed
-    quantities per (account, ticker); closes are carried forward per ticker.
+    trade (any side) through ``end``.  BUY adds and SELL subtracts quantity;
+    other sides are ignored.  Positions are running sums of per-day signed
+    quantities per (account, ticker); closes are carried forward per ticker;
+    an account with nothing priced yet is worth 0.
     """
     t = trades_once(trades).withColumn("ticker", norm_ticker()).withColumn("_side", _side())
-    t = t.where(F.col("_side").isin("BUY", "SELL"))
-    deltas = t.groupBy("account_id", "ticker", F.col("trade_date").alias("d")).agg(
+    first_trade = t.groupBy("account_id").agg(F.min("trade_date").alias("first_d"))
+    signed_t = t.where(F.col("_side").isin("BUY", "SELL"))
+    deltas = signed_t.groupBy("account_id", "ticker", F.col("trade_date").alias("d")).agg(
         F.sum(F.when(F.col("_side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))).alias("dq")
     )
     bars = price_bars(prices)
-    all_dates = _date_array(bars.where(F.col("price_date") <= F.lit(end)), "price_date")
+    all_dates = _date_array(prices.where(F.col("price_date") <= F.lit(end)), "price_date")
 
     # Pair grid: every valuation date from the pair's first trade, unioned with
     # the trade days themselves so the running sum sees every delta.
@@ -148,16 +151,21 @@ def mark_to_market(trades: DataFrame, prices: DataFrame, end: dt.date = dt.date(
     running = Window.partitionBy("account_id", "ticker").orderBy("d").rangeBetween(Window.unboundedPreceding, 0)
     positions = events.withColumn("position", F.sum("dq").over(running)).where(F.col("_valuation"))
 
-    # Close carried forward per ticker over all price dates.
+    # Close carried forward per ticker over all valuation dates.
     tickers = bars.select("ticker").distinct()
     tgrid = tickers.select("ticker", F.explode(all_dates).alias("d"))
     closes = tgrid.join(bars.select("ticker", F.col("price_date").alias("d"), "close"), ["ticker", "d"], "left")
     carry = Window.partitionBy("ticker").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     asof = closes.select("ticker", "d", F.last("close", ignorenulls=True).over(carry).alias("close"))
 
-    valued = positions.join(asof, ["ticker", "d"], "left")
-    return valued.groupBy("account_id", F.col("d").alias("value_date")).agg(
-        F.coalesce(F.sum(F.col("position") * F.col("close")), F.lit(0.0)).alias("market_value")
+    valued = (
+        positions.join(asof, ["ticker", "d"], "left")
+        .groupBy("account_id", "d")
+        .agg(F.sum(F.col("position") * F.col("close")).alias("mv"))
+    )
+    accounts = first_trade.select("account_id", "first_d", F.explode(all_dates).alias("d")).where(F.col("d") >= F.col("first_d"))
+    return accounts.join(valued, ["account_id", "d"], "left").select(
+        "account_id", F.col("d").alias("value_date"), F.coalesce("mv", F.lit(0.0)).alias("market_value")
     )
 
 

@@ -139,3 +139,22 @@ def test_snapshot_equals_latest_rows_of_each_indicator(spark, medium):
         assert g.macd_line == pytest.approx(round(w.macd_line, 4))
         assert g.change_pct == pytest.approx(round(w.change_pct, 2))
         assert g.support == pytest.approx(round(w.support, 2)) if w.support is not None else g.support is None
+
+
+def test_mark_to_market_matches_brute_force(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    trades = spark.createDataFrame(
+        [
+            (1, 1, "aaa", "BUY", 10, Decimal("1"), Decimal("10"), None, dt.date(2024, 1, 2), t0),
+            (2, 1, "AAA", "SELL", 4, Decimal("1"), Decimal("4"), None, dt.date(2024, 1, 4), t0),
+            (3, 1, "BBB", "BUY", 5, Decimal("1"), Decimal("5"), None, dt.date(2024, 1, 3), t0),
+            (4, 2, "AAA", "SHORT", 7, Decimal("1"), Decimal("7"), None, dt.date(2024, 1, 1), t0),
+        ],
+        TRADES,
+    )
+    price_rows = [("AAA", dt.date(2024, 1, d), c, t0, "feed_a") for d, c in [(1, 1.0), (2, 2.0), (3, None), (4, 4.0)]]
+    price_rows += [("BBB", dt.date(2024, 1, 4), 10.0, t0, "feed_a")]
+    prices = spark.createDataFrame(price_rows, "ticker string, price_date date, close double, ingested_at timestamp_ntz, source string")
+    got = {(r.account_id, r.value_date.day): r.market_value for r in fin.mark_to_market(trades, prices, dt.date(2024, 1, 4)).collect()}
+    # Account 1: AAA 10 from the 2nd, 6 from the 4th; BBB 5 from the 3rd, first priced on the 4th.
+    assert got == {(1, 2): 20.0, (1, 3): 20.0, (1, 4): 6 * 4.0 + 5 * 10.0, (2, 1): 0.0, (2, 2): 0.0, (2, 3): 0.0, (2, 4): 0.0}
