@@ -34,6 +34,20 @@ def query_tie_break() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in QUERY_TIE_COLUMNS]
 
 
+# Column-metadata flag carried in a table's schema: the column already holds
+# each key once, so readers can skip de-duplication.
+UNIQUE_KEY = "ledgerlens.unique_key"
+
+
+def mark_unique(df: DataFrame, key: str) -> DataFrame:
+    """Record in ``df``'s schema that ``key`` holds each value once."""
+    return df.withMetadata(key, {UNIQUE_KEY: True})
+
+
+def is_unique(df: DataFrame, key: str) -> bool:
+    return key in df.columns and bool(df.schema[key].metadata.get(UNIQUE_KEY, False))
+
+
 def landed_queries(query_history: DataFrame) -> DataFrame:
     """Each ``query_id`` once: the delivery with the latest ``loaded_at``.
 
@@ -41,6 +55,8 @@ def landed_queries(query_history: DataFrame) -> DataFrame:
     other columns; at scale, reports read the landed table instead (see
     :func:`ledgerlens.streaming.jobs.stream_landing`), which is de-duplicated once.
     """
+    if is_unique(query_history, "query_id"):
+        return query_history
     return latest_per_key(query_history, ["query_id"], [F.col("loaded_at").desc(), *query_tie_break()])
 
 
@@ -57,6 +73,8 @@ def landed_between(query_history: DataFrame, col: str, lo, hi) -> DataFrame:
     from ledgerlens.functions.common import between_ts
 
     in_range = between_ts(F.col(col), lo, hi)
+    if is_unique(query_history, "query_id"):
+        return query_history.where(in_range)
     ids = query_history.where(in_range).select("query_id").distinct()
     rows = query_history.join(ids, "query_id", "left_semi")
     return landed_queries(rows).where(in_range)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.common import AnalysisWindow, to_ts
 from ledgerlens.operators import forensics as fx
 from ledgerlens.operators.dedup import landed_queries
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import Tables, query_log
 
 START, END = "2025-04-01", "2025-04-30"
 AS_OF = "2025-05-01 00:00:00"
@@ -101,62 +101,68 @@ def budget_thresholds(spark: SparkSession, root: str, quota: float = 50.0) -> Da
     return fx.budget_thresholds(Tables(spark, root).metering_history, quota)
 
 
-def query_fingerprints(spark: SparkSession, root: str, start=START, end=END, n: int = 200) -> DataFrame:
+def query_fingerprints(spark: SparkSession, root: str, landed: str | None = None, start=START, end=END, n: int = 200) -> DataFrame:
     """The costliest parameterized query hashes with their run statistics."""
-    return fx.query_fingerprints(Tables(spark, root).query_history, AnalysisWindow.of(start, end), n)
+    return fx.query_fingerprints(query_log(spark, root, landed), AnalysisWindow.of(start, end), n)
 
 
-def fingerprint_flags(spark: SparkSession, root: str, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
+def fingerprint_flags(spark: SparkSession, root: str, landed: str | None = None, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
     """Regression, new, remote-spill and poor-pruning flags per top fingerprint."""
-    fps = fx.query_fingerprints(Tables(spark, root).query_history, AnalysisWindow.of(start, end))
+    fps = fx.query_fingerprints(query_log(spark, root, landed), AnalysisWindow.of(start, end))
     return fx.fingerprint_flags(fps, min_credits)
 
 
-def query_findings(spark: SparkSession, root: str, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
+def query_findings(spark: SparkSession, root: str, landed: str | None = None, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
     """Findings on the 50 costliest fingerprints."""
-    fps = fx.query_fingerprints(Tables(spark, root).query_history, AnalysisWindow.of(start, end))
+    fps = fx.query_fingerprints(query_log(spark, root, landed), AnalysisWindow.of(start, end))
     return fx.query_findings(fps, min_credits)
 
 
-def cost_by_database(spark: SparkSession, root: str, start=START, end=END) -> DataFrame:
+def cost_by_database(spark: SparkSession, root: str, landed: str | None = None, start=START, end=END) -> DataFrame:
     """Estimated credits per database with early/late growth."""
-    return fx.cost_by_database(Tables(spark, root).query_history, AnalysisWindow.of(start, end))
+    return fx.cost_by_database(query_log(spark, root, landed), AnalysisWindow.of(start, end))
 
 
 def fingerprint_trend(
-    spark: SparkSession, root: str, qhash: str | None = None, grain: str = "day", start=START, end=END
+    spark: SparkSession,
+    root: str,
+    qhash: str | None = None,
+    grain: str = "day",
+    start=START,
+    end=END,
+    landed: str | None = None,
 ) -> DataFrame:
     """Per-bucket runs and latency of one hash (default: the most frequent)."""
-    return fx.fingerprint_trend(Tables(spark, root).query_history, AnalysisWindow.of(start, end), qhash, grain)
+    return fx.fingerprint_trend(query_log(spark, root, landed), AnalysisWindow.of(start, end), qhash, grain)
 
 
-def telemetry_freshness(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def telemetry_freshness(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Latest end time among statements started in the last three days."""
-    return fx.data_freshness(Tables(spark, root).query_history, to_ts(as_of))
+    return fx.data_freshness(query_log(spark, root, landed), to_ts(as_of))
 
 
-def top_offenders(spark: SparkSession, root: str, start=START, end=END) -> DataFrame:
+def top_offenders(spark: SparkSession, root: str, landed: str | None = None, start=START, end=END) -> DataFrame:
     """Short ranked lists of the costliest, fastest-growing and unhealthiest targets."""
     t = Tables(spark, root)
     w = AnalysisWindow.of(start, end)
     pop_pool = fx.period_over_period(t.metering_history, w, "pool")
-    flagged = fx.with_flags(fx.query_fingerprints(t.query_history, w))
+    flagged = fx.with_flags(fx.query_fingerprints(query_log(spark, root, landed), w))
     health = fx.pool_health(t.metering_history, t.warehouse_load, w)
     return fx.top_offenders(pop_pool, flagged, health)
 
 
-def cost_forensics_report(spark: SparkSession, root: str, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
+def cost_forensics_report(spark: SparkSession, root: str, landed: str | None = None, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
     """The whole forensics run as ranked findings.
 
     Date range to period comparison, changepoints, pool health, fingerprints
     and rules; pool, query and service findings ordered by severity.  Export
-    the result with :func:`ledgerlens.sources.export.export_csv`.
+    the result with :func:`ledgerlens.sources.sinks.export_csv`.
     """
     t = Tables(spark, root)
     w = AnalysisWindow.of(start, end)
     health = fx.pool_health(t.metering_history, t.warehouse_load, w)
     counts = fx.pool_event_counts(t.warehouse_events, w)
-    fps = fx.query_fingerprints(t.query_history, w)
+    fps = fx.query_fingerprints(query_log(spark, root, landed), w)
     service_cps = fx.changepoints_by_scope(t.metering_history, w, min_baseline=0.05).where(F.col("scope") == "SERVICE")
     return fx.ranked_findings(
         fx.pool_findings(health, counts, w.days, min_credits),
@@ -165,9 +171,9 @@ def cost_forensics_report(spark: SparkSession, root: str, start=START, end=END,
     )
 
 
-def landed_query_log(spark: SparkSession, root: str) -> DataFrame:
+def landed_query_log(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
     """The query log with each query id once (latest delivery)."""
-    return landed_queries(Tables(spark, root).query_history)
+    return landed_queries(query_log(spark, root, landed))
 
 
 def as_of_default() -> dt.datetime:

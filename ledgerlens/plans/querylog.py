@@ -8,72 +8,72 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.common import to_ts
 from ledgerlens.operators import querylog as ql
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import Tables, query_log
 
 AS_OF = "2025-05-01 00:00:00"
 
 
-def slow_queries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def slow_queries(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Successful SELECTs over 10 s in the last day; top 50."""
-    return ql.slow_queries(Tables(spark, root).query_history, to_ts(as_of))
+    return ql.slow_queries(query_log(spark, root, landed), to_ts(as_of))
 
 
-def poor_pruning(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def poor_pruning(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Statements over 5 s scanning >80% of >100 partitions in 7 days; top 30."""
-    return ql.poor_pruning(Tables(spark, root).query_history, to_ts(as_of))
+    return ql.poor_pruning(query_log(spark, root, landed), to_ts(as_of))
 
 
-def repeated_queries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def repeated_queries(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Identical successful SELECT texts over 2 s run more than three times in a day; top 20."""
-    return ql.repeated_queries(Tables(spark, root).query_history, to_ts(as_of))
+    return ql.repeated_queries(query_log(spark, root, landed), to_ts(as_of))
 
 
-def queue_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def queue_summary(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Per pool: queued statements in the last day."""
-    return ql.queue_summary(Tables(spark, root).query_history, to_ts(as_of))
+    return ql.queue_summary(query_log(spark, root, landed), to_ts(as_of))
 
 
-def queued_queries(spark: SparkSession, root: str, as_of=AS_OF, min_queued_ms: int = 5000) -> DataFrame:
+def queued_queries(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF, min_queued_ms: int = 5000) -> DataFrame:
     """Statements queued over 5 s in the last day; top 20."""
-    return ql.queued_queries(Tables(spark, root).query_history, to_ts(as_of), min_queued_ms)
+    return ql.queued_queries(query_log(spark, root, landed), to_ts(as_of), min_queued_ms)
 
 
-def spilling_queries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def spilling_queries(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Statements that spilled in 7 days, worst remote spill first; top 30."""
-    return ql.spilling_queries(Tables(spark, root).query_history, to_ts(as_of))
+    return ql.spilling_queries(query_log(spark, root, landed), to_ts(as_of))
 
 
-def costliest_queries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def costliest_queries(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Successful statements in 7 days by estimated credits; top 30."""
-    return ql.costliest_queries(Tables(spark, root).query_history, to_ts(as_of))
+    return ql.costliest_queries(query_log(spark, root, landed), to_ts(as_of))
 
 
-def user_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def user_summary(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Per user successful SELECTs in 7 days; top 20 by mean time."""
-    return ql.user_summary(Tables(spark, root).query_history, to_ts(as_of))
+    return ql.user_summary(query_log(spark, root, landed), to_ts(as_of))
 
 
-def query_diagnosis(spark: SparkSession, root: str, ids: DataFrame | None = None, day: dt.date = dt.date(2025, 4, 30)) -> DataFrame:
+def query_diagnosis(spark: SparkSession, root: str, landed: str | None = None, ids: DataFrame | None = None, day: dt.date = dt.date(2025, 4, 30)) -> DataFrame:
     """Profile and first matching cause of chosen statements (default: those started on 2025-04-30)."""
-    return ql.query_diagnosis(Tables(spark, root).query_history, ids, None if ids is not None else day)
+    return ql.query_diagnosis(query_log(spark, root, landed), ids, None if ids is not None else day)
 
 
-def daily_latency(spark: SparkSession, root: str, as_of=AS_OF, pattern: str | None = None) -> DataFrame:
+def daily_latency(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF, pattern: str | None = None) -> DataFrame:
     """Mean latencies per end date and pool over 7 days."""
-    return ql.daily_latency(Tables(spark, root).query_history, to_ts(as_of), pattern)
+    return ql.daily_latency(query_log(spark, root, landed), to_ts(as_of), pattern)
 
 
-def csv_extract(spark: SparkSession, root: str, as_of=AS_OF, target: str | None = None) -> DataFrame:
+def csv_extract(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF, target: str | None = None) -> DataFrame:
     """Export the costliest-queries report as UTF-8 CSV with a header; returns the rows read back."""
     from ledgerlens.session import run_dir
     from ledgerlens.sources.sinks import export_csv, read_csv
 
-    report = ql.costliest_queries(Tables(spark, root).query_history, to_ts(as_of))
+    report = ql.costliest_queries(query_log(spark, root, landed), to_ts(as_of))
     path = export_csv(report, target or f"{run_dir(spark, 'csv_extract')}/costliest_queries")
     return read_csv(spark, path, report.schema)
 
 
-def query_insight_reports(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def query_insight_reports(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
     """Insight landscape per topic and type over the last 7 days.
 
     Insights are derived from each statement's profile
@@ -81,4 +81,4 @@ def query_insight_reports(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
     daily adoption, repeated shapes and pruning-gain reports use the same
     derived rows.
     """
-    return ql.insight_landscape(ql.derive_insights(Tables(spark, root).query_history), to_ts(as_of))
+    return ql.insight_landscape(ql.derive_insights(query_log(spark, root, landed)), to_ts(as_of))

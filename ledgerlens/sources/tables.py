@@ -120,3 +120,13 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def query_log(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
+    """The raw query log of ``root``, or, with ``landed``, the table the landing
+    stream keeps there (each query id once; reports then skip de-duplication)."""
+    if landed is None:
+        return read_table(spark, root, "query_history")
+    from ledgerlens.streaming.jobs import landed_table
+
+    return landed_table(spark, landed, SCHEMAS["query_history"])

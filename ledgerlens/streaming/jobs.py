@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.operators.dedup import latest_per_key
+from ledgerlens.operators.dedup import latest_per_key, mark_unique
 from ledgerlens.operators.shop import clean_orders
 from ledgerlens.sources.sinks import versions
 
@@ -233,4 +233,4 @@ def landed_table(
     """The landed table with each key once: its latest ``version_col`` delivery."""
     landed = spark.read.parquet(f"{target}/landed").drop("batch_id")
     out = latest_per_key(landed, [key], [F.col(version_col).desc(), *tie_break, F.col("ingested_at").desc()])
-    return out.select(*schema.fieldNames(), "source_file", "ingested_at")
+    return mark_unique(out.select(*schema.fieldNames(), "source_file", "ingested_at"), key)

@@ -81,3 +81,17 @@ def test_orders_stream_equals_batch(spark, scratch, small):
     again = shop_orders_stream(spark, small, target=os.path.join(scratch, "layers"))
     assert out.count() == again.count()
     assert enrich_orders is not None
+
+
+def test_reports_over_the_landed_table_match_the_raw_log(spark, scratch, medium):
+    from ledgerlens.plans import forensics, querylog
+    from ledgerlens.plans.streams import telemetry_landing
+
+    target = os.path.join(scratch, "landing")
+    telemetry_landing(spark, medium, target=target)
+    for job in (querylog.slow_queries, querylog.user_summary, forensics.cost_by_database):
+        raw = job(spark, medium).collect()
+        landed = job(spark, medium, landed=target)
+        plan = landed._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(landed.collect(), key=str) == sorted(raw, key=str)
+        assert plan.count("Window [row_number()") == 1  # the landing read de-duplicates once; the report adds none
