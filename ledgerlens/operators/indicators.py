@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.dedup import latest_per_key
 from ledgerlens.operators.star import price_bars
 
 

@@ -51,14 +51,6 @@ def touched_keys(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.select(*keys).distinct()
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def keep_untouched(result: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``result`` whose key is not in ``touched`` (NULL keys compare equal)."""
     t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.common import to_ts
 from ledgerlens.operators import querylog as ql
-from ledgerlens.sources.tables import Tables, query_log
+from ledgerlens.sources.tables import query_log
 
 AS_OF = "2025-05-01 00:00:00"
 
