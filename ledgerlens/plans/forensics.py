@@ -151,24 +151,38 @@ def top_offenders(spark: SparkSession, root: str, landed: str | None = None, sta
     return fx.top_offenders(pop_pool, flagged, health)
 
 
-def cost_forensics_report(spark: SparkSession, root: str, landed: str | None = None, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
-    """The whole forensics run as ranked findings.
+def cost_forensics_report(
+    spark: SparkSession,
+    root: str,
+    landed: str | None = None,
+    start=START,
+    end=END,
+    min_credits: float = 1.0,
+    export_to: str | None = None,
+) -> DataFrame:
+    """The whole forensics run as ranked findings, exported as CSV.
 
     Date range to period comparison, changepoints, pool health, fingerprints
-    and rules; pool, query and service findings ordered by severity.  Export
-    the result with :func:`ledgerlens.sources.sinks.export_csv`.
+    and rules; pool, query and service findings ordered by severity.  The
+    findings are written as UTF-8 CSV (to ``export_to``, default a run folder
+    under the checkpoint folder) and returned as read back from that file.
     """
+    from ledgerlens.session import run_dir
+    from ledgerlens.sources.sinks import export_csv, read_csv
+
     t = Tables(spark, root)
     w = AnalysisWindow.of(start, end)
     health = fx.pool_health(t.metering_history, t.warehouse_load, w)
     counts = fx.pool_event_counts(t.warehouse_events, w)
     fps = fx.query_fingerprints(query_log(spark, root, landed), w)
     service_cps = fx.changepoints_by_scope(t.metering_history, w, min_baseline=0.05).where(F.col("scope") == "SERVICE")
-    return fx.ranked_findings(
+    findings = fx.ranked_findings(
         fx.pool_findings(health, counts, w.days, min_credits),
         fx.query_findings(fps, min_credits),
         fx.service_findings(service_cps, t.metering_history, w, min_credits),
     )
+    path = export_csv(findings.coalesce(1), export_to or f"{run_dir(spark, 'forensics_report')}/findings")
+    return read_csv(spark, path, findings.schema).orderBy(fx.severity_order(), "area", "target")
 
 
 def landed_query_log(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:

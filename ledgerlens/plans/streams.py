@@ -22,11 +22,25 @@ def table_files(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}*.parquet"
 
 
-def shop_orders_stream(spark: SparkSession, root: str, target: str | None = None, source: str | None = None) -> DataFrame:
-    """Staging and enriched order layers kept current from the order feed; returns the enriched layer."""
+def shop_orders_stream(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    source: str | None = None,
+    freshness: str | None = None,
+) -> DataFrame:
+    """Staging and enriched order layers kept current from the order feed; returns the enriched layer.
+
+    By default the stream drains the files that have arrived and stops; with
+    ``freshness`` (e.g. '60 seconds') it keeps running and triggers at that
+    goal, and the returned DataFrame reads whatever the sink holds.
+    """
     target = target or run_dir(spark, "shop_orders_stream")
     customers = latest_customers(Tables(spark, root).shop_customers)
-    sj.stream_orders(spark, source or table_files(root, "shop_orders"), SCHEMAS["shop_orders"], customers, target)
+    trigger = sj.Trigger() if freshness is None else sj.Trigger(available_now=False, interval=freshness)
+    sj.stream_orders(
+        spark, source or table_files(root, "shop_orders"), SCHEMAS["shop_orders"], customers, target, trigger, wait=freshness is None
+    )
     enriched = StructType(
         SCHEMAS["shop_orders"].fields + [StructField("name", StringType()), StructField("region", StringType())]
     )

@@ -95,3 +95,24 @@ def test_reports_over_the_landed_table_match_the_raw_log(spark, scratch, medium)
         plan = landed._jdf.queryExecution().optimizedPlan().toString()
         assert sorted(landed.collect(), key=str) == sorted(raw, key=str)
         assert plan.count("Window [row_number()") == 1  # the landing read de-duplicates once; the report adds none
+
+
+def test_orders_stream_runs_continuously_at_a_freshness_goal(spark, scratch, small):
+    from ledgerlens.operators.dedup import latest_customers
+    from ledgerlens.sources.tables import read_table
+
+    customers = latest_customers(read_table(spark, small, "shop_customers"))
+    target = os.path.join(scratch, "live")
+    queries = sj.stream_orders(
+        spark, f"{small}/shop_orders*.parquet", SCHEMAS["shop_orders"], customers, target,
+        sj.Trigger(available_now=False, interval="1 second"), wait=False,
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    staged = spark.read.parquet(f"{target}/staging_orders").count()
+    raw = read_table(spark, small, "shop_orders")
+    assert staged == raw.where(F.col("status").isNotNull() & (F.col("status") != "returned")).count()
