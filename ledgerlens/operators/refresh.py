@@ -184,7 +184,7 @@ def freshness_attainment(log: DataFrame) -> DataFrame:
         F.avg("gap_s").alias("mean_gap_s"),
         F.max("gap_s").alias("max_gap_s"),
         F.sum("gap_s").alias("total"),
-        F.sum(F.least(F.col("gap_s"), F.col("goal").cast("double"))).alias("within"),
+        F.sum(F.when(F.col("gap_s").isNotNull(), F.least(F.col("gap_s"), F.col("goal").cast("double")))).alias("within"),
     )
     attainment = F.when(F.col("total") == 0, F.lit(1.0)).otherwise(F.col("within") / F.col("total"))
     return per.where(F.col("n") >= 1).select(

@@ -6,7 +6,7 @@ g AS (
   FROM ok),
 p AS (
   SELECT name, MAX(goal) AS target_lag_sec, COUNT(gap) AS n, AVG(gap) AS mean_gap_s, MAX(gap) AS max_gap_s,
-         SUM(gap) AS total, SUM(LEAST(gap, goal::DOUBLE)) AS within
+         SUM(gap) AS total, SUM(CASE WHEN gap IS NOT NULL THEN LEAST(gap, goal::DOUBLE) END) AS within
   FROM g GROUP BY 1)
 SELECT name, target_lag_sec, mean_gap_s, max_gap_s,
        CASE WHEN total = 0 THEN 1.0 ELSE within / total END AS attainment,
