@@ -82,3 +82,35 @@ def test_budget_thresholds_first_crossing(spark):
     rows = [("WAREHOUSE_METERING", 1, "WH", dt.date(2025, 1, d), 20.0) for d in (1, 2, 3, 4)]
     got = {r.threshold_pct: (r.reached_at.day, float(r.mtd_credits)) for r in fx.budget_thresholds(metering(spark, rows)).collect()}
     assert got == {75: (2, 40.0), 90: (3, 60.0), 100: (3, 60.0), 110: (3, 60.0)}
+
+
+def test_pool_health_by_hand(spark):
+    w = AnalysisWindow.of("2025-04-01", "2025-04-30")
+    rows = [
+        ("WAREHOUSE_METERING", 1, "WH", dt.date(2025, 4, 2), 2.0),
+        ("WAREHOUSE_METERING", 1, "WH", dt.date(2025, 4, 3), 3.0),
+        ("WAREHOUSE_METERING", 1, "WH", dt.date(2025, 4, 4), 5.0),
+        ("WAREHOUSE_METERING", 2, "IDLE", dt.date(2025, 4, 4), 1.0),
+    ]
+    m = metering(spark, rows)
+    load_schema = (
+        "warehouse_id long, warehouse_name string, start_time timestamp_ntz, end_time timestamp_ntz, "
+        "avg_running double, avg_queued_load double, avg_queued_provisioning double, avg_blocked double"
+    )
+    hour = dt.time(1)
+    samples = [
+        (1, "WH", dt.datetime.combine(dt.date(2025, 4, 2), hour), 0.04, 0.5),
+        (1, "WH", dt.datetime.combine(dt.date(2025, 4, 2), hour) + dt.timedelta(minutes=5), 0.06, 0.5),
+        (1, "WH", dt.datetime.combine(dt.date(2025, 4, 3), hour), 0.049, 0.0),
+    ]
+    load = spark.createDataFrame(
+        [(i, n, t, t + dt.timedelta(minutes=5), r, q, 0.0, None) for i, n, t, r, q in samples], load_schema
+    )
+    got = {r.warehouse_name: r for r in fx.pool_health(m, load, w).collect()}
+    wh = got["WH"]
+    # Hour 1 runs at 0.05 (not idle), hour 2 at 0.049 (idle), hour 3 has no sample (idle, running 0).
+    assert wh.total_credits == 10.0 and wh.idle_credits == 8.0 and abs(wh.idle_share - 0.8) < 1e-12
+    assert abs(wh.avg_running - (0.05 + 0.049 + 0) / 3) < 1e-12 and abs(wh.peak_running - 0.05) < 1e-12
+    assert abs(wh.avg_queued - 0.5 / 3) < 1e-12 and abs(wh.queue_ratio - (0.5 / 3) / ((0.05 + 0.049) / 3)) < 1e-9
+    idle = got["IDLE"]
+    assert idle.idle_share == 1.0 and idle.avg_running == 0.0 and idle.queue_ratio == 0.0
