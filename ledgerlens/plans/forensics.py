@@ -6,8 +6,6 @@ DataFrame; defaults are the April 2025 analysis window against March.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,7 +186,3 @@ def cost_forensics_report(
 def landed_query_log(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
     """The query log with each query id once (latest delivery)."""
     return landed_queries(query_log(spark, root, landed))
-
-
-def as_of_default() -> dt.datetime:
-    return to_ts(AS_OF)

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.common import ts_lit
 from ledgerlens.operators import layout as lay
 from ledgerlens.operators.dedup import landed_queries
 from ledgerlens.session import run_dir
@@ -73,8 +72,3 @@ def clustering_depth(spark: SparkSession, root: str, files: int = 16) -> DataFra
         )
         parts.append(depth.unionByName(hot).select(F.lit(layout).alias("layout"), "metric", "value"))
     return parts[0].unionByName(parts[1])
-
-
-def recent_window_scan(spark: SparkSession, root: str, start: dt.datetime) -> DataFrame:
-    """Rows of the clustered layout from ``start`` on; the filter prunes files by min/max."""
-    return cluster_layout_write(spark, root).where(F.col("start_time") >= ts_lit(start))
