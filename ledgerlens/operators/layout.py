@@ -29,7 +29,7 @@ def cluster_write(
 ) -> str:
     """Rewrite ``df`` range-partitioned and sorted on ``range_cols`` with bloom filters on ``lookup_cols``."""
     parts = df.repartitionByRange(files, *range_cols) if files else df.repartitionByRange(*range_cols)
-    writer = parts.sortWithinPartitions(*range_cols).write.mode("overwrite")
+    writer = parts.sortWithinPartitions(*range_cols).write.mode("error")
     for c in lookup_cols:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true").option(
             f"parquet.bloom.filter.expected.ndv#{c}", str(expected_ndv)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import shop as sh
 from ledgerlens.operators.dedup import latest_customers, latest_orders
 from ledgerlens.session import run_dir
-from ledgerlens.sources.sinks import write_table
+from ledgerlens.sources.sinks import write_version
 from ledgerlens.sources.tables import Tables
 
 
@@ -71,16 +71,17 @@ def shared_projection(spark: SparkSession, root: str) -> DataFrame:
 def shop_marts_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the staging, enriched, hourly revenue and lifetime value marts.
 
-    Each layer is written (overwrite, so a re-run on unchanged input gives the
-    same tables) and the next layer reads the stored one, which cuts lineage.
+    Each layer is stored as a new version under ``target`` (never replacing
+    an earlier one) and the next layer reads the stored one, which cuts
+    lineage; a re-run on unchanged input stores the same rows again.
     Returns the stored hourly revenue by region.
     """
     t = Tables(spark, root)
     base = target or run_dir(spark, "shop_marts")
-    staging = write_table(sh.clean_orders(latest_orders(t.shop_orders)), f"{base}/staging_orders")
-    staged = spark.read.parquet(staging)
-    enriched_path = write_table(sh.join_customers(staged, latest_customers(t.shop_customers)), f"{base}/enriched_orders")
-    enriched = spark.read.parquet(enriched_path)
-    hourly = write_table(sh.revenue_by_bucket(enriched, "hour", True, "hour"), f"{base}/hourly_revenue")
-    write_table(sh.customer_ltv(staged), f"{base}/customer_ltv")
+    staged = spark.read.parquet(write_version(sh.clean_orders(latest_orders(t.shop_orders)), f"{base}/staging_orders"))
+    enriched = spark.read.parquet(
+        write_version(sh.join_customers(staged, latest_customers(t.shop_customers)), f"{base}/enriched_orders")
+    )
+    hourly = write_version(sh.revenue_by_bucket(enriched, "hour", True, "hour"), f"{base}/hourly_revenue")
+    write_version(sh.customer_ltv(staged), f"{base}/customer_ltv")
     return spark.read.parquet(hourly)

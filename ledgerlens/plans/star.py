@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import finance as fin
 from ledgerlens.operators import star as st
 from ledgerlens.session import run_dir
-from ledgerlens.sources.sinks import read_latest, write_table, write_version
+from ledgerlens.sources.sinks import read_latest, write_version
 from ledgerlens.sources.tables import Tables
 
 
@@ -77,7 +77,7 @@ def load_star(spark: SparkSession, root: str, target: str) -> dict[str, DataFram
         "fct_trades": st.fct_trades(trades, dims["dim_date"], dims["dim_security"], dims["dim_account"]),
         "portfolio_pnl": st.portfolio_pnl(trades, prices, t.brokerage_accounts, t.brokerage_users),
     }
-    stored = {name: spark.read.parquet(write_table(df, f"{target}/{name}")) for name, df in facts.items()}
+    stored = {name: spark.read.parquet(write_version(df, f"{target}/{name}")) for name, df in facts.items()}
     return {**dims, **stored}
 
 

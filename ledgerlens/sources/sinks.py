@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet: ``overwrite`` (idempotent re-run), ``append`` or ``error``."""
+def write_table(df: DataFrame, path: str, mode: str = "error", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet to a new ``path`` (``mode='error'``: an existing path fails).
+
+    Jobs write each result once, to a fresh folder or a new version (see
+    :func:`write_version`), so nothing a caller pointed at is ever replaced.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -21,7 +28,7 @@ def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def export_csv(df: DataFrame, path: str, mode: str = "error") -> str:
     """UTF-8 CSV with a header line; text with commas, quotes or newlines is quoted.
 
     Quotes inside values are escaped by doubling them and multi-line values
@@ -82,33 +89,53 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, base: str, complete_only: bool = True) -> list[int]:
-    """Version numbers ``v1, v2, ...`` under ``base`` (empty if none).
+_VERSION = re.compile(r"^v(\d+)(?:-[0-9a-f]+)?$")
 
-    A version counts as complete once its ``_SUCCESS`` marker exists; a
-    folder left by a failed write is skipped by readers.
-    """
+
+def _version_dirs(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
+    """(number, path, complete) for every version folder under ``base``."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if not complete_only or fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[1:]))
+        m = _VERSION.match(st.getPath().getName())
+        if st.isDirectory() and m:
+            complete = fs.exists(st.getPath().suffix("/_SUCCESS"))
+            out.append((int(m.group(1)), st.getPath().toString(), complete))
     return sorted(out)
 
 
-def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest complete version under ``base``, or None."""
-    vs = versions(spark, base)
-    return spark.read.parquet(f"{base}/v{vs[-1]}") if vs else None
+def versions(spark: SparkSession, base: str, complete_only: bool = True) -> list[int]:
+    """Version numbers stored under ``base`` (empty if none).
 
+    A version is complete once a write of it has its ``_SUCCESS`` marker; a
+    folder left by a failed write is skipped by readers and never removed.
+    """
+    return sorted({n for n, _, done in _version_dirs(spark, base) if done or not complete_only})
 
-def write_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as the next version under ``base``; earlier versions stay untouched."""
-    vs = versions(df.sparkSession, base, complete_only=False)
-    path = f"{base}/v{(vs[-1] + 1) if vs else 1}"
+
+def version_path(spark: SparkSession, base: str, n: int) -> str | None:
+    """A complete copy of version ``n`` (replays write identical copies)."""
+    done = [path for k, path, ok in _version_dirs(spark, base) if k == n and ok]
+    return done[0] if done else None
+
+
+def read_latest(spark: SparkSession, base: str, below: int | None = None) -> DataFrame | None:
+    """The newest complete version under ``base`` (below ``below`` if given), or None."""
+    vs = [v for v in versions(spark, base) if below is None or v < below]
+    return spark.read.parquet(version_path(spark, base, vs[-1])) if vs else None
+
+
+def write_version(df: DataFrame, base: str, n: int | None = None) -> str:
+    """Write ``df`` once as version ``n`` (default: the next number) under ``base``.
+
+    Each write goes to its own folder ``v<n>-<id>``, so a replayed write of
+    the same version adds a copy instead of replacing anything.
+    """
+    if n is None:
+        vs = versions(df.sparkSession, base, complete_only=False)
+        n = (vs[-1] + 1) if vs else 1
+    path = f"{base}/v{n}-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(path)
     return path

@@ -4,12 +4,13 @@ windows, de-duplicated metering rollups and the landed query log.
 Every job reads files as they arrive in a source folder (or glob) with a
 declared schema, keeps its progress in a checkpoint folder and writes to
 sinks that are exactly-once across restarts: file sinks for appends, and
-``foreachBatch`` writes keyed by batch id (a replayed batch overwrites its
-own output) for tables that are rewritten.
+``foreachBatch`` writes keyed by batch id (a replayed batch writes another
+identical copy, never replacing one) for tables that are rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.operators.dedup import latest_per_key, mark_unique
 from ledgerlens.operators.shop import clean_orders
-from ledgerlens.sources.sinks import versions
+from ledgerlens.sources.sinks import read_latest, write_version
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,7 @@ def _run(writer, trigger: Trigger, wait: bool):
 
 def latest_version(spark: SparkSession, base: str, below: int | None = None) -> DataFrame | None:
     """The stored version with the highest batch id (below ``below`` if given)."""
-    vs = [v for v in versions(spark, base) if below is None or v < below]
-    return spark.read.parquet(f"{base}/v{vs[-1]}") if vs else None
+    return read_latest(spark, base, below)
 
 
 # ---------------------------------------------------------- order layers
@@ -105,14 +105,14 @@ def stream_upsert(
 
     Each batch merges into the newest stored version: the first row by
     ``order`` per key over stored plus new rows wins, so a late, older row
-    changes nothing.  Batch ``n`` writes version ``v<n>`` with overwrite, so
-    replaying a batch after a failure rewrites the same version.
+    changes nothing.  Batch ``n`` writes version ``n``; replaying a batch after
+    a failure writes an identical copy of the same version.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = latest_version(batch.sparkSession, f"{target}/table", below=batch_id)
         rows = batch if stored is None else stored.unionByName(batch)
-        latest_per_key(rows, keys, order).write.mode("overwrite").parquet(f"{target}/table/v{batch_id}")
+        write_version(latest_per_key(rows, keys, order), f"{target}/table", batch_id)
 
     writer = (
         file_stream(spark, source, schema)
@@ -179,7 +179,7 @@ def stream_metering_rollup(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/daily/v{batch_id}")
+        write_version(batch, f"{target}/daily", batch_id)
 
     writer = (
         daily.writeStream.outputMode("complete")
@@ -204,8 +204,8 @@ def stream_landing(
 
     Each row gains ``source_file`` and ``ingested_at``.  A batch collapses
     its own re-deliveries (latest ``version_col`` per key) and is appended
-    under its batch id with overwrite, so a replayed batch lands once.
-    Re-deliveries across batches are collapsed on read by
+    under its batch id; a replayed batch adds an identical copy, and copies
+    and re-deliveries across batches are collapsed on read by
     :func:`landed_table`.
     """
     rows = file_stream(spark, source, schema).select(
@@ -216,7 +216,8 @@ def stream_landing(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, [key], [F.col(version_col).desc(), *tie_break])
-        newest.write.mode("overwrite").parquet(f"{target}/landed/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        newest.write.mode("error").parquet(f"{target}/landed/batch_id={batch_id}/attempt={attempt}")
 
     writer = rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{target}/_checkpoints/landing")
     return _run(writer, trigger, wait)
@@ -231,6 +232,6 @@ def landed_table(
     tie_break: Sequence[Column] = (),
 ) -> DataFrame:
     """The landed table with each key once: its latest ``version_col`` delivery."""
-    landed = spark.read.parquet(f"{target}/landed").drop("batch_id")
+    landed = spark.read.parquet(f"{target}/landed").drop("batch_id", "attempt")
     out = latest_per_key(landed, [key], [F.col(version_col).desc(), *tie_break, F.col("ingested_at").desc()])
     return mark_unique(out.select(*schema.fieldNames(), "source_file", "ingested_at"), key)

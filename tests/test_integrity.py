@@ -74,3 +74,18 @@ def test_audit_marks_failing_keys_for_demotion(spark):
     ]
     got = {(r.table_name, r.constraint_type): (r.violations, r.demote) for r in ig.audit_constraints({"users": users, "accounts": accounts}, specs).collect()}
     assert got == {("users", "PRIMARY KEY"): (1, True), ("accounts", "FOREIGN KEY"): (1, True), ("users", "NOT NULL"): (1, True)}
+
+
+def test_star_reload_keeps_keys_and_adds_no_dimension_rows(spark, small, scratch):
+    import os
+
+    from ledgerlens.plans.star import load_star
+    from ledgerlens.sources.sinks import versions
+
+    target = os.path.join(scratch, "star")
+    first = load_star(spark, small, target)
+    second = load_star(spark, small, target)
+    for dim in ("dim_date", "dim_security", "dim_user", "dim_account"):
+        assert versions(spark, f"{target}/{dim}") == [1, 2]
+        assert sorted(map(tuple, first[dim].collect())) == sorted(map(tuple, second[dim].collect()))
+    assert sorted(map(tuple, first["portfolio_pnl"].collect())) == sorted(map(tuple, second["portfolio_pnl"].collect()))

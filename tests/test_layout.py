@@ -95,4 +95,4 @@ def test_versions_skip_incomplete_writes(spark, scratch):
     os.makedirs(os.path.join(base, "v2"))  # a folder left by a failed write, without _SUCCESS
     assert versions(spark, base) == [1]
     path = write_version(spark.range(5), base)
-    assert path.endswith("/v3") and read_latest(spark, base).count() == 5
+    assert "/v3-" in path and read_latest(spark, base).count() == 5
