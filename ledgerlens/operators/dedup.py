@@ -80,13 +80,19 @@ def landed_between(query_history: DataFrame, col: str, lo, hi) -> DataFrame:
     return landed_queries(rows).where(in_range)
 
 
-def metering_once(metering: DataFrame) -> DataFrame:
+def metering_once(metering: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows equal in ``entity_id`` and ``start_time`` are copies: keep one.
 
-    Filters on ``start_time`` commute with this, so Catalyst still pushes them
-    to the scan; the aggregate is partial on the map side.
+    Copies are identical rows, so with ``cols`` (the columns a job uses) this
+    is a ``distinct`` over those columns plus the key: a hash aggregate with
+    map-side partial aggregation that reads only those columns.  Without
+    ``cols`` it keeps every column via ``dropDuplicates``.  Filters on
+    ``start_time`` commute with both, so they still reach the scan.
     """
-    return metering.dropDuplicates(["entity_id", "start_time"])
+    if cols is None:
+        return metering.dropDuplicates(["entity_id", "start_time"])
+    keep = ["entity_id", "start_time", *[c for c in cols if c not in ("entity_id", "start_time")]]
+    return metering.select(*keep).distinct()
 
 
 def latest_orders(shop_orders: DataFrame) -> DataFrame:

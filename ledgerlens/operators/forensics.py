@@ -26,12 +26,14 @@ from ledgerlens.operators.dedup import landed_between, metering_once
 POOL_SERVICE = "WAREHOUSE_METERING"
 BASELINE_DAYS = 28
 BASELINE_MIN_DAYS = 14
+# Metering columns the spend jobs read.
+METERING_COLS = ["service_type", "name", "start_time", "credits_used"]
 
 
 # ---------------------------------------------------------------- daily usage
 def daily_usage(metering: DataFrame, w: AnalysisWindow, scope: str = "service") -> DataFrame:
     """Credits per day and service (``scope='service'``) or pool (``'pool'``) from ``fetch_start``."""
-    m = metering_once(metering).where(between_ts(F.col("start_time"), w.fetch_start, w.end_excl))
+    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.fetch_start, w.end_excl))
     key_name = "service_type"
     if scope == "pool":
         m = m.where(F.col("service_type") == POOL_SERVICE).withColumnRenamed("name", "warehouse_name")
@@ -54,7 +56,7 @@ def period_over_period(
     metering: DataFrame, w: AnalysisWindow, scope: str = "service", min_credits: float = 1.0
 ) -> DataFrame:
     """Current against prior period credits per key, above a noise floor."""
-    m = metering_once(metering).where(between_ts(F.col("start_time"), w.prior_start, w.end_excl))
+    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.prior_start, w.end_excl))
     current = F.col("start_time") >= ts_lit(w.start)
     zero = F.lit(0).cast("decimal(28,6)")
     agg = (
@@ -83,7 +85,7 @@ def period_verdict(metering: DataFrame, w: AnalysisWindow) -> DataFrame:
     Per-key deltas for both scopes come from one grouped pass over a tagged
     copy of each row; a final global aggregate picks the leaders.
     """
-    m = metering_once(metering).where(between_ts(F.col("start_time"), w.prior_start, w.end_excl))
+    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.prior_start, w.end_excl))
     current = F.col("start_time") >= ts_lit(w.start)
     tagged = m.select(
         "start_time",
@@ -140,7 +142,7 @@ def bucket_trend(metering: DataFrame, w: AnalysisWindow, grain: str = "week") ->
     units = {"day": "DD", "week": "week", "month": "month"}
     if grain not in units:
         raise ValueError(f"unknown grain {grain!r}")
-    m = metering_once(metering).where(between_ts(F.col("start_time"), w.start, w.end_excl))
+    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.start, w.end_excl))
     day = F.to_date("start_time")
     bucket = day if grain == "day" else F.trunc(day, units[grain])
     return m.groupBy(bucket.alias("bucket_start"), "service_type").agg(F.sum("credits_used").alias("credits"))
@@ -195,7 +197,7 @@ def zero_fill(daily: DataFrame, keys: list[str], lo: Column | None = None, hi: C
 def rolling_baseline(metering: DataFrame) -> DataFrame:
     """Zero-filled daily credits per service over the whole input's date range,
     with the median and sample stddev of the previous 28 days."""
-    daily = metering_once(metering).groupBy(
+    daily = metering_once(metering, METERING_COLS).groupBy(
         "service_type", F.to_date("start_time").alias("usage_date")
     ).agg(F.sum("credits_used").alias("credits"))
     bounds = daily.agg(F.min("usage_date"), F.max("usage_date"))
@@ -249,7 +251,7 @@ def changepoints_by_scope(
     min_baseline: float = 0.25,
 ) -> DataFrame:
     """Changepoints of the total, each pool and each service over the fetch range."""
-    m = metering_once(metering).where(between_ts(F.col("start_time"), w.fetch_start, w.end_excl))
+    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.fetch_start, w.end_excl))
     series = m.select(
         F.to_date("start_time").alias("usage_date"),
         "credits_used",
@@ -273,7 +275,7 @@ def service_usage(
     """Credits per serverless object: top objects per service and their step-change date."""
     lookback = w.start - dt.timedelta(days=35)
     m = (
-        metering_once(metering)
+        metering_once(metering, METERING_COLS)
         .where((F.col("service_type") != POOL_SERVICE) & F.col("name").isNotNull())
         .where(between_ts(F.col("start_time"), min(lookback, w.start), w.end_excl))
     )
@@ -309,7 +311,7 @@ def pool_health(metering: DataFrame, load: DataFrame, w: AnalysisWindow, idle_ru
     sees one row per metered pool-hour on each side.
     """
     hours = (
-        metering_once(metering)
+        metering_once(metering, METERING_COLS)
         .where((F.col("service_type") == POOL_SERVICE) & between_ts(F.col("start_time"), w.start, w.end_excl))
         .select(F.col("name").alias("warehouse_name"), F.col("start_time").alias("hour"), "credits_used")
     )
@@ -395,7 +397,7 @@ def budget_thresholds(metering: DataFrame, quota: float = 50.0, levels: list[tup
     """
     # Threshold percentages of the monthly quota and the action each triggers.
     levels = levels or [(75, "NOTIFY"), (90, "NOTIFY"), (100, "SUSPEND"), (110, "SUSPEND_IMMEDIATE")]
-    hours = metering_once(metering).where(F.col("service_type") == POOL_SERVICE).select(
+    hours = metering_once(metering, METERING_COLS).where(F.col("service_type") == POOL_SERVICE).select(
         F.col("name").alias("warehouse_name"),
         F.trunc(F.to_date("start_time"), "month").alias("month"),
         "start_time",
@@ -602,7 +604,7 @@ def service_findings(cps: DataFrame, metering: DataFrame, w: AnalysisWindow, min
     the ``top_n`` largest jumps are considered, then each rule filters.
     """
     current = (
-        metering_once(metering)
+        metering_once(metering, METERING_COLS)
         .where(between_ts(F.col("start_time"), w.start, w.end_excl))
         .groupBy(F.col("service_type").alias("key"))
         .agg(F.sum("credits_used").cast("double").alias("current_credits"))
