@@ -26,14 +26,19 @@ from ledgerlens.operators.dedup import landed_between, metering_once
 POOL_SERVICE = "WAREHOUSE_METERING"
 BASELINE_DAYS = 28
 BASELINE_MIN_DAYS = 14
-# Metering columns the spend jobs read.
-METERING_COLS = ["service_type", "name", "start_time", "credits_used"]
+# Metering columns the spend jobs read (the pool name only where pools are keys).
+SERVICE_COLS = ["service_type", "start_time", "credits_used"]
+METERING_COLS = [*SERVICE_COLS, "name"]
+
+
+def _cols(scope: str) -> list[str]:
+    return METERING_COLS if scope == "pool" else SERVICE_COLS
 
 
 # ---------------------------------------------------------------- daily usage
 def daily_usage(metering: DataFrame, w: AnalysisWindow, scope: str = "service") -> DataFrame:
     """Credits per day and service (``scope='service'``) or pool (``'pool'``) from ``fetch_start``."""
-    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.fetch_start, w.end_excl))
+    m = metering_once(metering, _cols(scope)).where(between_ts(F.col("start_time"), w.fetch_start, w.end_excl))
     key_name = "service_type"
     if scope == "pool":
         m = m.where(F.col("service_type") == POOL_SERVICE).withColumnRenamed("name", "warehouse_name")
@@ -56,7 +61,7 @@ def period_over_period(
     metering: DataFrame, w: AnalysisWindow, scope: str = "service", min_credits: float = 1.0
 ) -> DataFrame:
     """Current against prior period credits per key, above a noise floor."""
-    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.prior_start, w.end_excl))
+    m = metering_once(metering, _cols(scope)).where(between_ts(F.col("start_time"), w.prior_start, w.end_excl))
     current = F.col("start_time") >= ts_lit(w.start)
     zero = F.lit(0).cast("decimal(28,6)")
     agg = (
@@ -142,7 +147,7 @@ def bucket_trend(metering: DataFrame, w: AnalysisWindow, grain: str = "week") ->
     units = {"day": "DD", "week": "week", "month": "month"}
     if grain not in units:
         raise ValueError(f"unknown grain {grain!r}")
-    m = metering_once(metering, METERING_COLS).where(between_ts(F.col("start_time"), w.start, w.end_excl))
+    m = metering_once(metering, SERVICE_COLS).where(between_ts(F.col("start_time"), w.start, w.end_excl))
     day = F.to_date("start_time")
     bucket = day if grain == "day" else F.trunc(day, units[grain])
     return m.groupBy(bucket.alias("bucket_start"), "service_type").agg(F.sum("credits_used").alias("credits"))
@@ -197,7 +202,7 @@ def zero_fill(daily: DataFrame, keys: list[str], lo: Column | None = None, hi: C
 def rolling_baseline(metering: DataFrame) -> DataFrame:
     """Zero-filled daily credits per service over the whole input's date range,
     with the median and sample stddev of the previous 28 days."""
-    daily = metering_once(metering, METERING_COLS).groupBy(
+    daily = metering_once(metering, SERVICE_COLS).groupBy(
         "service_type", F.to_date("start_time").alias("usage_date")
     ).agg(F.sum("credits_used").alias("credits"))
     bounds = daily.agg(F.min("usage_date"), F.max("usage_date"))
@@ -604,7 +609,7 @@ def service_findings(cps: DataFrame, metering: DataFrame, w: AnalysisWindow, min
     the ``top_n`` largest jumps are considered, then each rule filters.
     """
     current = (
-        metering_once(metering, METERING_COLS)
+        metering_once(metering, SERVICE_COLS)
         .where(between_ts(F.col("start_time"), w.start, w.end_excl))
         .groupBy(F.col("service_type").alias("key"))
         .agg(F.sum("credits_used").cast("double").alias("current_credits"))
