@@ -26,8 +26,8 @@ def cost_basis_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
     One average cost over all buys; sells realize against it.  Sides other
     than BUY and SELL are ignored; any NULL operand makes a result NULL.
     """
-    t = trades_once(trades).withColumn("ticker", norm_ticker()).withColumn("_side", _side())
-    t = t.where(F.col("_side").isin("BUY", "SELL"))
+    t = trades_once(trades, ["account_id", "ticker", "side", "quantity", "notional", "commission"])
+    t = t.withColumn("ticker", norm_ticker()).withColumn("_side", _side()).where(F.col("_side").isin("BUY", "SELL"))
     buy, sell = F.col("_side") == "BUY", F.col("_side") == "SELL"
     agg = t.groupBy("account_id", "ticker").agg(
         F.coalesce(F.sum(F.when(buy, F.col("quantity"))), F.lit(0)).alias("bought"),
@@ -71,7 +71,8 @@ def add_business_days(d: Column, n: int) -> Column:
 
 def settlement_netting(trades: DataFrame, days: int = 2) -> DataFrame:
     """Settlement date T+``days`` per trade and net cash per account and settlement date."""
-    t = trades_once(trades).withColumn("_side", _side()).where(F.col("_side").isin("BUY", "SELL"))
+    t = trades_once(trades, ["account_id", "side", "notional", "commission", "trade_date"])
+    t = t.withColumn("_side", _side()).where(F.col("_side").isin("BUY", "SELL"))
     cash = (
         F.when(F.col("_side") == "SELL", F.col("notional")).otherwise(-F.col("notional"))
         - F.coalesce(F.col("commission"), F.lit(0))
@@ -128,7 +129,8 @@ def mark_to_market(trades: DataFrame, prices: DataFrame, end: dt.date = dt.date(
     quantities per (account, ticker); closes are carried forward per ticker;
     an account with nothing priced yet is worth 0.
     """
-    t = trades_once(trades).withColumn("ticker", norm_ticker()).withColumn("_side", _side())
+    t = trades_once(trades, ["account_id", "ticker", "side", "quantity", "trade_date"])
+    t = t.withColumn("ticker", norm_ticker()).withColumn("_side", _side())
     first_trade = t.groupBy("account_id").agg(F.min("trade_date").alias("first_d"))
     signed_t = t.where(F.col("_side").isin("BUY", "SELL"))
     deltas = signed_t.groupBy("account_id", "ticker", F.col("trade_date").alias("d")).agg(
@@ -228,7 +230,7 @@ def ohlcv_bars(prices: DataFrame, grain: str = "week") -> DataFrame:
 
 def monthly_ticker_rollup(trades: DataFrame, n: int = 100, accuracy: int = 10000) -> DataFrame:
     """Per ticker and month: trades, notional, mean and approximate p95 trade size; top ``n``."""
-    t = trades_once(trades).withColumn("ticker", norm_ticker())
+    t = trades_once(trades, ["ticker", "trade_date", "notional"]).withColumn("ticker", norm_ticker())
     return (
         t.groupBy("ticker", F.trunc("trade_date", "month").alias("month"))
         .agg(

@@ -34,9 +34,16 @@ def norm_ticker(col: str | Column = "ticker") -> Column:
     return F.upper(F.trim(c))
 
 
-def trades_once(trades: DataFrame) -> DataFrame:
-    """Rows equal in ``trade_id`` are copies: keep one."""
-    return trades.dropDuplicates(["trade_id"])
+def trades_once(trades: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Rows equal in ``trade_id`` are copies: keep one.
+
+    Copies are identical rows, so this is a ``distinct`` over ``trade_id`` and
+    the columns a job reads (all columns by default): a hash aggregate with
+    map-side partial aggregation on a pruned scan.
+    """
+    if cols is None:
+        return trades.distinct()
+    return trades.select("trade_id", *[c for c in cols if c != "trade_id"]).distinct()
 
 
 def price_bars(prices: DataFrame) -> DataFrame:
@@ -154,7 +161,9 @@ def signed(side: Column, value: Column, buy_sign: int = 1) -> Column:
 
 def fct_trades(trades: DataFrame, dates: DataFrame, securities: DataFrame, accounts: DataFrame) -> DataFrame:
     """Trades with date, security and account keys and signed quantity and cash."""
-    t = trades_once(trades).withColumn("_ticker", norm_ticker())
+    t = trades_once(
+        trades, ["account_id", "ticker", "side", "quantity", "price", "notional", "commission", "trade_date"]
+    ).withColumn("_ticker", norm_ticker())
     joined = (
         t.join(dates.select(F.col("full_date").alias("trade_date"), "date_key"), "trade_date", "inner")
         .join(securities.select(F.col("ticker").alias("_ticker"), "security_key"), "_ticker", "inner")
@@ -180,7 +189,9 @@ def valid_trades(trades: DataFrame, prices: DataFrame, accounts: DataFrame, user
     tickers = prices.select(norm_ticker().alias("ticker")).distinct()
     known_users = users.select("user_id").distinct()
     good_accounts = accounts.where(F.col("user_id").isNotNull()).join(known_users, "user_id", "left_semi").select("account_id").distinct()
-    t = trades_once(trades).withColumn("ticker", norm_ticker())
+    t = trades_once(trades, ["account_id", "ticker", "side", "quantity", "notional", "commission"]).withColumn(
+        "ticker", norm_ticker()
+    )
     return t.join(tickers, "ticker", "left_semi").join(good_accounts, "account_id", "left_semi")
 
 
@@ -225,7 +236,9 @@ def sector_exposure(pnl: DataFrame, securities: DataFrame) -> DataFrame:
 def monthly_volume(trades: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
     """Traded notional per user segment (from each user's earliest export), year and month."""
     first_export = latest_per_key(users, ["user_id"], [F.col("exported_at").asc()]).select("user_id", "segment")
-    t = trades_once(trades).join(accounts.distinct().select("account_id", "user_id"), "account_id", "inner")
+    t = trades_once(trades, ["account_id", "trade_date", "notional"]).join(
+        accounts.distinct().select("account_id", "user_id"), "account_id", "inner"
+    )
     t = t.join(first_export, "user_id", "inner")
     return t.groupBy("segment", F.year("trade_date").alias("year"), F.month("trade_date").alias("month")).agg(
         F.count("*").alias("trades"), F.sum("notional").cast("decimal(28,2)").alias("notional")
