@@ -173,7 +173,11 @@ def stream_metering_rollup(
     daily aggregate is maintained as streaming state and each batch writes
     the complete result (one row per day and service) as version ``v<n>``.
     """
-    rows = file_stream(spark, source, schema).dropDuplicates(["entity_id", "start_time"])
+    rows = (
+        file_stream(spark, source, schema)
+        .select("entity_id", "start_time", "service_type", "credits_used")
+        .dropDuplicates(["entity_id", "start_time"])
+    )
     daily = rows.groupBy(F.to_date("start_time").alias("usage_date"), "service_type").agg(
         F.sum("credits_used").alias("credits"), F.count("*").alias("hours")
     )
