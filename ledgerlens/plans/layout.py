@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import layout as lay
 from ledgerlens.operators.dedup import landed_queries
 from ledgerlens.session import run_dir
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import Tables, query_log
 
 LOOKUP_COLUMNS = ["query_id", "start_time", "user_name", "warehouse_name", "execution_time", "loaded_at"]
 
@@ -20,17 +20,17 @@ def key_skew(spark: SparkSession, root: str, fraction: float = 0.01, seed: int =
     return lay.key_skew(Tables(spark, root).query_history, "user_name", fraction, seed)
 
 
-def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_users(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
     """Exact query count and approximate distinct users per pool and start date."""
-    q = landed_queries(Tables(spark, root).query_history).where(F.col("warehouse_name").isNotNull())
+    q = landed_queries(query_log(spark, root, landed)).where(F.col("warehouse_name").isNotNull())
     return lay.approx_distinct_by(
         q, [F.col("warehouse_name"), F.to_date("start_time").alias("start_date")], "user_name", "distinct_users", rsd=0.02
     )
 
 
-def selective_scans(spark: SparkSession, root: str) -> DataFrame:
+def selective_scans(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
     """Range, point, IN-list, combined and recent-window lookup counts."""
-    return lay.selective_scans(Tables(spark, root).query_history)
+    return lay.selective_scans(query_log(spark, root, landed))
 
 
 def prefiltered_join(spark: SparkSession, root: str) -> DataFrame:
