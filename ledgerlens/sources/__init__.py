@@ -1,0 +1 @@
+"""Reading raw tables with declared schemas, landing files, load generators and result sinks."""
