@@ -52,7 +52,7 @@ def order_state_upsert_stream(spark: SparkSession, root: str, target: str | None
     target = target or run_dir(spark, "order_state_upsert")
     order = [F.col("updated_at").desc(), F.col("ingested_at").desc()]
     sj.stream_upsert(spark, source or table_files(root, "shop_orders"), SCHEMAS["shop_orders"], ["order_id"], order, target)
-    return sj.latest_version(spark, f"{target}/table")
+    return sj.read_buckets(spark, f"{target}/table", SCHEMAS["shop_orders"])
 
 
 def hourly_revenue_stream(

@@ -91,6 +91,40 @@ def stream_orders(
     return queries
 
 
+BUCKET = "_bucket"
+
+
+def _bucket_versions(spark: SparkSession, base: str) -> dict[int, list[tuple[int, str]]]:
+    """Complete bucket copies under ``base``: bucket -> [(batch id, path)] sorted by batch id."""
+    from ledgerlens.sources.sinks import _version_dirs, _fs
+
+    out: dict[int, list[tuple[int, str]]] = {}
+    for n, path, done in _version_dirs(spark, base):
+        if not done:
+            continue
+        fs, p = _fs(spark, path)
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{BUCKET}="):
+                out.setdefault(int(name.split("=", 1)[1]), []).append((n, st.getPath().toString()))
+    return {b: sorted(v) for b, v in out.items()}
+
+
+def read_buckets(spark: SparkSession, base: str, schema: StructType, below: int | None = None,
+                 only: set[int] | None = None) -> DataFrame | None:
+    """The newest stored copy of every bucket (of ``only`` buckets, from batches below ``below``)."""
+    paths = []
+    for b, copies in _bucket_versions(spark, base).items():
+        if only is not None and b not in only:
+            continue
+        eligible = [path for n, path in copies if below is None or n < below]
+        if eligible:
+            paths.append(eligible[-1])
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def stream_upsert(
     spark: SparkSession,
     source: str,
@@ -100,19 +134,29 @@ def stream_upsert(
     target: str,
     trigger: Trigger = Trigger(),
     wait: bool = True,
+    buckets: int = 64,
 ):
     """Keep the latest row per key across batches.
 
-    Each batch merges into the newest stored version: the first row by
-    ``order`` per key over stored plus new rows wins, so a late, older row
-    changes nothing.  Batch ``n`` writes version ``n``; replaying a batch after
-    a failure writes an identical copy of the same version.
+    The stored table is split into ``buckets`` by a hash of the key.  A batch
+    merges only into the buckets it touches: the first row by ``order`` per
+    key over those buckets' stored rows plus the new rows wins (so a late,
+    older row changes nothing), and the result is written as batch ``n``'s
+    copy of just those buckets.  Readers take each bucket's newest copy.
+    Replaying a batch writes an identical copy; nothing is replaced.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = latest_version(batch.sparkSession, f"{target}/table", below=batch_id)
-        rows = batch if stored is None else stored.unionByName(batch)
-        write_version(latest_per_key(rows, keys, order), f"{target}/table", batch_id)
+        keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        # At most ``buckets`` small integers reach the driver.
+        touched = {r[0] for r in keyed.select(BUCKET).distinct().collect()}
+        if not touched:
+            return
+        stored = read_buckets(batch.sparkSession, f"{target}/table", schema, below=batch_id, only=touched)
+        rows = keyed.drop(BUCKET) if stored is None else stored.unionByName(keyed.drop(BUCKET))
+        merged = latest_per_key(rows, keys, order).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        path = f"{target}/table/v{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("error").partitionBy(BUCKET).parquet(path)
 
     writer = (
         file_stream(spark, source, schema)

@@ -36,10 +36,11 @@ def test_upsert_keeps_latest_across_batches_and_ignores_late_older_rows(spark, s
     _drop(_orders(spark, late), src, "b2")
     sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target)
     sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target)  # restart: nothing new
-    got = {r.order_id: r.status for r in sj.latest_version(spark, f"{target}/table").collect()}
+    stored = sj.read_buckets(spark, f"{target}/table", SCHEMAS["shop_orders"])
+    got = {r.order_id: r.status for r in stored.collect()}
     assert got == {1: "pending", 2: "shipped"}
     batch = latest_orders(_orders(spark, first + late))
-    assert sorted(sj.latest_version(spark, f"{target}/table").collect()) == sorted(batch.collect())
+    assert sorted(stored.collect()) == sorted(batch.collect())
 
 
 def test_metering_rollup_counts_redelivered_hours_once(spark, scratch):
@@ -116,3 +117,17 @@ def test_orders_stream_runs_continuously_at_a_freshness_goal(spark, scratch, sma
     staged = spark.read.parquet(f"{target}/staging_orders").count()
     raw = read_table(spark, small, "shop_orders")
     assert staged == raw.where(F.col("status").isNotNull() & (F.col("status") != "returned")).count()
+
+
+def test_upsert_batches_write_only_the_buckets_they_touch(spark, scratch):
+    src, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    order = [F.col("updated_at").desc(), F.col("ingested_at").desc()]
+    first = [(i, 1, T(2024, 1, 1), "pending", Decimal("1"), T(2024, 1, 1), T(2024, 1, 1)) for i in range(40)]
+    _drop(_orders(spark, first), src, "b1")
+    sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target, buckets=4)
+    _drop(_orders(spark, [(7, 1, T(2024, 1, 1), "shipped", Decimal("1"), T(2024, 1, 2), T(2024, 1, 2))]), src, "b2")
+    sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target, buckets=4)
+    copies = sj._bucket_versions(spark, f"{target}/table")
+    assert sorted(len(v) for v in copies.values()) == [1, 1, 1, 2]
+    stored = {r.order_id: r.status for r in sj.read_buckets(spark, f"{target}/table", SCHEMAS["shop_orders"]).collect()}
+    assert len(stored) == 40 and stored[7] == "shipped" and stored[8] == "pending"
