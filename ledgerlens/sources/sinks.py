@@ -83,7 +83,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -92,9 +92,9 @@ def _fs(spark: SparkSession, path: str):
 _VERSION = re.compile(r"^v(\d+)(?:-[0-9a-f]+)?$")
 
 
-def _version_dirs(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
+def version_dirs(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
     """(number, path, complete) for every version folder under ``base``."""
-    fs, p = _fs(spark, base)
+    fs, p = filesystem(spark, base)
     if not fs.exists(p):
         return []
     out = []
@@ -112,12 +112,12 @@ def versions(spark: SparkSession, base: str, complete_only: bool = True) -> list
     A version is complete once a write of it has its ``_SUCCESS`` marker; a
     folder left by a failed write is skipped by readers and never removed.
     """
-    return sorted({n for n, _, done in _version_dirs(spark, base) if done or not complete_only})
+    return sorted({n for n, _, done in version_dirs(spark, base) if done or not complete_only})
 
 
 def version_path(spark: SparkSession, base: str, n: int) -> str | None:
     """A complete copy of version ``n`` (replays write identical copies)."""
-    done = [path for k, path, ok in _version_dirs(spark, base) if k == n and ok]
+    done = [path for k, path, ok in version_dirs(spark, base) if k == n and ok]
     return done[0] if done else None
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.operators.dedup import latest_per_key, mark_unique
 from ledgerlens.operators.shop import clean_orders
-from ledgerlens.sources.sinks import read_latest, write_version
+from ledgerlens.sources.sinks import filesystem, read_latest, version_dirs, write_version
 
 
 @dataclass(frozen=True)
@@ -96,13 +96,11 @@ BUCKET = "_bucket"
 
 def _bucket_versions(spark: SparkSession, base: str) -> dict[int, list[tuple[int, str]]]:
     """Complete bucket copies under ``base``: bucket -> [(batch id, path)] sorted by batch id."""
-    from ledgerlens.sources.sinks import _version_dirs, _fs
-
     out: dict[int, list[tuple[int, str]]] = {}
-    for n, path, done in _version_dirs(spark, base):
+    for n, path, done in version_dirs(spark, base):
         if not done:
             continue
-        fs, p = _fs(spark, path)
+        fs, p = filesystem(spark, path)
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(f"{BUCKET}="):
