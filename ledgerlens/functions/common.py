@@ -123,9 +123,48 @@ def fx_to_usd(amount: Column, rate: Column) -> Column:
     return amount * rate
 
 
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def trunc_ts(unit: str, col: str | Column) -> Column:
-    """``date_trunc`` that stays a ``timestamp_ntz`` (UTC wall clock)."""
-    return F.date_trunc(unit, col).cast("timestamp_ntz")
+    """Truncate a ``timestamp_ntz`` to ``unit`` without passing through the session
+    time zone, so daylight-saving changes never shift a bucket."""
+    c = _col(col)
+    seconds = F.date_part(F.lit("SECOND"), c)
+    zero = F.lit(0)
+    if unit == "hour":
+        return c - F.make_dt_interval(zero, zero, F.minute(c), seconds)
+    if unit == "minute":
+        return c - F.make_dt_interval(zero, zero, zero, seconds)
+    if unit == "second":
+        return c - F.make_dt_interval(zero, zero, zero, seconds - F.second(c))
+    if unit == "day":
+        return F.to_date(c).cast("timestamp_ntz")
+    if unit in ("week", "month", "quarter", "year"):
+        return F.trunc(F.to_date(c), unit).cast("timestamp_ntz")
+    raise ValueError(f"unknown unit {unit!r}")
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (``timestamp_ntz``), independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(col: str | Column) -> Column:
+    """A UTC wall-clock ``timestamp_ntz`` as an instant (``timestamp``), for event-time
+    operators such as watermarks; independent of the session zone."""
+    return F.timestamp_micros(micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), col))
+
+
+def as_wall_clock(col: str | Column) -> Column:
+    """An instant (``timestamp``) back to a UTC wall-clock ``timestamp_ntz``."""
+    secs = (F.unix_micros(_col(col)) / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, secs)
 
 
 def register_sql_functions(spark) -> None:

@@ -16,6 +16,7 @@ from ledgerlens.functions.common import (
     GIB,
     AnalysisWindow,
     between_ts,
+    micros_between,
     round_half_up,
     size_rate,
     trunc_ts,
@@ -688,7 +689,7 @@ def fingerprint_trend(
     rows = landed_between(queries, "start_time", w.start, w.end_excl)
     target = F.lit(qhash) if qhash is not None else top_hash(rows)
     rows = rows.where(F.col("query_parameterized_hash") == target)
-    return rows.groupBy(F.to_date(F.date_trunc(grain, "start_time")).alias("bucket")).agg(
+    return rows.groupBy(F.to_date(trunc_ts(grain, "start_time")).alias("bucket")).agg(
         F.count("*").alias("runs"),
         (F.avg("execution_time") / 1000.0).alias("avg_exec_s"),
         (F.percentile_approx("execution_time", 0.95, accuracy) / 1000.0).alias("p95_exec_s"),
@@ -701,7 +702,7 @@ def data_freshness(queries: DataFrame, as_of: dt.datetime, span: dt.timedelta =
     """Latest end time among statements started in ``[as_of - span, as_of)`` and its lag."""
     recent = queries.where(between_ts(F.col("start_time"), as_of - span, as_of))
     latest = recent.agg(F.max("end_time").alias("latest_end_time"))
-    lag_us = F.unix_micros(ts_lit(as_of).cast("timestamp")) - F.unix_micros(F.col("latest_end_time").cast("timestamp"))
+    lag_us = micros_between(F.col("latest_end_time"), ts_lit(as_of))
     return latest.select(
         "latest_end_time",
         F.when(F.col("latest_end_time").isNotNull(), F.floor(lag_us / 60_000_000)).cast("bigint").alias("lag_minutes"),
@@ -749,7 +750,7 @@ def transfer_by_route(transfers: DataFrame, w: AnalysisWindow, grain: str = "day
         F.concat_ws("/", "target_cloud", "target_region"),
     )
     rows = transfers.where(between_ts(F.col("start_time"), w.start, w.end_excl)).withColumn("route", route)
-    per_bucket = rows.groupBy("route", F.to_date(F.date_trunc(grain, "start_time")).alias("bucket")).agg(
+    per_bucket = rows.groupBy("route", F.to_date(trunc_ts(grain, "start_time")).alias("bucket")).agg(
         (F.sum("bytes_transferred") / 1024.0**4).alias("tb")
     )
     totals = rows.groupBy("route").agg((F.sum("bytes_transferred") / 1024.0**4).alias("window_tb"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.common import between_ts, ts_lit
+from ledgerlens.functions.common import between_ts, micros_between, trunc_ts, ts_lit
 
 
 # ------------------------------------------------------------- change sets
@@ -141,9 +141,7 @@ def refresh_durations(log: DataFrame, as_of: dt.datetime, days: int = 30) -> Dat
         & F.col("refresh_end_time").isNotNull()
         & between_ts(F.col("refresh_start_time"), as_of - dt.timedelta(days=days), as_of)
     )
-    secs = F.timestamp_diff(
-        "SECOND", F.date_trunc("second", "refresh_start_time"), F.date_trunc("second", "refresh_end_time")
-    )
+    secs = F.timestamp_diff("SECOND", trunc_ts("second", "refresh_start_time"), trunc_ts("second", "refresh_end_time"))
     return ok.withColumn("s", secs).groupBy("name").agg(
         F.count("*").alias("refreshes"),
         F.avg("s").alias("avg_seconds"),
@@ -174,9 +172,7 @@ def freshness_attainment(log: DataFrame) -> DataFrame:
     ok = log.where((F.col("state") == "SUCCEEDED") & F.col("refresh_end_time").isNotNull())
     by_name = Window.partitionBy("name")
     prev_end = F.lag("refresh_end_time").over(by_name.orderBy("refresh_end_time"))
-    gap_s = (
-        F.unix_micros(F.col("refresh_end_time").cast("timestamp")) - F.unix_micros(prev_end.cast("timestamp"))
-    ) / 1e6
+    gap_s = micros_between(prev_end, F.col("refresh_end_time")) / 1e6
     gaps = ok.select("name", F.max("target_lag_sec").over(by_name).alias("goal"), gap_s.alias("gap_s"))
     per = gaps.groupBy("name").agg(
         F.max("goal").alias("target_lag_sec"),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.functions.common import as_instant, as_wall_clock
 from ledgerlens.operators.dedup import latest_per_key, mark_unique
 from ledgerlens.operators.shop import clean_orders
 from ledgerlens.sources.sinks import filesystem, read_latest, version_dirs, write_version
@@ -181,13 +182,13 @@ def stream_revenue(
     latest order time by ``lateness``; a window is emitted once, when the
     watermark passes its end, and rows arriving later for it are ignored.
     """
-    orders = clean_orders(file_stream(spark, source, schema)).withColumn("event_ts", F.col("order_ts").cast("timestamp"))
+    orders = clean_orders(file_stream(spark, source, schema)).withColumn("event_ts", as_instant("order_ts"))
     watermarked = orders.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["order_id"])
     windows = watermarked.groupBy(F.window("event_ts", window).alias("w")).agg(
         F.count("*").alias("orders"), F.sum("amount").alias("revenue")
     ).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        as_wall_clock(F.col("w.start")).alias("window_start"),
+        as_wall_clock(F.col("w.end")).alias("window_end"),
         "orders",
         "revenue",
     )

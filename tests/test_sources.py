@@ -62,3 +62,24 @@ def test_sales_marts(spark):
 def test_fx_sql_function(spark):
     register_sql_functions(spark)
     assert spark.sql("SELECT fx_to_usd(10.0, 1.1) AS v").collect()[0].v == 11.0
+
+
+def test_time_helpers_ignore_the_session_zone(spark):
+    from ledgerlens.functions.common import as_instant, as_wall_clock, micros_between, trunc_ts
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:15.5' AS a, timestamp_ntz'2025-03-09 04:00:00' AS b")
+        row = df.select(
+            trunc_ts("hour", "a").alias("h"),
+            trunc_ts("second", "a").alias("s"),
+            trunc_ts("week", "a").alias("w"),
+            micros_between("a", "b").alias("d"),
+            as_wall_clock(as_instant("a")).alias("round_trip"),
+        ).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.h == dt.datetime(2025, 3, 9, 2) and row.s == dt.datetime(2025, 3, 9, 2, 30, 15)
+    assert row.w == dt.datetime(2025, 3, 3) and row.d == 5_384_500_000
+    assert row.round_trip == dt.datetime(2025, 3, 9, 2, 30, 15, 500000)
