@@ -146,9 +146,20 @@ def trunc_ts(unit: str, col: str | Column) -> Column:
     raise ValueError(f"unknown unit {unit!r}")
 
 
+def _micros_of_day(c: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return F.hour(c).cast("long") * 3_600_000_000 + F.minute(c).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (``timestamp_ntz``), independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds from ``start`` to ``end`` (``timestamp_ntz``), independent of the session zone.
+
+    Built from zone-free parts (dates and time of day), so wall-clock times
+    that a daylight-saving change skips are still exact.
+    """
+    a, b = _col(start), _col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * 86_400_000_000 + _micros_of_day(b) - _micros_of_day(a)
 
 
 _EPOCH = "1970-01-01 00:00:00"
