@@ -24,8 +24,12 @@ def _word_arrays(text: str) -> dict[str, Column]:
     return {"_words": F.expr(f"array_remove(split(coalesce(`{text}`, ''), '[ \\\\t-\\\\r]+'), '')")}
 
 
+#: Hashes of neighbouring words, from the hashes of single words.
+_PAIRS = "CASE WHEN size(_hashes) < 2 THEN array() ELSE transform(sequence(1, size(_hashes) - 1), i -> xxhash64(_hashes[i - 1], _hashes[i])) END"
+
+
 def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``quality``: a struct of counts over the whole text, and ``_grams`` for the ratio.
+    """Add ``quality``: counts over the whole text; ``_hashes`` and ``_pairs`` have its n-grams.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (words in
     five-word windows that the text holds twice or more).  Null texts count as empty.
@@ -43,19 +47,16 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
         }
     ).drop("_words")
-    windows = hashed.withColumns(
-        {
-            "_windows": F.expr(
-                "CASE WHEN size(_hashes) < 5 THEN array() ELSE transform(sequence(0, size(_hashes) - 5), i -> "
-                "xxhash64(_hashes[i], _hashes[i + 1], _hashes[i + 2], _hashes[i + 3], _hashes[i + 4])) END"
-            ),
-            "_grams": F.expr(
-                f"transform(_hashes, (h, i) -> CAST(pmod(h, {BUCKETS}) AS INT)) || CASE WHEN size(_hashes) < 2 THEN array() ELSE "
-                f"transform(sequence(1, size(_hashes) - 1), i -> CAST(pmod(xxhash64(_hashes[i - 1], _hashes[i]), {BUCKETS}) AS INT)) END"
-            ),
-            "_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        }
-    ).drop("_hashes", "_lines")
+    paired = hashed.withColumns(
+        {"_pairs": F.expr(_PAIRS), "_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")}
+    ).drop("_lines")
+    windows = paired.withColumn(
+        "_windows",
+        F.expr(
+            "CASE WHEN size(_hashes) < 5 THEN array() ELSE "
+            "transform(sequence(0, size(_hashes) - 5), i -> xxhash64(_pairs[i], _pairs[i + 2], _hashes[i + 4])) END"
+        ),
+    )
     ordered = windows.withColumn(
         "_ordered",
         F.expr(
@@ -88,16 +89,8 @@ def ratio_model(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
         .join(F.broadcast(chosen), key, "left")
         .select("_good", F.expr("transform(_words, w -> xxhash64(w))").alias("_hashes"))
     )
-    grams = hashes.select(
-        "_good",
-        F.explode(
-            F.expr(
-                f"transform(_hashes, (h, i) -> CAST(pmod(h, {BUCKETS}) AS INT)) || CASE WHEN size(_hashes) < 2 THEN array() ELSE "
-                f"transform(sequence(1, size(_hashes) - 1), i -> CAST(pmod(xxhash64(_hashes[i - 1], _hashes[i]), {BUCKETS}) AS INT)) END"
-            )
-        ).alias("bucket"),
-    )
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("_good").alias("target"))
+    grams = hashes.select("_good", "_hashes", F.expr(_PAIRS).alias("_pairs")).select("_good", F.explode(F.concat("_hashes", "_pairs")).alias("gram"))
+    counts = grams.groupBy(F.col("gram").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).agg(F.count("*").alias("corpus"), F.count("_good").alias("target"))
     dense = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     rows = dense.agg(F.sort_array(F.collect_list(F.struct("bucket", "corpus", "target"))).alias("rows"))
     totals = rows.withColumns(
@@ -124,8 +117,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     ratios = ratio_model(docs, trusted, key, text).first()["ratios"]
     model = F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
     counted = with_text_counts(docs, text)
-    mean = F.aggregate("_grams", F.lit(0.0), lambda sum_, gram: sum_ + F.get(model, gram)) / F.greatest(F.size("_grams"), F.lit(1))
-    scored = counted.withColumn("_ratio", mean).drop("_grams")
+    total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda done, gram: done + F.get(model, gram.bitwiseAND(BUCKETS - 1).cast("int")))
+    mean = (total("_hashes") + total("_pairs")) / F.greatest(F.size("_hashes") + F.size("_pairs"), F.lit(1))
+    scored = counted.withColumn("_ratio", mean).drop("_hashes", "_pairs")
     failed = (F.col("quality.n_words") < 10) | (100 * F.col("quality.n_repeat_words") > 20 * F.col("quality.n_words"))
     kept = ~failed & (F.col("_ratio") >= least_ratio)
     return scored.withColumn("quality", F.struct("quality.*", failed.alias("base_failed"), F.col("_ratio").alias("ratio"), kept.alias("kept"))).drop("_ratio")
