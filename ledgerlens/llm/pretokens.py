@@ -83,31 +83,40 @@ def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
 class PieceTable:
     """Ids of every distinct piece met so far; ``encode`` gives those of new ones."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], list], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
-        self.hashes, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint16)
+        self.hashes, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
+        self.near_hash, self.near_entry = np.zeros(1 << 18, np.uint64), np.zeros(1 << 18, np.int32)  # the latest piece by its hash's last bits
 
     def places(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The place in the table of each piece of these bytes."""
+        """The entry of each piece of these bytes."""
         ends = np.append(starts[1:], len(data))
-        distinct, first, which = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
+        hashes = span_hashes(data, starts, ends, fold=False)
         if len(self.hashes) > self.most:
             self.clear()
+        slot = (hashes & np.uint64(len(self.near_hash) - 1)).astype(np.int64)
+        out = self.near_entry[slot].astype(np.int64)
+        far = np.flatnonzero(self.near_hash[slot] != hashes)
+        distinct, first, which = np.unique(hashes[far], return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, distinct)
-        new = np.flatnonzero(np.append(self.hashes, 0)[at] != distinct) if len(self.hashes) else np.arange(len(distinct))
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != distinct)
         if len(new):
-            begin, end = starts[first[new]].tolist(), ends[first[new]].tolist()
+            begin, end = starts[far[first[new]]].tolist(), ends[far[first[new]]].tolist()
             found = self.encode([data[a:b].tobytes() for a, b in zip(begin, end)])
             size = np.fromiter(map(len, found), np.int64, len(found))
-            start = len(self.ids) + np.cumsum(size) - size
+            entry = len(self.size) + np.arange(len(new))
+            self.start = np.concatenate((self.start, len(self.ids) + np.cumsum(size) - size))
+            self.size = np.concatenate((self.size, size))
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint16, int(size.sum()))))
-            self.hashes = np.insert(self.hashes, at[new], distinct[new])
-            self.start, self.size = np.insert(self.start, at[new], start), np.insert(self.size, at[new], size)
-        return np.searchsorted(self.hashes, distinct)[which]
+            self.hashes, self.entry = np.insert(self.hashes, at[new], distinct[new]), np.insert(self.entry, at[new], entry)
+            at = np.searchsorted(self.hashes, distinct)
+        out[far] = self.entry[at][which] if len(far) else 0
+        self.near_hash[slot[far]], self.near_entry[slot[far]] = hashes[far], out[far]
+        return out
 
 
 def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
