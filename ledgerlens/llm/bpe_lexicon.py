@@ -63,24 +63,40 @@ class Vocabulary:
             merges.setdefault((tokens[a], tokens[b]), (order, tokens[a + b]))
         return cls(tokens, merges, {t["content"]: t["id"] for t in stored["added_tokens"]})
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join neighbours, earliest merge first, until no pair is left that merges."""
-        ids = [self.tokens[piece[i : i + 1]] for i in range(len(piece))]
-        never = (len(self.merges), 0)
-        while len(ids) > 1:
-            order, merged = min(self.merges.get(pair, never) for pair in zip(ids, ids[1:]))
-            if order == never[0]:
-                break
-            out, i = [], 0
-            while i < len(ids):
-                if i + 1 < len(ids) and self.merges.get((ids[i], ids[i + 1]), never)[0] == order:
-                    out.append(merged)
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
-        return ids
+    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+        """Ids of each word: join neighbours, earliest merge first, until no pair is left that merges.
+
+        All words take one step at a time together.
+        """
+        if not hasattr(self, "_keys"):
+            pairs = np.array([a << 16 | b for a, b in self.merges], np.int64)
+            by_key = np.argsort(pairs)
+            self._keys = np.append(pairs[by_key], np.iinfo(np.int64).max)
+            self._order = np.append(np.array([m[0] for m in self.merges.values()], np.int64)[by_key], len(pairs))
+            self._merged = np.array([m[1] for m in sorted(self.merges.values())], np.int64)
+            self._letters = np.array([self.tokens[bytes([i])] for i in range(256)], np.int64)
+        never = len(self._keys) - 1
+        out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+        word = np.repeat(np.arange(len(words)), list(map(len, words)))
+        ids = self._letters[np.frombuffer(b"".join(words), np.uint8)]
+        while len(ids):
+            key = np.append(ids[:-1] << 16 | ids[1:], -1)
+            place = np.searchsorted(self._keys, key)
+            order = np.where(self._keys[place] == key, self._order[place], never)
+            order[np.flatnonzero(np.diff(word, append=-1))] = never  # a word's last id has no right neighbour
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.minimum.reduceat(order, starts)
+            size = np.diff(starts, append=len(ids))
+            for k in np.flatnonzero(least == never).tolist():
+                out[word[starts[k]]] = ids[starts[k] : starts[k] + size[k]]
+            joins = (order == np.repeat(least, size)) & (order < never)
+            run = np.arange(len(ids)) - np.maximum.accumulate(np.where(joins, -1, np.arange(len(ids))))
+            joins &= run % 2 == 1  # of overlapping pairs the left one merges
+            ids = np.where(joins, self._merged[np.minimum(order, never - 1)], ids)
+            keep = np.repeat(least < never, size)
+            keep[1:] &= ~joins[:-1]
+            ids, word = ids[keep], word[keep]
+        return out
 
     def token_bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All tokens' bytes in a row, and where each id's begin and how many they are."""
@@ -179,8 +195,15 @@ def frequent_pieces(docs: DataFrame, text: str = "text", most: int = FREQUENT) -
             words, counts = count_pieces(batch[text])
             yield pa.RecordBatch.from_pydict({"piece": pa.array(words, pa.binary()), "n": pa.array(counts, pa.int64())})
 
-    counts = docs.select(text).mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [bytes(row["piece"]) for row in counts.orderBy(F.desc("n"), "piece").limit(most).collect()]
+    counts = docs.select(text).mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1").checkpoint()
+    least = counts.groupBy("n").count().orderBy(F.desc("n"))
+    held, bound = 0, 2
+    for row in least.toLocalIterator():  # few, as counts repeat
+        held += row["count"]
+        if held > most:
+            bound = row["n"] + 1
+            break
+    return [bytes(row["piece"]) for row in counts.where(F.col("n") >= bound).collect()]
 
 
 def share_lexicon(spark: SparkSession, stored: np.ndarray) -> str:
@@ -204,9 +227,10 @@ class Codec:
         self.table = PieceTable(self.encode_pieces)
         self.letters, self.start, self.size = vocabulary.token_bytes()
 
-    def encode_pieces(self, words: list[bytes]) -> list[list[int]]:
-        begin, ids = self.lexicon.begin, self.lexicon.ids
-        return [ids[begin[k] : begin[k + 1]].tolist() if k >= 0 else self.vocabulary.merge(w) for w, k in zip(words, self.lexicon.find(words).tolist())]
+    def encode_pieces(self, words: list[bytes]) -> list[np.ndarray]:
+        begin, ids, places = self.lexicon.begin, self.lexicon.ids, self.lexicon.find(words).tolist()
+        merged = iter(self.vocabulary.merge([w for w, k in zip(words, places) if k < 0]))
+        return [ids[begin[k] : begin[k + 1]] if k >= 0 else next(merged) for k in places]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return encode_texts(column, self.table, self.vocabulary.special)
@@ -226,7 +250,8 @@ def encode_and_decode(docs: DataFrame, path: str, text: str = "text", ids: bool
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.load(path)
-    name = share_lexicon(spark, compile_lexicon({w: vocabulary.merge(w) for w in frequent_pieces(docs, text)}))
+    frequent = frequent_pieces(docs, text)
+    name = share_lexicon(spark, compile_lexicon(dict(zip(frequent, map(np.ndarray.tolist, vocabulary.merge(frequent))))))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
