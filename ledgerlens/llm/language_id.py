@@ -138,12 +138,15 @@ def fit_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> La
     """Learn from rows of ``text`` and ``lang``; rows with a null in either teach nothing."""
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     found = labelled.select("text").mapInArrow(_frequencies, "bucket int, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).collect()
-    sample = labelled.orderBy(F.xxhash64("text"), "lang").limit(training_rows).toArrow()
-    if not len(sample):
-        return None
     texts = np.zeros(1 << BITS)
     for row in found:
         texts[row["bucket"]] = row["texts"]
+    # Narrow the choice by hash first, so no task gets every part's share of the sample.
+    part = min(1.0, 1.2 * (training_rows + 200) / max(texts[0], 1))
+    chosen = labelled.where(F.shiftrightunsigned(F.xxhash64("text"), 33) <= int(part * 2**31))
+    sample = chosen.orderBy(F.xxhash64("text"), "lang").limit(training_rows).toArrow() if part < 1 else labelled.toArrow()
+    if not len(sample):
+        return None
     idf = np.log((1 + texts[0]) / (1 + texts)) + 1
     sample = sample.filter(pa.compute.greater(pa.compute.utf8_length(sample["text"]), 0)).combine_chunks()
     if not len(sample):
