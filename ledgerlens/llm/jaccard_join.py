@@ -34,7 +34,8 @@ COMMON = 100
 #: Order of common shingles: behind all others.
 LAST = 1 << 40
 
-_SLICE = 2000
+#: Texts hashed at once, and texts whose shingles are packed together.
+_SLICE, _PACK = 2000, 4000
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,7 +67,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], key: str, text: str, size: int
 def _packed(batches: Iterator[pa.RecordBatch], text: str, size: int, common: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
     """Each batch's shingles in blocks by hash range; common ones are only listed with their sets."""
     kind = {"range": pa.int32(), "shingles": pa.binary(), "owners": pa.binary(), "names": pa.binary()}
-    for batch in batches:
+    for batch in (whole.slice(k, _PACK) for whole in batches for k in range(0, len(whole), _PACK)):
         parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for _, values, begin, names in _sets(batch[text], size):
             owner = np.repeat(names, np.diff(begin))
@@ -166,7 +167,8 @@ def _links(sets: DataFrame) -> DataFrame:
     chosen = postings.join(plainest, "shingle").groupBy("name").agg(F.min("first").alias("first"))
     stars = _similar(chosen.select(F.col("first.name").alias("a"), F.col("name").alias("b")).where("a <> b"), sets).checkpoint()
     # What is still apart: pairs where at least one side isn't with the plainest set of their shingle.
-    home = postings.join(stars.withColumnRenamed("b", "name"), "name", "left").withColumn("home", F.coalesce("a", "name")).drop("a")
+    parts = connected_components(stars).select(F.col("a").alias("name"), F.col("b").alias("home"))
+    home = postings.join(parts, "name", "left").withColumn("home", F.coalesce("home", "name"))
     step = F.floor(F.log(F.col("n")) / F.log(F.lit(1.1))).cast("int")  # classes of size, so few are within reach
     home = home.withColumn("class", step)
     hosts = home.join(plainest, "shingle").where("name = first.name").select("shingle", F.col("home").alias("host"))
@@ -175,11 +177,16 @@ def _links(sets: DataFrame) -> DataFrame:
     left = apart.select(
         "shingle",
         F.explode(F.sequence(F.col("class") - reach, F.col("class") + reach)).alias("class"),
-        *[F.col(c).alias(f"{c}_a") for c in ("name", "n", "place", "matches", "home")],
+        *[F.col(c).alias(f"{c}_a") for c in ("name", "n", "alone", "place", "matches", "home")],
     )
     asked = F.least("matches_a", "matches")
-    # A pair's first shared shingles leave enough room behind them in both sets.
-    room = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) + asked - 1
+    # A pair's first shared shingles leave enough room behind them in both sets, and both have enough
+    # shingles that any other set has.
+    room = F.least(
+        F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) + asked - 1,
+        F.col("n_a") - F.col("alone_a"),
+        F.col("n") - F.col("alone"),
+    )
     found = left.join(home, ["shingle", "class"]).where((F.col("home_a") != F.col("home")) & ((100 + PERCENT) * room >= PERCENT * (F.col("n_a") + F.col("n"))))
     pairs = (
         found.select(F.least("name_a", "name").alias("a"), F.greatest("name_a", "name").alias("b"), "shingle", asked.alias("asked"))
