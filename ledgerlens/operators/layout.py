@@ -149,10 +149,12 @@ def key_skew(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 17, n:
     )
 
 
-def approx_distinct_by(df: DataFrame, keys: Sequence[Column], col: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct ``col`` per group.
+def distinct_by(df: DataFrame, keys: Sequence[Column], col: str, name: str) -> DataFrame:
+    """Exact row and distinct-value counts per group.
 
-    The sketches merge partially, so a hot group costs one small sketch per
-    task rather than its raw rows.
+    Rows are first counted per group and value, which shrinks them before the shuffle and spreads a
+    group of many values over tasks.
     """
-    return df.groupBy(*keys).agg(F.count("*").alias("queries"), F.approx_count_distinct(col, rsd).alias(name))
+    single = df.groupBy(*keys, F.col(col).alias("_value")).agg(F.count("*").alias("_rows"))
+    names = [c for c in single.columns if c not in ("_value", "_rows")]
+    return single.groupBy(*names).agg(F.sum("_rows").alias("queries"), F.count("_value").alias(name))

@@ -21,10 +21,10 @@ def key_skew(spark: SparkSession, root: str, fraction: float = 0.01, seed: int =
 
 
 def approx_distinct_users(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
-    """Exact query count and approximate distinct users per pool and start date."""
+    """Query count and distinct users per pool and start date, both exact."""
     q = landed_queries(query_log(spark, root, landed)).where(F.col("warehouse_name").isNotNull())
-    return lay.approx_distinct_by(
-        q, [F.col("warehouse_name"), F.to_date("start_time").alias("start_date")], "user_name", "distinct_users", rsd=0.02
+    return lay.distinct_by(
+        q, [F.col("warehouse_name"), F.to_date("start_time").alias("start_date")], "user_name", "distinct_users"
     )
 
 

@@ -96,3 +96,13 @@ def test_versions_skip_incomplete_writes(spark, scratch):
     assert versions(spark, base) == [1]
     path = write_version(spark.range(5), base)
     assert "/v3-" in path and read_latest(spark, base).count() == 5
+
+
+def test_distinct_by_is_exact_for_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.layout import distinct_by
+
+    users = spark.range(19 * 300 * 2).select((F.col("id") % 300).alias("pool"), (F.col("id") % (19 * 300)).alias("user_name"))
+    found = distinct_by(users, [F.col("pool")], "user_name", "users")
+    assert found.where("users <> 19 OR queries <> 38").count() == 0 and found.count() == 300
