@@ -28,6 +28,9 @@ PERCENT = 75
 #: Prefix shingles that a pair may be asked to share, at most.
 MOST_MATCHES = 8
 
+#: Columns with a set's parity map: each bit tells whether an odd number of its shared shingles falls on it.
+PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
+
 #: Shingles in at least one of so many texts are counted apart, as one range would get too many rows.
 COMMON = 100
 
@@ -135,6 +138,13 @@ def _shared(batches: Iterator[pa.RecordBatch], common: np.ndarray, counts: np.nd
             yield pa.RecordBatch.from_arrays([pa.array(x[many][k : k + 100_000]) for x in (names, sets[which], values.view(np.int64))], schema)
 
 
+def _parity(shingles: list[int]) -> list[int]:
+    """Two sets differ in at least as many shingles as their maps do in bits."""
+    bits = mix(np.array(shingles, np.int64).view(np.uint64)) % np.uint64(64 * len(PARITY))
+    odd = np.bincount(bits.astype(np.int64), minlength=64 * len(PARITY)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The prefix shingles of each set, with their places in the order from rare to frequent."""
     for batch in batches:
@@ -147,10 +157,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             length = length[length <= n]
             expected = cost[np.maximum(length - alone, 0)] / np.arange(1, len(length) + 1)
             matches = int(expected.argmin()) + 1
+            parity = _parity([s["shingle"] for s in own])
             for k in range(max(0, int(length[matches - 1]) - alone)):
-                rows.append((own[k]["shingle"], row["name"], n, alone, alone + k, matches))
-        names = ("shingle", "name", "n", "alone", "place", "matches")
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * 6)], names)
+                rows.append((own[k]["shingle"], row["name"], n, alone, alone + k, matches, *parity))
+        names = ("shingle", "name", "n", "alone", "place", "matches", *PARITY)
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * len(names))], names)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -162,7 +173,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame) -> DataFrame:
     """Pairs of similar sets that connect every two sets which any chain of similar sets connects."""
-    postings = sets.mapInArrow(_prefixes, "shingle long, name long, n long, alone long, place long, matches long").checkpoint()
+    columns = ["shingle", "name", "n", "alone", "place", "matches", *PARITY]
+    postings = sets.mapInArrow(_prefixes, ", ".join(f"{c} long" for c in columns)).checkpoint()
     plainest = postings.groupBy("shingle").agg(F.min(F.struct("alone", "name")).alias("first"))
     chosen = postings.join(plainest, "shingle").groupBy("name").agg(F.min("first").alias("first"))
     stars = _similar(chosen.select(F.col("first.name").alias("a"), F.col("name").alias("b")).where("a <> b"), sets).checkpoint()
@@ -177,17 +189,16 @@ def _links(sets: DataFrame) -> DataFrame:
     left = apart.select(
         "shingle",
         F.explode(F.sequence(F.col("class") - reach, F.col("class") + reach)).alias("class"),
-        *[F.col(c).alias(f"{c}_a") for c in ("name", "n", "alone", "place", "matches", "home")],
+        *[F.col(c).alias(f"{c}_a") for c in ("name", "n", "alone", "place", "matches", "home", *PARITY)],
     )
     asked = F.least("matches_a", "matches")
-    # A pair's first shared shingles leave enough room behind them in both sets, and both have enough
-    # shingles that any other set has.
-    room = F.least(
-        F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) + asked - 1,
-        F.col("n_a") - F.col("alone_a"),
-        F.col("n") - F.col("alone"),
-    )
-    found = left.join(home, ["shingle", "class"]).where((F.col("home_a") != F.col("home")) & ((100 + PERCENT) * room >= PERCENT * (F.col("n_a") + F.col("n"))))
+    both = F.col("n_a") + F.col("n")
+    # A pair's first shared shingles leave enough room behind them in both sets.
+    room = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) + asked - 1
+    # The sets differ in the shingles that no other set has, and in one for each bit that differs.
+    differ = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(c))) for c in PARITY), F.col("alone_a") + F.col("alone"))
+    near = ((100 + PERCENT) * room >= PERCENT * both) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both)
+    found = left.join(home, ["shingle", "class"]).where((F.col("home_a") != F.col("home")) & near)
     pairs = (
         found.select(F.least("name_a", "name").alias("a"), F.greatest("name_a", "name").alias("b"), "shingle", asked.alias("asked"))
         .distinct()
