@@ -25,15 +25,15 @@ def cluster_write(
     range_cols: Sequence[str],
     lookup_cols: Sequence[str] = (),
     files: int | None = None,
-    expected_ndv: int = 1_000_000,
 ) -> str:
-    """Rewrite ``df`` range-partitioned and sorted on ``range_cols`` with bloom filters on ``lookup_cols``."""
+    """Rewrite ``df`` range-partitioned and sorted on ``range_cols`` with bloom filters on ``lookup_cols``.
+
+    Without ``files`` their number follows the data; the filters' size follows the values of each file.
+    """
     parts = df.repartitionByRange(files, *range_cols) if files else df.repartitionByRange(*range_cols)
-    writer = parts.sortWithinPartitions(*range_cols).write.mode("error")
+    writer = parts.sortWithinPartitions(*range_cols).write.mode("error").option("parquet.bloom.filter.adaptive.enabled", "true")
     for c in lookup_cols:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true").option(
-            f"parquet.bloom.filter.expected.ndv#{c}", str(expected_ndv)
-        )
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
     return path
 

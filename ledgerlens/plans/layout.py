@@ -43,14 +43,14 @@ def prefiltered_join(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cluster_layout_write(spark: SparkSession, root: str, target: str | None = None, files: int = 16) -> DataFrame:
+def cluster_layout_write(spark: SparkSession, root: str, target: str | None = None, files: int | None = None) -> DataFrame:
     """Rewrite the query log ordered by start time with a bloom filter on query id; returns the stored rows."""
     path = target or f"{run_dir(spark, 'cluster_layout')}/query_history"
     lay.cluster_write(Tables(spark, root).query_history, path, ["start_time"], ["query_id"], files)
     return spark.read.parquet(path).select(*LOOKUP_COLUMNS)
 
 
-def clustering_depth(spark: SparkSession, root: str, files: int = 16) -> DataFrame:
+def clustering_depth(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     """Clustering quality on start_time of two stored layouts of the query log.
 
     The log is written once spread by query id (no order) and once clustered
@@ -60,7 +60,7 @@ def clustering_depth(spark: SparkSession, root: str, files: int = 16) -> DataFra
     """
     base = run_dir(spark, "clustering_depth")
     log = Tables(spark, root).query_history
-    log.repartition(files, "query_id").write.parquet(f"{base}/by_query_id")
+    (log.repartition(files, "query_id") if files else log.repartition("query_id")).write.parquet(f"{base}/by_query_id")
     lay.cluster_write(log, f"{base}/by_start_time", ["start_time"], ["query_id"], files)
     parts = []
     for layout in ("by_query_id", "by_start_time"):

@@ -27,19 +27,19 @@ def test_import_validates_classifies_and_inserts_first_copy(spark):
     twin = dict(good, question_text="is it FAIR?")
     bad = {"topic": "Nope", "age_group": "Kids", "level": "expert", "type": "quiz", "question_text": " "}
     batches = spark.createDataFrame(
-        [(1, json.dumps([good, bad, "just text", twin])), (2, "{not json"), (3, json.dumps({"questions": []}))],
+        [(1, json.dumps([good, bad, "just text", twin])), (2, "{not json"), (3, json.dumps({"questions": []})), (4, "[1,2] junk"), (5, "[1,2],[3]")],
         "batch_id long, payload string",
     )
     topics, ages = _dims(spark)
     items = ct.read_json_records(batches)
     errors = {r.batch_id: r.batch_error for r in items.where("batch_error IS NOT NULL").collect()}
-    assert errors == {2: "JSON must be a top-level array", 3: "JSON must be a top-level array"}
+    assert errors == {2: "payload is not a list", 3: "payload is not a list", 4: "payload is broken JSON", 5: "payload is broken JSON"}
     validated = ct.validate_records(items, topics, ages)
     errs = {r.item_index: r.errors for r in validated.collect()}
     assert errs[0] == [] and errs[3] == []
-    assert errs[2] == ["Item is not an object"]
-    assert len(errs[1]) == 5 and errs[1][0] == "`question_text` is required and cannot be empty"
-    assert errs[1][2] == "`age_group` `Kids` must be one of: Builders, Leaders"
+    assert errs[2] == ["not a record"]
+    assert len(errs[1]) == 5 and errs[1][0] == "question_text: blank"
+    assert errs[1][2] == "age_group: Kids is none of Builders, Leaders"
     bank = spark.createDataFrame([(7, "Other text")], "id long, question_text string")
     classified = ct.classify_import(validated, bank)
     added = ct.bulk_import(classified, bank, F.lit(T(2025, 1, 1)).cast("timestamp_ntz")).collect()
@@ -69,19 +69,19 @@ def test_lists_append_reorder_and_render(spark):
     doc = ct.render_documents(ct.list_details(ct.reorder_list(appended, orderings), records, topics, ages), lists).collect()
     assert len(doc) == 1
     md = doc[0].markdown
-    assert md.startswith("# Week 1\n") and md.index("## Q1: Q twelve") < md.index("## Q2: Q ten") < md.index("## Q3: Q eleven")
-    assert "**Hint:** hint" in md and "*ctx*" in md and "- a" in md and "**Sample Answer (facilitator):** ans" in md
+    assert md.startswith("# Week 1\n") and md.index("### 1. Q twelve") < md.index("### 2. Q ten") < md.index("### 3. Q eleven")
+    assert "Clue: hint" in md and "> ctx" in md and "- a" in md and "Possible answer: ans" in md and "|  | 1 | Ana |" in md
 
 
 def test_parse_model_output_handles_wrappers(spark):
     # Made-up model responses for the test.
     good = '<think>plan {not json}</think>\n```json\n{"questions": [{"question_text": " Why? ", "discussion_points": [" a "]}]}\n```'
-    rows = [(1, good), (2, "no json here"), (3, '{"questions": []}'), (4, '{"questions": [')]
+    rows = [(1, good), (2, "no json here"), (3, '{"questions": []}'), (4, '{"questions": ['), (5, "{bad json}"), (6, '{"other": 1}')]
     out = {r.response_id: r for r in ct.parse_model_output(spark.createDataFrame(rows, "response_id long, response string")).collect()}
     assert out[1].question_text == "Why?" and out[1].discussion_points == ["a"] and out[1].hint == "" and out[1].error is None
-    assert out[2].error == "No JSON object found in response"
-    assert out[3].error == "'questions' key missing or empty in response"
-    assert out[4].error == "No JSON object found in response"
+    assert out[2].error == "no object in the response"
+    assert out[3].error == out[6].error == "no questions in the object"
+    assert out[4].error == "no object in the response" and out[5].error == "broken JSON"
 
 
 def test_validate_reports_lists_every_problem(spark):
