@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.common import between_ts, ts_lit
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first by ``order`` (give descending columns for "latest")."""
@@ -34,34 +36,20 @@ def query_tie_break() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in QUERY_TIE_COLUMNS]
 
 
-# Column-metadata flag carried in a table's schema: the column already holds
-# each key once, so readers can skip de-duplication.
-UNIQUE_KEY = "ledgerlens.unique_key"
-
-
-def mark_unique(df: DataFrame, key: str) -> DataFrame:
-    """Record in ``df``'s schema that ``key`` holds each value once."""
-    return df.withMetadata(key, {UNIQUE_KEY: True})
-
-
-def is_unique(df: DataFrame, key: str) -> bool:
-    return key in df.columns and bool(df.schema[key].metadata.get(UNIQUE_KEY, False))
+# The landed query log is stored by the date of ``loaded_at``, in this column.
+LOADED_DATE = "loaded_date"
 
 
 def landed_queries(query_history: DataFrame) -> DataFrame:
     """Each ``query_id`` once: the delivery with the latest ``loaded_at``.
 
-    Re-deliveries may differ in any column, so this runs before any filter on
-    other columns; at scale, reports read the landed table instead (see
-    :func:`ledgerlens.streaming.jobs.stream_landing`), which is de-duplicated once.
+    Re-deliveries may differ in any column, so this runs before any filter on other columns.
     """
-    if is_unique(query_history, "query_id"):
-        return query_history
     return latest_per_key(query_history, ["query_id"], [F.col("loaded_at").desc(), *query_tie_break()])
 
 
 def landed_between(query_history: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Each ``query_id`` once (latest delivery), kept when its ``col`` is in ``[lo, hi)``.
+    """Each ``query_id`` once (latest delivery), kept when its ``col`` (start or end) is in ``[lo, hi)``.
 
     Exact and cheaper than de-duplicating the whole log: an id whose latest
     delivery lies in the range has some delivery in the range, so the ids
@@ -69,12 +57,14 @@ def landed_between(query_history: DataFrame, col: str, lo, hi) -> DataFrame:
     their deliveries are de-duplicated.  A small id set is broadcast by
     adaptive execution (or turned into a runtime Bloom filter on the log);
     otherwise the semi-join shuffles by ``query_id``, which the window reuses.
-    """
-    from ledgerlens.functions.common import between_ts
 
+    In the landed log no statement is loaded before it ends, so deliveries from
+    before the date of ``lo`` can't decide, and their files are not read.
+    """
+    if LOADED_DATE in query_history.columns:
+        recent = F.col(LOADED_DATE) >= F.to_date(ts_lit(lo))
+        query_history = query_history.where(recent | F.col(LOADED_DATE).isNull())
     in_range = between_ts(F.col(col), lo, hi)
-    if is_unique(query_history, "query_id"):
-        return query_history.where(in_range)
     ids = query_history.where(in_range).select("query_id").distinct()
     rows = query_history.join(ids, "query_id", "left_semi")
     return landed_queries(rows).where(in_range)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlens.operators.dedup import latest_customers, query_tie_break
+from ledgerlens.operators.dedup import latest_customers
 from ledgerlens.session import run_dir
 from ledgerlens.sources.tables import SCHEMAS, Tables
 from ledgerlens.streaming import jobs as sj
@@ -75,5 +75,5 @@ def telemetry_landing(spark: SparkSession, root: str, target: str | None = None,
     """Land query-log files with provenance; returns each query id once (latest delivery)."""
     target = target or run_dir(spark, "telemetry_landing")
     schema = SCHEMAS["query_history"]
-    sj.stream_landing(spark, source or table_files(root, "query_history"), schema, target, tie_break=query_tie_break())
-    return sj.landed_table(spark, target, schema, tie_break=query_tie_break())
+    sj.stream_landing(spark, source or table_files(root, "query_history"), schema, target)
+    return sj.landed_table(spark, target, schema)

@@ -123,10 +123,10 @@ class Tables:
 
 
 def query_log(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
-    """The raw query log of ``root``, or, with ``landed``, the table the landing
-    stream keeps there (each query id once; reports then skip de-duplication)."""
+    """The raw query log of ``root``, or, with ``landed``, the one that the landing
+    stream keeps there (stored by load date, so reports read only the dates they need)."""
     if landed is None:
         return read_table(spark, root, "query_history")
-    from ledgerlens.streaming.jobs import landed_table
+    from ledgerlens.streaming.jobs import landed_deliveries
 
-    return landed_table(spark, landed, SCHEMAS["query_history"])
+    return landed_deliveries(spark, landed, SCHEMAS["query_history"])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.common import as_instant, as_wall_clock
-from ledgerlens.operators.dedup import latest_per_key, mark_unique
+from ledgerlens.operators.dedup import LOADED_DATE, landed_queries, latest_per_key
 from ledgerlens.operators.shop import clean_orders
 from ledgerlens.sources.sinks import filesystem, read_latest, version_dirs, write_version
 
@@ -177,15 +177,20 @@ def stream_revenue(
 ):
     """Tumbling revenue windows by order time that stop changing once old.
 
-    Each order counts once, at its first captured state (a staged row:
-    present, not exactly-'returned' status).  The watermark trails the
-    latest order time by ``lateness``; a window is emitted once, when the
+    Each order counts once, at the first captured state (by ``updated_at``, then ``ingested_at``,
+    then amount) among its staged rows: those with a status other than exactly 'returned'.  The
+    watermark trails the latest order time by ``lateness``; a window is emitted once, when the
     watermark passes its end, and rows arriving later for it are ignored.
     """
     orders = clean_orders(file_stream(spark, source, schema)).withColumn("event_ts", as_instant("order_ts"))
-    watermarked = orders.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["order_id"])
-    windows = watermarked.groupBy(F.window("event_ts", window).alias("w")).agg(
-        F.count("*").alias("orders"), F.sum("amount").alias("revenue")
+    state = F.struct("updated_at", "ingested_at", "amount")
+    first = (
+        orders.withWatermark("event_ts", lateness)
+        .groupBy(F.window("event_ts", window).alias("hours"), "order_id")
+        .agg(F.min(state).alias("first"))
+    )
+    windows = first.groupBy(F.window(F.window_time("hours"), window).alias("w")).agg(
+        F.count("*").alias("orders"), F.sum("first.amount").alias("revenue")
     ).select(
         as_wall_clock(F.col("w.start")).alias("window_start"),
         as_wall_clock(F.col("w.end")).alias("window_end"),
@@ -241,44 +246,40 @@ def stream_landing(
     source: str,
     schema: StructType,
     target: str,
-    key: str = "query_id",
-    version_col: str = "loaded_at",
-    tie_break: Sequence[Column] = (),
     trigger: Trigger = Trigger(),
     wait: bool = True,
 ):
-    """Land raw log files into an append-only table with file provenance.
+    """Land raw query-log files into an append-only table with file provenance.
 
-    Each row gains ``source_file`` and ``ingested_at``.  A batch collapses
-    its own re-deliveries (latest ``version_col`` per key) and is appended
-    under its batch id; a replayed batch adds an identical copy, and copies
-    and re-deliveries across batches are collapsed on read by
-    :func:`landed_table`.
+    Each delivery gains ``source_file`` and ``ingested_at`` and is stored under the date of its
+    ``loaded_at``.  The file sink commits each batch once, so restarts and replays add nothing.
+    Reports rely on a statement being loaded no earlier than it starts and ends to read only the
+    dates they need; the stream fails on a row that breaks this.
     """
+    early = F.greatest("start_time", "end_time") > F.col("loaded_at")
+    message = F.concat(F.lit("loaded before its end: query "), F.coalesce("query_id", F.lit("without id")))
     rows = file_stream(spark, source, schema).select(
         "*",
         F.col("_metadata.file_path").alias("source_file"),
         F.current_timestamp().cast("timestamp_ntz").alias("ingested_at"),
+        F.when(early, F.raise_error(message).cast("date")).otherwise(F.to_date("loaded_at")).alias(LOADED_DATE),
     )
+    writer = (
+        rows.writeStream.format("parquet")
+        .partitionBy(LOADED_DATE)
+        .option("path", f"{target}/landed")
+        .option("checkpointLocation", f"{target}/_checkpoints/landing")
+        .outputMode("append")
+    )
+    return _run(writer, trigger, wait)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, [key], [F.col(version_col).desc(), *tie_break])
-        attempt = uuid.uuid4().hex[:12]
-        newest.write.mode("error").parquet(f"{target}/landed/batch_id={batch_id}/attempt={attempt}")
 
-    writer = rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{target}/_checkpoints/landing")
-    return _run(writer, trigger, wait)
+def landed_deliveries(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """Every landed delivery, with provenance and the date it is stored under."""
+    stored = StructType(list(schema.fields)).add("source_file", "string").add("ingested_at", "timestamp_ntz").add(LOADED_DATE, "date")
+    return spark.read.schema(stored).parquet(f"{target}/landed")
 
 
-def landed_table(
-    spark: SparkSession,
-    target: str,
-    schema: StructType,
-    key: str = "query_id",
-    version_col: str = "loaded_at",
-    tie_break: Sequence[Column] = (),
-) -> DataFrame:
-    """The landed table with each key once: its latest ``version_col`` delivery."""
-    landed = spark.read.parquet(f"{target}/landed").drop("batch_id", "attempt")
-    out = latest_per_key(landed, [key], [F.col(version_col).desc(), *tie_break, F.col("ingested_at").desc()])
-    return mark_unique(out.select(*schema.fieldNames(), "source_file", "ingested_at"), key)
+def landed_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The landed table with each query id once: its latest delivery."""
+    return landed_queries(landed_deliveries(spark, target, schema)).drop(LOADED_DATE)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import latest_orders
@@ -62,7 +65,7 @@ def test_landing_collapses_redeliveries_and_survives_restart(spark, scratch, sma
     src, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     _drop(raw, src, "part1")
     sj.stream_landing(spark, f"{src}/*", schema, target)
-    # A later file re-delivers every row with a newer loaded_at.
+    # A later file delivers every row again with a newer loaded_at.
     _drop(raw.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY")), src, "part2")
     sj.stream_landing(spark, f"{src}/*", schema, target)
     sj.stream_landing(spark, f"{src}/*", schema, target)
@@ -75,27 +78,52 @@ def test_landing_collapses_redeliveries_and_survives_restart(spark, scratch, sma
 
 
 def test_orders_stream_equals_batch(spark, scratch, small):
+    from ledgerlens.operators.dedup import latest_customers
     from ledgerlens.plans.streams import shop_orders_stream
-    from ledgerlens.plans.shop import enrich_orders
+    from ledgerlens.sources.tables import Tables
 
-    out = shop_orders_stream(spark, small, target=os.path.join(scratch, "layers"))
+    shop_orders_stream(spark, small, target=os.path.join(scratch, "layers"))
     again = shop_orders_stream(spark, small, target=os.path.join(scratch, "layers"))
-    assert out.count() == again.count()
-    assert enrich_orders is not None
+    t = Tables(spark, small)
+    staged = t.shop_orders.where("status <> 'returned'").withColumn("status", F.lower("status"))
+    batch = staged.join(latest_customers(t.shop_customers).select("customer_id", "name", "region"), "customer_id").select(again.columns)
+    assert sorted(again.collect(), key=str) == sorted(batch.collect(), key=str)
 
 
-def test_reports_over_the_landed_table_match_the_raw_log(spark, scratch, medium):
+def test_reports_over_the_landed_table_match_the_raw_log(spark, scratch, data_dir, medium):
     from ledgerlens.plans import forensics, querylog
     from ledgerlens.plans.streams import telemetry_landing
 
-    target = os.path.join(scratch, "landing")
-    telemetry_landing(spark, medium, target=target)
-    for job in (querylog.slow_queries, querylog.user_summary, forensics.cost_by_database):
-        raw = job(spark, medium).collect()
-        landed = job(spark, medium, landed=target)
-        plan = landed._jdf.queryExecution().optimizedPlan().toString()
-        assert sorted(landed.collect(), key=str) == sorted(raw, key=str)
-        assert plan.count("Window [row_number()") == 1  # the landing read de-duplicates once; the report adds none
+    # The odd tables hold deliveries of one id with different start times.
+    for folder in (medium, f"{data_dir}/odd"):
+        target = os.path.join(scratch, os.path.basename(folder))
+        telemetry_landing(spark, folder, target=target)
+        for job in (querylog.slow_queries, querylog.user_summary, forensics.cost_by_database):
+            landed = job(spark, folder, landed=target)
+            plan = landed._jdf.queryExecution().executedPlan().toString()
+            assert sorted(landed.collect(), key=str) == sorted(job(spark, folder).collect(), key=str)
+            filters = re.findall(r"PartitionFilters: \[([^\]]*)", plan)
+            assert filters and all("loaded_date" in f for f in filters)
+
+
+def test_landing_fails_on_a_statement_loaded_before_its_end(spark, scratch, small):
+    raw = spark.read.schema(SCHEMAS["query_history"]).parquet(f"{small}/query_history.parquet")
+    _drop(raw.limit(1).withColumn("loaded_at", F.col("end_time") - F.expr("INTERVAL 1 SECOND")), os.path.join(scratch, "in"), "b1")
+    with pytest.raises(StreamingQueryException, match="loaded before its end"):
+        sj.stream_landing(spark, f"{scratch}/in/*", SCHEMAS["query_history"], os.path.join(scratch, "out"))
+
+
+def test_revenue_counts_an_order_at_its_first_state_in_any_arrival_order(spark, scratch):
+    at = T(2024, 1, 1, 10, 5)
+    state = lambda order, amount, ts, updated: (order, 1, ts, "pending", Decimal(amount), updated, updated)
+    rows = [state(1, "9", at, T(2024, 1, 3)), state(1, "5", at, T(2024, 1, 2)), state(2, "7", at, T(2024, 1, 2)),
+            state(3, "1", T(2024, 1, 1, 20), T(2024, 1, 2))]
+    for k, given in enumerate((rows, rows[::-1])):
+        _drop(_orders(spark, given), os.path.join(scratch, f"in{k}"), "b1")
+        target = os.path.join(scratch, f"out{k}")
+        sj.stream_revenue(spark, f"{scratch}/in{k}/*", SCHEMAS["shop_orders"], target)
+        got = [tuple(r) for r in spark.read.parquet(f"{target}/hourly_revenue").collect()]
+        assert got == [(T(2024, 1, 1, 10), T(2024, 1, 1, 11), 2, Decimal("12.00"))]
 
 
 def test_orders_stream_runs_continuously_at_a_freshness_goal(spark, scratch, small):
