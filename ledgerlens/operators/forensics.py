@@ -222,15 +222,17 @@ def first_changepoints(
     z: float = 2.0,
     pct: float = 0.5,
     min_baseline: float = 0.25,
+    common_days: bool = False,
 ) -> DataFrame:
     """First day from ``start`` where a series steps up against its baseline.
 
     ``daily`` holds ``keys, usage_date, credits``; each series is zero-filled
-    over its own first to last day.  A rise fires when the baseline median is
+    over its own first to last day, or with ``common_days`` over those of all series.  A rise fires when the baseline median is
     at least ``min_baseline`` and either the z-score exceeds ``z`` or the jump
     over the median exceeds ``pct``.  Only rises count.
     """
-    filled = with_baseline(zero_fill(daily, keys), keys)
+    lo, hi = (daily.select(f("usage_date")).scalar() if common_days else None for f in (F.min, F.max))
+    filled = with_baseline(zero_fill(daily, keys, lo, hi), keys)
     med, sd, v = F.col("baseline_median"), F.col("baseline_sd"), F.col("credits")
     zscore = F.when(sd != 0, (v - med) / sd)
     jump = F.when(med > 0, (v - med) / med)
@@ -603,34 +605,40 @@ def pool_findings(health: DataFrame, counts: DataFrame, days: int, min_credits:
     return _explode_findings(both, rules)
 
 
-def service_findings(cps: DataFrame, metering: DataFrame, w: AnalysisWindow, min_credits: float = 1.0, top_n: int = 10) -> DataFrame:
-    """Runaway clustering and service step changes from changepoints.
+def service_findings(metering: DataFrame, w: AnalysisWindow, min_credits: float = 1.0, top_n: int = 10) -> DataFrame:
+    """Tables whose automatic clustering ran away, and services whose daily cost stepped up.
 
-    ``cps`` holds service-level changepoints (``key`` is the service).  Only
-    the ``top_n`` largest jumps are considered, then each rule filters.
+    Of each kind only the ``top_n`` largest jumps are considered; small tables and compute
+    pools, which have findings of their own, are dropped after that.
     """
-    current = (
-        metering_once(metering, SERVICE_COLS)
-        .where(between_ts(F.col("start_time"), w.start, w.end_excl))
-        .groupBy(F.col("service_type").alias("key"))
-        .agg(F.sum("credits_used").cast("double").alias("current_credits"))
-    )
-    top = cps.orderBy(F.col("jump_pct").desc_nulls_last(), F.col("key")).limit(top_n).join(current, "key", "left")
-    top = top.withColumn("target", F.col("key"))
-    rules = [
-        _finding(
-            (F.col("key") == "AUTO_CLUSTERING") & (F.col("current_credits") >= max(min_credits, 1.0)),
-            "High", "Runaway clustering", F.col("jump_pct"),
-            F.format_string("Clustering credits stepped up on %s", F.col("change_date").cast("string")),
-            "Review clustering keys and churn on the tables driving it.",
-        ),
-        _finding(
-            F.col("key") != POOL_SERVICE, "Medium", "Service step change", F.col("jump_pct"),
-            F.format_string("%s credits stepped up on %s", F.col("key"), F.col("change_date").cast("string")),
-            "Find the objects behind the rise in the serverless usage report.",
-        ),
-    ]
-    return _explode_findings(top, rules)
+    m = metering_once(metering, [*SERVICE_COLS, "name"]).where(between_ts(F.col("start_time"), w.fetch_start, w.end_excl))
+
+    def steps(rows: DataFrame, target: str, min_baseline: float) -> DataFrame:
+        daily = rows.groupBy(F.col(target).alias("target"), F.to_date("start_time").alias("usage_date")).agg(
+            F.sum("credits_used").alias("credits")
+        )
+        found = first_changepoints(daily, ["target"], w.start, min_baseline=min_baseline, common_days=True)
+        current = daily.where(F.col("usage_date") >= F.lit(w.start)).groupBy("target").agg(F.sum("credits").alias("current"))
+        return found.orderBy(F.col("jump_pct").desc_nulls_last(), "target").limit(top_n).join(current, "target")
+
+    def rows(found: DataFrame, severity: str, area: str, text: str, advice: str) -> DataFrame:
+        return found.select(
+            F.lit(severity).alias("severity"), F.lit(area).alias("area"), "target", "change_date", "baseline", "observed",
+            F.format_string(text, "target", F.col("change_date").cast("string")).alias("finding"),
+            F.lit(advice).alias("recommendation"), F.col("jump_pct").alias("trigger_metric"),
+        )
+
+    tables = steps(m.where(F.col("service_type") == "AUTO_CLUSTERING"), "name", 0.05)
+    services = steps(m, "service_type", 0.25)
+    return rows(
+        tables.where(F.col("current") >= max(min_credits, 1.0)), "High", "Runaway clustering",
+        "Clustering credits of %s stepped up on %s", "Review the table's clustering key and how its rows change.",
+    ).union(
+        rows(
+            services.where(F.col("target") != POOL_SERVICE), "Medium", "Service step change",
+            "%s credits stepped up on %s", "Find the objects behind the rise in the serverless usage report.",
+        )
+    )
 
 
 def severity_order() -> Column:

@@ -7,6 +7,7 @@ delivery) and reads only the columns it lists, so the scan is pruned to them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -247,99 +248,115 @@ def failed_recently(queries: DataFrame, as_of: dt.datetime, span: dt.timedelta,
     )
 
 
-# Insight rules derived from each statement's profile: type id, topic, whether
-# acting on it saves work, message and suggestion.
-INSIGHT_RULES = [
-    ("QUERY_INSIGHT_UNSELECTIVE_FILTER", "pruning", True, "Filter scanned most partitions of a large table",
-     "Filter on the table's clustering columns"),
-    ("QUERY_INSIGHT_REMOTE_SPILL", "spill", True, "Operator state spilled to remote storage",
-     "Reduce data per operator or use a larger pool"),
-    ("QUERY_INSIGHT_LOCAL_SPILL", "spill", True, "Operator state spilled to local storage",
-     "Check join and aggregation sizes"),
-    ("QUERY_INSIGHT_QUEUED", "queueing", False, "Statement waited in the queue for most of its time",
-     "Add clusters or move the workload"),
-]
+# Types of insight which tell that the engine skipped partitions by itself.
+PRUNING_TYPES = ("AUTO_PRUNING", "SEARCH_INDEX_AND_AUTO_PRUNING")
 
+MONTH = dt.timedelta(days=30)
+
+
+def _insights(insights: DataFrame, types: Sequence[str] | None, as_of: dt.datetime, span: dt.timedelta) -> DataFrame:
+    """Insights of the given types (None: all) in ``span`` before ``as_of``, each once."""
+    rows = insights.where(between_ts(F.col("start_time"), as_of - span, as_of))
+    if types is not None:
+        rows = rows.where(F.col("insight_type_id").isin(list(types)))
+    return rows.dropDuplicates(["insight_id"])
+
+
+def _avg_seconds() -> Column:
+    """Mean ``total_elapsed_time`` in seconds; the sum stays exact until it is rounded."""
+    exact = F.sum("total_elapsed_time").cast("decimal(20,0)") / (1000 * F.count("total_elapsed_time")).cast("decimal(20,0)")
+    return round_half_up(exact, 2)
 
-def derive_insights(queries: DataFrame) -> DataFrame:
-    """One insight row per statement and rule that applies to its profile."""
-    q = landed_queries(queries)
-    share = F.try_divide(F.col("partitions_scanned"), F.col("partitions_total"))
-    fires = {
-        "QUERY_INSIGHT_UNSELECTIVE_FILTER": (F.col("partitions_total") > 100) & (share > 0.8),
-        "QUERY_INSIGHT_REMOTE_SPILL": F.col("bytes_spilled_to_remote_storage") > 0,
-        "QUERY_INSIGHT_LOCAL_SPILL": (F.col("bytes_spilled_to_local_storage") > 0) & (F.col("bytes_spilled_to_remote_storage") == 0),
-        "QUERY_INSIGHT_QUEUED": F.col("queued_overload_time") > 0.5 * F.col("total_elapsed_time"),
-    }
-    rules = F.array(
-        *[
-            F.when(
-                fires[type_id],
-                F.struct(
-                    F.lit(type_id).alias("insight_type_id"),
-                    F.lit(topic).alias("insight_topic"),
-                    F.lit(opportunity).alias("is_opportunity"),
-                    F.lit(message).alias("message"),
-                    F.array(F.lit(suggestion)).alias("suggestions"),
-                ),
-            )
-            for type_id, topic, opportunity, message, suggestion in INSIGHT_RULES
-        ]
-    )
-    return q.select(
-        "query_id", "query_parameterized_hash", "warehouse_name", "start_time", "end_time", "total_elapsed_time",
-        F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("i"),
-    ).select("*", "i.*").drop("i")
 
+def _pct_pruned() -> Column:
+    """Percent of a statement's partitions that were skipped; NULL when it had none."""
+    skipped = 100 * (F.col("partitions_total") - F.col("partitions_scanned"))
+    total = F.when(F.col("partitions_total") > 0, F.col("partitions_total"))
+    return round_half_up(skipped.cast("decimal(20,0)") / total.cast("decimal(20,0)"), 1)
 
-def insight_hits(insights: DataFrame, types: list[str], as_of: dt.datetime) -> DataFrame:
-    """Insights of the given types in the last 7 days, newest first, nested columns kept."""
+
+def insight_hits(insights: DataFrame, as_of: dt.datetime, types: Sequence[str] = PRUNING_TYPES) -> DataFrame:
+    """Insights of the last 7 days, newest first, with their messages and suggestions."""
     return (
-        insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - WEEK, as_of))
-        .orderBy(F.col("start_time").desc(), "query_id", "insight_type_id")
+        _insights(insights, types, as_of, WEEK)
+        .select(
+            "insight_id", "start_time", "query_id", "warehouse_name", "insight_type_id", "insight_topic", "is_opportunity",
+            "message", "suggestions", (F.col("total_elapsed_time") / 1000.0).alias("elapsed_s"),
+        )
+        .orderBy(F.col("start_time").desc(), "insight_id")
     )
 
 
-def insight_adoption(insights: DataFrame, types: list[str], as_of: dt.datetime) -> DataFrame:
-    """Daily insight count, distinct hashes and mean seconds over 30 days."""
-    rows = insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - dt.timedelta(days=30), as_of))
-    return rows.groupBy(F.to_date("start_time").alias("day")).agg(
-        F.count("*").alias("insights"),
-        F.count_distinct("query_parameterized_hash").alias("distinct_hashes"),
-        (F.avg("total_elapsed_time") / 1000.0).alias("avg_elapsed_s"),
+def insight_adoption(insights: DataFrame, as_of: dt.datetime, types: Sequence[str] = PRUNING_TYPES) -> DataFrame:
+    """Daily insights, distinct query shapes and mean seconds over 30 days."""
+    return _insights(insights, types, as_of, MONTH).groupBy(F.to_date("start_time").alias("day")).agg(
+        F.count("*").alias("hits"),
+        F.count_distinct("query_parameterized_hash").alias("distinct_shapes"),
+        _avg_seconds().alias("avg_elapsed_s"),
     )
 
 
-def insight_shapes(insights: DataFrame, types: list[str], as_of: dt.datetime, n: int = 50) -> DataFrame:
-    """Hashes with insights more than once in 30 days, first and last seen; top ``n``."""
-    rows = insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - dt.timedelta(days=30), as_of))
+def _repeated_shapes(insights: DataFrame, as_of: dt.datetime, types: Sequence[str]) -> DataFrame:
     return (
-        rows.where(F.col("query_parameterized_hash").isNotNull())
-        .groupBy("query_parameterized_hash", "insight_type_id")
-        .agg(F.count("*").alias("occurrences"), F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen"))
-        .where(F.col("occurrences") > 1)
-        .orderBy(F.col("occurrences").desc(), "query_parameterized_hash", "insight_type_id")
-        .limit(n)
+        _insights(insights, types, as_of, MONTH)
+        .groupBy("query_parameterized_hash")
+        .agg(
+            F.min("warehouse_name").alias("warehouse_name"),
+            F.count("*").alias("runs"),
+            F.min("start_time").alias("first_seen"),
+            F.max("start_time").alias("last_seen"),
+            _avg_seconds().alias("avg_elapsed_s"),
+        )
+        .where(F.col("runs") > 1)
+        .orderBy(F.col("runs").desc(), F.col("query_parameterized_hash").asc_nulls_last())
     )
 
 
-def insight_pruning(insights: DataFrame, queries: DataFrame, types: list[str], as_of: dt.datetime, n: int = 50) -> DataFrame:
-    """Insights joined to their statements with the share of partitions pruned; NULLs last."""
-    rows = insights.where(F.col("insight_type_id").isin(types) & between_ts(F.col("start_time"), as_of - WEEK, as_of))
-    q = landed_queries(queries).select("query_id", "partitions_scanned", "partitions_total")
-    pruned = 100 * (1 - F.try_divide(F.col("partitions_scanned"), F.col("partitions_total")))
+def insight_shapes(insights: DataFrame, as_of: dt.datetime, types: Sequence[str] = PRUNING_TYPES, n: int = 50) -> DataFrame:
+    """Query shapes with more than one insight in 30 days; top ``n`` by runs."""
+    return _repeated_shapes(insights, as_of, types).limit(n)
+
+
+def insight_pruning(
+    insights: DataFrame, queries: DataFrame, as_of: dt.datetime, types: Sequence[str] = PRUNING_TYPES, n: int = 50
+) -> DataFrame:
+    """Insights of 7 days with the share of partitions that their statements skipped; top ``n``, NULLs last.
+
+    Only deliveries of the statements with an insight are de-duplicated.
+    """
+    rows = _insights(insights, types, as_of, WEEK).select("insight_id", "start_time", "query_id", "warehouse_name", "insight_type_id")
+    statements = landed_queries(queries.join(rows.select("query_id").distinct(), "query_id", "left_semi")).select(
+        "query_id", "partitions_scanned", "partitions_total", _pct_pruned().alias("pct_pruned"), "bytes_scanned",
+        (F.col("execution_time") / 1000.0).alias("execution_s"), preview(F.col("query_text"), 200).alias("query_preview"),
+    )
     return (
-        rows.join(q, "query_id", "inner")
-        .withColumn("pct_pruned", pruned)
-        .orderBy(F.col("pct_pruned").desc_nulls_last(), "query_id", "insight_type_id")
+        rows.join(statements, "query_id")
+        .select("insight_id", "start_time", "query_id", "warehouse_name", "insight_type_id", *statements.columns[1:])
+        .orderBy(F.col("pct_pruned").desc_nulls_last(), "insight_id")
         .limit(n)
     )
 
 
+def shape_history(insights: DataFrame, queries: DataFrame, as_of: dt.datetime, query_hash: str | None = None) -> DataFrame:
+    """Run-by-run time and pruning of one query shape over 30 days.
+
+    Without ``query_hash`` it is the shape with the most insights of automatic pruning.
+    """
+    runs = landed_between(queries, "start_time", as_of - MONTH, as_of)
+    if query_hash is not None:
+        runs = runs.where(F.col("query_parameterized_hash") == query_hash)
+    else:
+        known = _repeated_shapes(insights, as_of, PRUNING_TYPES).where(F.col("query_parameterized_hash").isNotNull())
+        runs = runs.join(known.limit(1).select("query_parameterized_hash"), "query_parameterized_hash", "left_semi")
+    return runs.select(
+        "query_id", "start_time", (F.col("execution_time") / 1000.0).alias("execution_s"),
+        "partitions_scanned", "partitions_total", _pct_pruned().alias("pct_pruned"),
+    ).orderBy("start_time", "query_id")
+
+
 def insight_landscape(insights: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per topic and type in 7 days: count, distinct hashes and opportunities."""
-    rows = insights.where(between_ts(F.col("start_time"), as_of - WEEK, as_of))
-    return rows.groupBy("insight_topic", "insight_type_id").agg(
+    """Per topic and type in 7 days: insights, distinct query shapes and opportunities."""
+    return _insights(insights, None, as_of, WEEK).groupBy("insight_topic", "insight_type_id").agg(
         F.count("*").alias("insights"),
         F.count_distinct("query_parameterized_hash").alias("distinct_hashes"),
         F.count_if(F.col("is_opportunity")).alias("opportunities"),

@@ -182,3 +182,31 @@ def summary_table(df: DataFrame, keys: list[str], measures: list[str]) -> DataFr
     for m in measures:
         aggs += [F.sum(m).alias(f"sum_{m}"), F.avg(m).alias(f"avg_{m}")]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def region_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Lines, quantity and net revenue per region of the customer; NULL where a link is missing.
+
+    Lines are first summed per order, so the join to the orders moves one row per order
+    and a key without an order is one row.  Each key of the other tables counts once.
+    """
+    once = lambda df, key, value: df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
+    per_order = lines.groupBy("l_orderkey").agg(
+        F.count("*").alias("order_lines"),
+        F.sum("l_quantity").alias("quantity"),
+        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net_paid"),
+    )
+    places = once(nations, "n_nationkey", "n_regionkey").join(
+        once(regions, "r_regionkey", "r_name"), F.col("n_regionkey") == F.col("r_regionkey")
+    )
+    return (
+        per_order.join(once(orders, "o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"), "left")
+        .join(once(customers, "c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"), "left")
+        .join(places, F.col("c_nationkey") == F.col("n_nationkey"), "left")
+        .groupBy(F.col("r_name").alias("region"))
+        .agg(
+            F.sum("order_lines").alias("order_lines"),
+            F.sum("quantity").cast("double").alias("total_quantity"),
+            F.sum("net_paid").cast("double").alias("total_net_paid"),
+        )
+    )

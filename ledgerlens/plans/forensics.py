@@ -160,9 +160,8 @@ def cost_forensics_report(
 ) -> DataFrame:
     """The whole forensics run as ranked findings, exported as CSV.
 
-    Date range to period comparison, changepoints, pool health, fingerprints
-    and rules; pool, query and service findings ordered by severity.  The
-    findings are written as UTF-8 CSV (to ``export_to``, default a run folder
+    Pool, query and service findings of one date range, from pool health,
+    fingerprints and changepoints, ordered by severity.  The findings are written as UTF-8 CSV (to ``export_to``, default a run folder
     under the checkpoint folder) and returned as read back from that file.
     """
     from ledgerlens.session import run_dir
@@ -173,11 +172,10 @@ def cost_forensics_report(
     health = fx.pool_health(t.metering_history, t.warehouse_load, w)
     counts = fx.pool_event_counts(t.warehouse_events, w)
     fps = fx.query_fingerprints(query_log(spark, root, landed), w)
-    service_cps = fx.changepoints_by_scope(t.metering_history, w, min_baseline=0.05).where(F.col("scope") == "SERVICE")
     findings = fx.ranked_findings(
         fx.pool_findings(health, counts, w.days, min_credits),
         fx.query_findings(fps, min_credits),
-        fx.service_findings(service_cps, t.metering_history, w, min_credits),
+        fx.service_findings(t.metering_history, w, min_credits).select(fx.FINDING_COLUMNS),
     )
     path = export_csv(findings.coalesce(1), export_to or f"{run_dir(spark, 'forensics_report')}/findings")
     return read_csv(spark, path, findings.schema).orderBy(fx.severity_order(), "area", "target")
@@ -186,3 +184,13 @@ def cost_forensics_report(
 def landed_query_log(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
     """The query log with each query id once (latest delivery)."""
     return landed_queries(query_log(spark, root, landed))
+
+
+def transfer_by_route(spark: SparkSession, root: str, start=START, end=END, grain: str = "day") -> DataFrame:
+    """Data transferred per route and day, with each route's total and rank."""
+    return fx.transfer_by_route(Tables(spark, root).transfers.distinct(), AnalysisWindow.of(start, end), grain)
+
+
+def service_findings(spark: SparkSession, root: str, start=START, end=END, min_credits: float = 1.0) -> DataFrame:
+    """Which tables' clustering ran away, and which services' daily cost stepped up."""
+    return fx.service_findings(Tables(spark, root).metering_history, AnalysisWindow.of(start, end), min_credits).drop("trigger_metric")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.common import to_ts
 from ledgerlens.operators import querylog as ql
-from ledgerlens.sources.tables import query_log
+from ledgerlens.sources.tables import Tables, query_log
 
 AS_OF = "2025-05-01 00:00:00"
 
@@ -73,12 +73,33 @@ def csv_extract(spark: SparkSession, root: str, landed: str | None = None, as_of
     return read_csv(spark, path, report.schema)
 
 
-def query_insight_reports(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
-    """Insight landscape per topic and type over the last 7 days.
+def query_insight_reports(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """What the engine noted in the last 7 days, per topic and type."""
+    return ql.insight_landscape(Tables(spark, root).insights, to_ts(as_of))
 
-    Insights are derived from each statement's profile
-    (:func:`ledgerlens.operators.querylog.derive_insights`); the hit list,
-    daily adoption, repeated shapes and pruning-gain reports use the same
-    derived rows.
-    """
-    return ql.insight_landscape(ql.derive_insights(query_log(spark, root, landed)), to_ts(as_of))
+
+def insight_hits(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Statements of the last 7 days in which the engine skipped partitions by itself."""
+    return ql.insight_hits(Tables(spark, root).insights, to_ts(as_of))
+
+
+def insight_adoption(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Whether automatic pruning spreads: statements helped per day over 30 days."""
+    return ql.insight_adoption(Tables(spark, root).insights, to_ts(as_of))
+
+
+def insight_shapes(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Recurring query shapes that automatic pruning helps most."""
+    return ql.insight_shapes(Tables(spark, root).insights, to_ts(as_of))
+
+
+def insight_pruning(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF) -> DataFrame:
+    """How many partitions were skipped in statements that automatic pruning helped."""
+    return ql.insight_pruning(Tables(spark, root).insights, query_log(spark, root, landed), to_ts(as_of))
+
+
+def shape_history(
+    spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF, query_hash: str | None = None
+) -> DataFrame:
+    """Whether one recurring query shape improves: time and pruning of each run."""
+    return ql.shape_history(Tables(spark, root).insights, query_log(spark, root, landed), to_ts(as_of), query_hash)

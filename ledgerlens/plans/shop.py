@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import shop as sh
 from ledgerlens.operators.dedup import latest_customers, latest_orders
 from ledgerlens.session import run_dir
-from ledgerlens.sources.sinks import write_version
+from ledgerlens.sources.sinks import write_table, write_version
 from ledgerlens.sources.tables import Tables
 
 
@@ -85,3 +85,10 @@ def shop_marts_refresh(spark: SparkSession, root: str, target: str | None = None
     hourly = write_version(sh.revenue_by_bucket(enriched, "hour", True, "hour"), f"{base}/hourly_revenue")
     write_version(sh.customer_ltv(staged), f"{base}/customer_ltv")
     return spark.read.parquet(hourly)
+
+
+def region_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines, quantity and net revenue per customer region, stored for serving."""
+    t = Tables(spark, root)
+    summary = sh.region_sales(t.lineitem, t.orders, t.customer, t.nation, t.region)
+    return spark.read.parquet(write_table(summary, f"{run_dir(spark, 'region_sales_summary')}/summary"))

@@ -1,13 +1,5 @@
--- Insight landscape of the 7 days before 2025-05-01, insights derived from each statement's profile.
-WITH q AS (SELECT * FROM query_history QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY loaded_at DESC, query_parameterized_hash ASC NULLS LAST, warehouse_name ASC NULLS LAST, warehouse_size ASC NULLS LAST, database_name ASC NULLS LAST, schema_name ASC NULLS LAST, rows_produced ASC NULLS LAST, execution_status ASC NULLS LAST, user_name ASC NULLS LAST, execution_time ASC NULLS LAST) = 1),
-i AS (
-  SELECT query_parameterized_hash, 'QUERY_INSIGHT_UNSELECTIVE_FILTER' AS insight_type_id, 'pruning' AS insight_topic, true AS is_opportunity, start_time
-  FROM q WHERE partitions_total > 100 AND partitions_scanned / partitions_total > 0.8
-  UNION ALL SELECT query_parameterized_hash, 'QUERY_INSIGHT_REMOTE_SPILL', 'spill', true, start_time FROM q WHERE bytes_spilled_to_remote_storage > 0
-  UNION ALL SELECT query_parameterized_hash, 'QUERY_INSIGHT_LOCAL_SPILL', 'spill', true, start_time FROM q
-    WHERE bytes_spilled_to_local_storage > 0 AND bytes_spilled_to_remote_storage = 0
-  UNION ALL SELECT query_parameterized_hash, 'QUERY_INSIGHT_QUEUED', 'queueing', false, start_time FROM q
-    WHERE queued_overload_time > 0.5 * total_elapsed_time)
+-- What the engine noted in the 7 days before 2025-05-01, per topic and type.
+WITH i AS (SELECT * FROM insights WHERE start_time >= TIMESTAMP '2025-04-24' AND start_time < TIMESTAMP '2025-05-01' QUALIFY row_number() OVER (PARTITION BY insight_id) = 1)
 SELECT insight_topic, insight_type_id, COUNT(*) AS insights, COUNT(DISTINCT query_parameterized_hash) AS distinct_hashes,
        COUNT(*) FILTER (WHERE is_opportunity) AS opportunities
-FROM i WHERE start_time >= TIMESTAMP '2025-04-24' AND start_time < TIMESTAMP '2025-05-01' GROUP BY 1, 2
+FROM i GROUP BY 1, 2

@@ -139,3 +139,8 @@ def quote_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per-ticker quote card from the daily bars."""
     t = Tables(spark, root)
     return fin.quote_snapshot(t.daily_prices, st.dim_security(t.daily_prices))
+
+
+def recent_news(spark: SparkSession, root: str) -> DataFrame:
+    """The newest headlines of each ticker."""
+    return fin.recent_news(Tables(spark, root).news.distinct())

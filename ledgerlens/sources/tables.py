@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -92,6 +93,16 @@ SCHEMAS: dict[str, StructType] = {
         ("account_id", L), ("user_id", L), ("account_type", S),
         ("opening_balance", DecimalType(18, 2)), ("opened_date", DT),
     ),
+    "insights": _schema(
+        ("insight_id", L), ("query_id", S), ("query_parameterized_hash", S), ("warehouse_name", S),
+        ("insight_type_id", S), ("insight_topic", S), ("message", S), ("suggestions", ArrayType(S)),
+        ("is_opportunity", B), ("start_time", TS), ("total_elapsed_time", L),
+    ),
+    "transfers": _schema(
+        ("transfer_id", L), ("start_time", TS), ("end_time", TS), ("transfer_type", S), ("source_cloud", S),
+        ("source_region", S), ("target_cloud", S), ("target_region", S), ("bytes_transferred", L),
+    ),
+    "news": _schema(("ticker", S), ("position", I), ("title", S), ("publisher", S)),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
     "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
 }

@@ -114,3 +114,26 @@ def test_pool_health_by_hand(spark):
     assert abs(wh.avg_queued - 0.5 / 3) < 1e-12 and abs(wh.queue_ratio - (0.5 / 3) / ((0.05 + 0.049) / 3)) < 1e-9
     idle = got["IDLE"]
     assert idle.idle_share == 1.0 and idle.avg_running == 0.0 and idle.queue_ratio == 0.0
+
+
+def test_service_findings_on_both_sides_of_each_rule(spark):
+    from ledgerlens.sources.tables import SCHEMAS
+
+    def hours(entity, service, name, before, after):
+        """A daily hour of credits from March on, other credits from 25 April on."""
+        for k in range(61):
+            at = dt.datetime(2025, 3, 1) + dt.timedelta(days=k)
+            credits = Decimal(str(before if at < dt.datetime(2025, 4, 25) else after))
+            yield (service, entity, name, None, at, at + dt.timedelta(hours=1), None, None, credits, None, None, at)
+
+    rows = [
+        *hours(1, "AUTO_CLUSTERING", "runaway", 0.06, 3), *hours(2, "AUTO_CLUSTERING", "small_base", 0.04, 3),
+        *hours(3, "AUTO_CLUSTERING", "cheap", 0.051, 0.08), *hours(4, "PIPE", "p", 0.3, 2), *hours(5, "SEARCH", "s", 0.2, 2),
+        *hours(6, "WAREHOUSE_METERING", "w", 1, 9),
+    ]
+    # Copies of an hour count once; the cheap table's 1.7 credits pass a floor of 1, not one of 5.
+    got = fx.service_findings(spark.createDataFrame(rows + rows, SCHEMAS["metering_history"]), AnalysisWindow.of(), 5.0).collect()
+    assert {(r.severity, r.area, r.target) for r in got} == {
+        ("High", "Runaway clustering", "runaway"), ("Medium", "Service step change", "PIPE"),
+    }
+    assert all(r.change_date == dt.date(2025, 4, 25) for r in got)
