@@ -195,23 +195,20 @@ def valid_trades(trades: DataFrame, prices: DataFrame, accounts: DataFrame, user
     return t.join(tickers, "ticker", "left_semi").join(good_accounts, "account_id", "left_semi")
 
 
-def portfolio_pnl(trades: DataFrame, prices: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
-    """Per account and security: net quantity and cash, commission, trades, latest close, value and P&L.
-
-    Positions are aggregated before the join to the latest close, so the
-    join sees one row per (account, ticker) on one side and per ticker on
-    the other.
-    """
-    t = valid_trades(trades, prices, accounts, users)
-    pos = t.groupBy("account_id", "ticker").agg(
-        F.sum(signed(F.col("side"), F.col("quantity"))).alias("net_quantity"),
-        F.sum(signed(F.col("side"), F.col("notional"), -1)).cast("decimal(28,2)").alias("net_cash"),
+def _positions(trades: DataFrame, keys: list[str], quantity: Column, cash: Column) -> DataFrame:
+    """Net quantity and cash, commission and trades of each open position."""
+    return trades.groupBy(*keys).agg(
+        F.sum(quantity).alias("net_quantity"),
+        F.sum(cash).cast("decimal(28,2)").alias("net_cash"),
         F.sum("commission").cast("decimal(28,2)").alias("total_commission"),
         F.count("*").alias("trade_count"),
     ).where(F.col("net_quantity") != 0)
-    out = pos.join(latest_close(prices), "ticker", "left")
+
+
+def _valued(positions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Positions per account and ticker with latest close, market value and P&L."""
     mv = F.col("net_quantity") * F.col("latest_close")
-    return out.select(
+    return positions.join(latest_close(prices), "ticker", "left").select(
         "account_id",
         "ticker",
         "net_quantity",
@@ -224,6 +221,27 @@ def portfolio_pnl(trades: DataFrame, prices: DataFrame, accounts: DataFrame, use
     )
 
 
+def portfolio_pnl(trades: DataFrame, prices: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
+    """Per account and security: net quantity and cash, commission, trades, latest close, value and P&L.
+
+    Positions are aggregated before the join to the latest close, so the
+    join sees one row per (account, ticker) on one side and per ticker on
+    the other.
+    """
+    t = valid_trades(trades, prices, accounts, users)
+    quantity, cash = signed(F.col("side"), F.col("quantity")), signed(F.col("side"), F.col("notional"), -1)
+    return _valued(_positions(t, ["account_id", "ticker"], quantity, cash), prices)
+
+
+def portfolio_mart(fct_trades: DataFrame, securities: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
+    """:func:`portfolio_pnl` from the loaded star: the fact table is summed by its keys, then named."""
+    positions = _positions(fct_trades, ["account_key", "security_key"], F.col("signed_quantity"), F.col("signed_notional"))
+    named = positions.join(accounts.select("account_key", "account_id"), "account_key").join(
+        securities.select("security_key", "ticker"), "security_key"
+    )
+    return _valued(named, prices)
+
+
 def sector_exposure(pnl: DataFrame, securities: DataFrame) -> DataFrame:
     """Positions, market value and P&L per sector."""
     return (

@@ -58,7 +58,7 @@ def load_star(spark: SparkSession, root: str, target: str) -> dict[str, DataFram
     Dimensions merge insert-only against their latest stored version, so a
     reload keeps every surrogate key and adds no row for a known business
     key; each load writes a new version and never rewrites an old one.
-    Facts and the portfolio mart are rebuilt from the stored dimensions.
+    Facts are rebuilt with the stored dimensions' keys, and the portfolio mart from the stored trades.
     """
     t = Tables(spark, root)
     prices, trades = t.daily_prices, t.trades
@@ -72,13 +72,14 @@ def load_star(spark: SparkSession, root: str, target: str) -> dict[str, DataFram
         base = f"{target}/{name}"
         existing = read_latest(spark, base)
         dims[name] = spark.read.parquet(write_version(build(existing), base))
-    facts = {
-        "fct_daily_prices": st.fct_daily_prices(prices),
-        "fct_trades": st.fct_trades(trades, dims["dim_date"], dims["dim_security"], dims["dim_account"]),
-        "portfolio_pnl": st.portfolio_pnl(trades, prices, t.brokerage_accounts, t.brokerage_users),
+    stored = lambda name, df: spark.read.parquet(write_version(df, f"{target}/{name}"))
+    fct_trades = stored("fct_trades", st.fct_trades(trades, dims["dim_date"], dims["dim_security"], dims["dim_account"]))
+    return {
+        **dims,
+        "fct_daily_prices": stored("fct_daily_prices", st.fct_daily_prices(prices)),
+        "fct_trades": fct_trades,
+        "portfolio_pnl": stored("portfolio_pnl", st.portfolio_mart(fct_trades, dims["dim_security"], dims["dim_account"], prices)),
     }
-    stored = {name: spark.read.parquet(write_version(df, f"{target}/{name}")) for name, df in facts.items()}
-    return {**dims, **stored}
 
 
 def brokerage_star_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
