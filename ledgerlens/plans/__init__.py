@@ -22,9 +22,7 @@ JOB_MODULES = [
     "star",
     "indicators",
     "layout",
-    "sharing",
     "content",
-    "finance",
     "streams",
 ]
 
@@ -42,11 +40,7 @@ def job_sql_names() -> list[str]:
 def find_job(name: str):
     """Look a job up by name across the job modules."""
     for mod in JOB_MODULES:
-        try:
-            module = importlib.import_module(f"ledgerlens.plans.{mod}")
-        except ModuleNotFoundError:
-            continue
-        fn = getattr(module, name, None)
+        fn = getattr(importlib.import_module(f"ledgerlens.plans.{mod}"), name, None)
         if callable(fn):
             return fn
     raise KeyError(name)
