@@ -1,9 +1,9 @@
 """Main text of raw web pages by the distribution of text over blocks.
 
 Markup is stripped into one block per paragraph-like element, and what navigation, forms, scripts,
-notices or comments hold is left out.  The lengths of the blocks' text are summed over a sliding window:
-the main text begins where the sums surge and ends where they fall to nothing.  Where the page marks its
-article, only blocks within it have a length.
+notices or comments hold is left out.  The lengths of the blocks' text, without that of links, are summed
+over a sliding window: main text begins where the sums surge and ends where they dive.  An article element
+adds weight to its blocks.  Short blocks beside main text in the same element belong to it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 #: Blocks summed at each place.
 WINDOW = 3
 
-#: Characters that a window needs to begin the main text of a page without an article element.
+#: Characters that a window needs to begin main text, and those below which main text ends.
 SURGE = 120
+DIVE = 60
+
+#: How much more a character counts in an article element.
+ARTICLE_WEIGHT = 4
 
 #: Elements whose text is never main text.
 SKIPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea svg iframe object canvas dialog menu".split())
@@ -34,6 +39,9 @@ BLOCKS = frozenset(
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Elements that hold text themselves; the element around them is the one that blocks share.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote".split())
+
 #: Words in an element's class, id or role that mark it as something else than main text.
 ASIDE = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|"
@@ -41,33 +49,51 @@ ASIDE = re.compile(
     re.I,
 )
 
+#: Lines about rights that stand below main text.
+RIGHTS = re.compile(r"\s*(?:©|\(c\)|copyright\b)|.*\ball rights reserved\b", re.I)
+
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
 
 
+class Block(NamedTuple):
+    text: str
+    plain: int  # characters outside links
+    article: int  # number of the outermost article element around it, or 0
+    parent: int  # number of the element that it shares with its neighbours
+
+
 def _is_aside(attributes: str) -> bool:
     return bool(attributes) and (any(ASIDE.search(" ".join(m)) for m in _MARKS.findall(attributes)) or bool(_HIDDEN.search(attributes)))
 
 
-def blocks_of(page: str) -> list[tuple[str, bool]]:
-    """The text of each block that isn't skipped, and whether it lies in an article element."""
-    out: list[tuple[str, bool]] = []
+def blocks_of(page: str) -> list[Block]:
+    """The blocks of a page that aren't left out."""
+    out: list[Block] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool]] = []  # name, and whether its content is skipped
-    skipped = article = at = 0
+    links: list[str] = []
+    open_: list[tuple[str, bool, int]] = []  # name, whether its content is skipped, and its number
+    skipped = at = number = 0
+    linked = False
 
     def close_block() -> None:
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
-                out.append((text, article > 0))
+                plain = len(text) - len(" ".join(html.unescape("".join(links)).split()))
+                article = next((n for name, _, n in open_ if name in ("article", "main")), 0)
+                parent = next((n for name, _, n in reversed(open_) if name in BLOCKS and name not in LINES), 0)
+                out.append(Block(text, max(plain, 0), article, parent))
             parts.clear()
+            links.clear()
 
     while at < len(page):
         tag = _TAG.search(page, at)
         if not skipped:
             parts.append(page[at : tag.start() if tag else len(page)])
+            if linked:
+                links.append(parts[-1])
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
@@ -77,12 +103,13 @@ def blocks_of(page: str) -> list[tuple[str, bool]]:
             parts.append("\n")
         if name in BLOCKS or name in SKIPPED:
             close_block()
+        if name == "a":
+            linked = not tag[1] and "href" in tag[3].lower()
         if tag[1]:
+            linked = linked and name not in BLOCKS  # a link without an end tag ends with its block
             depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), None)
             if depth is not None:
-                for gone, hides in open_[depth:]:
-                    skipped -= hides
-                    article -= gone in ("article", "main")
+                skipped -= sum(x[1] for x in open_[depth:])
                 del open_[depth:]
         elif name in _RAW:
             end = _RAW[name].search(page, at)
@@ -90,10 +117,11 @@ def blocks_of(page: str) -> list[tuple[str, bool]]:
         elif name not in VOID and not tag[3].endswith("/"):
             if name in BLOCKS and open_ and open_[-1][0] == "p":  # a paragraph ends where the next block begins
                 skipped -= open_.pop()[1]
-            hides = (name in SKIPPED and not (name == "header" and article)) or (name not in ("html", "body", "article", "main") and _is_aside(tag[3]))
-            open_.append((name, hides))
+            number += 1
+            in_article = name == "header" and any(x[0] in ("article", "main") for x in open_)
+            hides = (name in SKIPPED and not in_article) or (name not in ("html", "body", "article", "main") and _is_aside(tag[3]))
+            open_.append((name, hides, number))
             skipped += hides
-            article += name in ("article", "main")
     close_block()
     return out
 
@@ -101,16 +129,22 @@ def blocks_of(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str | None) -> str:
     """The main text's blocks, one per line; empty if there is none."""
     blocks = blocks_of(page or "")
-    marked = any(inside for _, inside in blocks)
-    size = np.array([len(text) if inside or not marked else 0 for text, inside in blocks], np.int64)
+    size = np.array([b.plain * (ARTICLE_WEIGHT if b.article else 1) for b in blocks], np.int64)
+    if not size.any():  # nothing but links
+        size = np.array([len(b.text) for b in blocks], np.int64)
     if not size.any():
         return ""
+    inside = np.array([b.article > 0 for b in blocks])
+    side = inside == (2 * size[inside].sum() >= size.sum())  # the article, or what stands beside mere teasers
+    blocks, size = [b for b, own in zip(blocks, side) if own], size[side]
     sums = np.convolve(size, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each block and those after it
-    surges = np.flatnonzero((sums >= (1 if marked else min(SURGE, int(sums.max())))) & (size > 0))
-    first = int(surges[0])
-    quiet = np.flatnonzero((sums == 0) & (np.arange(len(sums)) > first)) if not marked else ()
-    last = int(quiet[0]) if len(quiet) else len(blocks)
-    return "\n".join(text for (text, _), n in zip(blocks[first:last], size[first:last]) if n)
+    surge, kept, on = min(SURGE, int(sums.max())), np.zeros(len(blocks), bool), False
+    for k, total in enumerate(sums.tolist()):
+        on = total >= min(DIVE, surge) if on else total >= surge and size[k] > 0
+        kept[k] = on
+    shared = {b.parent for b, own in zip(blocks, kept) if own}
+    beside = [b.parent in shared and n > 0 and not RIGHTS.match(b.text) for b, n in zip(blocks, size)]
+    return "\n".join(b.text for b, own, near in zip(blocks, kept, beside) if own or near)
 
 
 def extract_pages(pages: DataFrame, column: str = "html") -> DataFrame:
