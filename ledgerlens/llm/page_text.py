@@ -42,13 +42,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that hold text themselves; the element around them is the one that blocks share.
 LINES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote".split())
 
-#: Words in an element's class, id or role that mark it as something else than main text.
+#: Whole names in an element's class, id or role that mark it as something else than main text.
 ASIDE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|cookie)[-_])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|consent|contentinfo|cookies?|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
+    r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|bar|box|links|list|menu|posts|buttons|\d+))?",
     re.I,
 )
 
+#: The same for readers' comments, which can be longer than the main text.
+COMMENTS = re.compile(r"(?:comments?|disqus|replies|respond)(?:[-_](?:area|body|box|form|list|section|thread|\d+))?", re.I)
+
 #: Lines about rights that stand below main text.
 RIGHTS = re.compile(r"\s*(?:©|\(c\)|copyright\b)|.*\ball rights reserved\b", re.I)
 
@@ -63,18 +68,25 @@ class Block(NamedTuple):
     plain: int  # characters outside links
     article: int  # number of the outermost article element around it, or 0
     parent: int  # number of the element that it shares with its neighbours
+    asides: tuple[int, ...]  # numbers of the elements around it that look like something else than main text
 
 
-def _is_aside(attributes: str) -> bool:
-    return bool(attributes) and (any(ASIDE.search(" ".join(m)) for m in _MARKS.findall(attributes)) or bool(_HIDDEN.search(attributes)))
+def _skips(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is always left out, and whether it is unless it holds most of the text."""
+    if name in SKIPPED and name != "form" and not (name == "header" and in_article):
+        return True, False
+    if name in ("html", "body", "article", "main") or not attributes:
+        return False, name == "form"
+    names = [x for marks in _MARKS.findall(attributes) for x in " ".join(marks).split()]
+    return bool(_HIDDEN.search(attributes)) or any(map(COMMENTS.fullmatch, names)), name == "form" or any(map(ASIDE.fullmatch, names))
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The blocks of a page that aren't left out."""
+    """The blocks of a page that aren't always left out."""
     out: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    open_: list[tuple[str, bool, int]] = []  # name, whether its content is skipped, and its number
+    open_: list[tuple[str, bool, bool, int]] = []  # name, whether its content is skipped or an aside, and its number
     skipped = at = number = 0
     linked = False
 
@@ -82,9 +94,9 @@ def blocks_of(page: str) -> list[Block]:
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
                 plain = len(text) - len(" ".join(html.unescape("".join(links)).split()))
-                article = next((n for name, _, n in open_ if name in ("article", "main")), 0)
-                parent = next((n for name, _, n in reversed(open_) if name in BLOCKS and name not in LINES), 0)
-                out.append(Block(text, max(plain, 0), article, parent))
+                article = next((n for name, _, _, n in open_ if name in ("article", "main")), 0)
+                parent = next((n for name, _, _, n in reversed(open_) if name in BLOCKS and name not in LINES), 0)
+                out.append(Block(text, max(plain, 0), article, parent, tuple(n for _, _, aside, n in open_ if aside)))
             parts.clear()
             links.clear()
 
@@ -119,16 +131,34 @@ def blocks_of(page: str) -> list[Block]:
                 skipped -= open_.pop()[1]
             number += 1
             in_article = name == "header" and any(x[0] in ("article", "main") for x in open_)
-            hides = (name in SKIPPED and not in_article) or (name not in ("html", "body", "article", "main") and _is_aside(tag[3]))
-            open_.append((name, hides, number))
+            hides, aside = _skips(name, tag[3], in_article)
+            open_.append((name, hides, aside, number))
             skipped += hides
     close_block()
     return out
 
 
+def _without_asides(blocks: list[Block]) -> list[Block]:
+    """Leave out asides, but for those that hold most of the longest article's text, or of a page's without one."""
+    if not any(b.asides for b in blocks):
+        return blocks
+    articles: dict[int, int] = {}
+    for b in blocks:
+        if b.article:
+            articles[b.article] = articles.get(b.article, 0) + b.plain
+    longest = max(articles, key=articles.__getitem__, default=0)
+    core = [b for b in blocks if b.article == longest]
+    held: dict[int, int] = {}
+    for b in core:
+        for n in b.asides:
+            held[n] = held.get(n, 0) + b.plain
+    most = {n for n, size in held.items() if 2 * size > sum(b.plain for b in core)}
+    return [b for b in blocks if most.issuperset(b.asides)]
+
+
 def main_text(page: str | None) -> str:
     """The main text's blocks, one per line; empty if there is none."""
-    blocks = blocks_of(page or "")
+    blocks = _without_asides(blocks_of(page or ""))
     size = np.array([b.plain * (ARTICLE_WEIGHT if b.article else 1) for b in blocks], np.int64)
     if not size.any():  # nothing but links
         size = np.array([len(b.text) for b in blocks], np.int64)
