@@ -1,33 +1,37 @@
 """Quality classifier by co-training: the text and the page's metadata teach each other.
 
 One logistic model sees hashed words, the other hashed metadata (source, language, size).  In each round
-every model labels the unlabelled documents that it is surest of, for the other to learn from.  Both are
-then calibrated on held-back labels and combined with weights that show how much each is worth.
+both score every unlabelled document, and each labels those that it is surest of, for the other to learn
+from.  Both are then calibrated on held-back labels and combined with weights that show how much each is worth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.llm.arrays import Words
 from ledgerlens.llm.language_id import fold
+from ledgerlens.session import run_dir
 
 BITS = 15
 
-#: Labelled documents of each class, and documents without a label, that take part in training, at most.
+#: Labelled documents of each class that take part in training, at most.
 LABELLED_ROWS = 1500
-UNLABELLED_ROWS = 1500
 
 ROUNDS = 4
 
 #: Documents of each class that a model labels for the other in a round, as a share of the labelled ones.
 SHARE = 0.1
 
+#: How often a model must be right about the held-back labels that it is surest of, to label for the other.
+TRUST = 0.8
+
 METADATA = ("source", "lang", "n_chars")
 
 
@@ -102,50 +106,106 @@ def _calibrate(margins: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(sample: pa.Table, rounds: int = ROUNDS) -> QualityModel:
-    """Co-train on rows of text, metadata and ``good`` (1, 0, or null without a label)."""
-    sample = sample.combine_chunks()
-    views = [View(), View()]
-    data = [text_features(sample["text"].chunk(0)), metadata_features(sample)]
-    good = np.array([-1 if g is None else g for g in sample["good"].to_pylist()])
-    labelled = np.flatnonzero(good >= 0)
-    held, pool = labelled[::4], np.flatnonzero(good < 0)
-    known = [{int(i): int(good[i]) for i in np.setdiff1d(labelled, held)} for _ in views]
+def _trusted(margin: np.ndarray, good: np.ndarray) -> list[bool]:
+    """Whether a view may label at its low and its high end.
+
+    Either all of its margins are right often enough, or the fifth at that end is, both classes weighing the same.
+    """
+    if len(good) and np.mean((margin > 0) == good) >= TRUST:
+        return [True, True]
+    weight = np.where(good == 1, 1 / max((good == 1).sum(), 1), 1 / max((good == 0).sum(), 1))
+    order, n = np.argsort(margin, kind="stable"), -(-len(margin) // 5)
+    ends = ((order[:n], 0), (order[len(order) - n :], 1))
+    return [bool(len(at)) and float(weight[at][good[at] == label].sum()) >= TRUST * float(weight[at].sum()) for at, label in ends]
+
+
+def _features(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    rows = rows.combine_chunks()
+    return [text_features(rows["text"].chunk(0)), metadata_features(rows)]
+
+
+def train(sample: pa.Table, surest: Callable[[list[View], list[list[bool]], int, int], pa.Table], rounds: int = ROUNDS) -> QualityModel:
+    """Co-train on rows of text, metadata and ``good`` (1 or 0).
+
+    ``surest`` gets the views, the ends (bad, good) at which each may teach, how many documents to label at
+    each end and the round; it returns rows of text, metadata, ``view`` (the one that labels) and ``good``.
+    """
+    views, data = [View(), View()], _features(sample)
+    good = np.array(sample["good"].to_pylist())
+    labelled = np.arange(len(good))
+    held = labelled[::4]
+    known = [np.setdiff1d(labelled, held) for _ in views]
     for turn in range(rounds + 1):
         for view, own, rows in zip(views, data, known):
-            view.fit(*own, np.array(list(rows), np.int64), np.array(list(rows.values()), np.float64))
+            view.fit(*own, rows, good[rows].astype(np.float64))
         if turn == rounds:
             break
-        for k, view in enumerate(views):
-            free = np.array([i for i in pool if i not in known[1 - k]], np.int64)
-            margin = view.margins(*data[k])
-            # A view may only teach as much as its margins on held-back labels are worth.
-            trust = np.mean((margin[held] > 0) == good[held]) if len(held) else 0.0
-            few = int(SHARE * len(labelled)) if trust >= 0.8 else 0
-            sure = free[np.argsort(margin[free])]
-            for i in sure[:few]:
-                if margin[i] < 0:
-                    known[1 - k][int(i)] = 0
-            for i in sure[len(sure) - few :]:
-                if margin[i] > 0:
-                    known[1 - k][int(i)] = 1
+        teaches = [_trusted(view.margins(*own)[held], good[held]) for view, own in zip(views, data)]
+        few = int(SHARE * len(labelled))
+        if not few or not any(map(any, teaches)):
+            break
+        more = surest(views, teaches, few, turn)
+        if not len(more):
+            break
+        data = [(np.concatenate((x, y)), np.concatenate((begin, then[1:] + begin[-1]))) for (x, begin), (y, then) in zip(data, _features(more))]
+        teacher = more["view"].to_numpy()
+        known = [np.concatenate((rows, len(good) + np.flatnonzero(teacher != k))) for k, rows in enumerate(known)]
+        good = np.concatenate((good, more["good"].to_numpy()))
     margins = np.column_stack([view.margins(*own) for view, own in zip(views, data)])
     rows = held if len(held) else labelled
     return QualityModel(*views, _calibrate(margins[rows], good[rows].astype(np.float64)))
 
 
+def _with_margins(docs: DataFrame, views: list[View], key: str) -> DataFrame:
+    """Key, hash of the text, and both views' margins of every document."""
+    shared = docs.sparkSession.sparkContext.broadcast(views)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, len(whole), 2000):
+                batch = whole.slice(k, 2000)
+                both = [view.margins(*own) for view, own in zip(shared.value, (text_features(batch["text"]), metadata_features(batch)))]
+                yield pa.RecordBatch.from_pydict({key: batch[key], "copy": batch["copy"], "margin_0": pa.array(both[0]), "margin_1": pa.array(both[1])})
+
+    rows = docs.select(key, "text", *METADATA, F.xxhash64("text").alias("copy"))
+    return rows.mapInArrow(score, rows.select(key, "copy", F.lit(0.0).alias("margin_0"), F.lit(0.0).alias("margin_1")).schema)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> QualityModel | None:
-    """Learn from bounded samples, chosen by hash of the key; ``labels`` has the key and ``quality``.
+    """Learn from labelled samples, chosen by hash of the key, and from all documents without a label.
 
-    Without any label there is no model.  Rows with a null key, label or text teach nothing.
+    ``labels`` has the key and ``quality``.  Without any label there is no model.  Rows with a null key,
+    label or text teach nothing; of equal texts only one is labelled.
     """
+    spark = docs.sparkSession
+    docs = docs.select(key, "text", *METADATA).where(F.col(key).isNotNull() & F.col("text").isNotNull())
     labels = labels.where(F.col(key).isNotNull() & F.col("quality").isNotNull()).groupBy(key).agg(F.min("quality").cast("int").alias("good"))
     order = (F.xxhash64(key), key)
     parts = [labels.where(F.col("good") == g).orderBy(*order).limit(LABELLED_ROWS) for g in (0, 1)]
-    free = docs.select(key).dropna().join(labels, key, "left_anti").distinct().orderBy(*order).limit(UNLABELLED_ROWS)
-    chosen = F.broadcast(parts[0].union(parts[1]).union(free.withColumn("good", F.lit(None).cast("int"))))
-    sample = docs.select(key, "text", *METADATA).join(chosen, key).where("text IS NOT NULL").orderBy(*order, "text").toArrow()
-    return train(sample) if sample["good"].null_count < len(sample) else None
+    sample = docs.join(F.broadcast(parts[0].union(parts[1])), key).orderBy(*order, "text").toArrow()
+    if not len(sample):
+        return None
+    base = run_dir(spark, "cotraining")
+    taught: list[set] = [set(), set()]
+
+    def surest(views: list[View], teaches: list[list[bool]], few: int, turn: int) -> pa.Table:
+        free = _with_margins(docs, views, key).join(labels, key, "left_anti")
+        free.groupBy("copy").agg(F.min(F.struct(key, "margin_0", "margin_1")).alias("one")).select("copy", "one.*").write.parquet(f"{base}/{turn}")
+        free = spark.read.parquet(f"{base}/{turn}")
+        chosen = []
+        for k, ends in enumerate(teaches):
+            margin = F.col(f"margin_{k}")
+            for label in np.flatnonzero(ends).tolist():
+                sure = free.where(margin > 0 if label else margin < 0).orderBy(margin.desc() if label else margin, "copy")
+                # Those of earlier rounds can come first again.
+                new = [r[0] for r in sure.select(key).limit(few + len(taught[k])).collect() if r[0] not in taught[k]][:few]
+                taught[k].update(new)
+                chosen += [(x, k, label) for x in new]
+        schema = StructType([docs.schema[key]]).add("view", "integer").add("good", "integer")
+        rows = docs.join(F.broadcast(spark.createDataFrame(chosen, schema)), key)
+        return rows.orderBy(*order, "view", "text").toArrow()
+
+    return train(sample, surest)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from ledgerlens.llm.cotraining import quality_score_report
+from ledgerlens.llm.cotraining import fit_quality, quality_score_report, score_quality
 
 
 def test_pipeline_encodes_each_kept_document_once(spark, medium):
@@ -20,3 +20,18 @@ def test_quality_scores_separate_held_out_labels(spark, data_dir):
     rows = quality_score_report(spark, folder).where("held_out").join(labels, "doc_id")
     kept = {int(r.quality): r.share for r in rows.groupBy("quality").agg({"kept": "count", "score": "avg"}).withColumnRenamed("avg(score)", "share").collect()}
     assert kept[1] > 0.8 and kept[0] < 0.5
+
+
+def test_views_teach_each_other_from_all_documents(spark):
+    # Made-up texts: only documents without a label, last by hash of the id, tell what "novel" and "stale" mean.
+    ids = [r.id for r in spark.range(3000).orderBy("id").selectExpr("id", "xxhash64(id) AS h").orderBy("h").collect()]
+    rows = [(i, f"plain words {k % 7}", "unknown", "en", 20) for k, i in enumerate(ids[:-40])]
+    rows += [(i, "novel " * 5 if k % 2 else "stale " * 5, "press" if k % 2 else "spam", "en", 30) for k, i in enumerate(ids[-40:])]
+    rows += [(5000 + k, f"text {k % 9} and {k % 11}", "press" if k % 2 else "spam", "en", 30) for k in range(400)]
+    # Equal texts count once, so each of these differs.
+    docs = spark.createDataFrame([(i, f"{t} n{i}", *more) for i, t, *more in rows], "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(5000 + k, k % 2) for k in range(400)], "doc_id long, quality int")
+    model = fit_quality(docs, labels)
+    new = spark.createDataFrame([(1, "novel novel", "x", "en", 11), (2, "stale stale", "x", "en", 11)], docs.schema)
+    text = {r.doc_id: r.score for r in score_quality(new, model).collect()}
+    assert text[1] > text[2]
