@@ -2,7 +2,7 @@
 
 N-grams of one to three characters fall into hashed buckets.  Document frequencies come from every
 text that may be learned from; the weights are trained with the follow-the-regularised-leader rule
-and elastic-net penalties on a bounded sample, and a temperature fitted on held-back rows of it makes
+and elastic-net penalties on a bounded sample of different texts for each language, and a temperature fitted on held-back rows of it makes
 the scores probabilities.
 """
 
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.arrays import pieces, text_bytes
@@ -20,8 +21,10 @@ from ledgerlens.llm.arrays import pieces, text_bytes
 #: Hash buckets of the n-grams; bucket 0 stays empty.
 BITS = 14
 
-#: Texts that the weights are trained on, at most (a fixed choice by hash of the text).
+#: Different texts that the weights are trained on (a fixed choice by hash of the text).  Languages share
+#: them equally, what rare ones leave goes to the others, and each may have ``LEAST_ROWS`` in any case.
 TRAINING_ROWS = 4000
+LEAST_ROWS = 100
 
 UNKNOWN = "und"
 
@@ -134,6 +137,19 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.arange(1 << BITS), pa.int32()), "texts": pa.array(total)})
 
 
+def _rows_each(counts: list[int], total: int) -> int:
+    """The most rows that a language may have, so that all together have ``total`` or all that there are."""
+    each = total
+    for k, n in enumerate(sorted(counts)):
+        each = total // (len(counts) - k)
+        if n > each:
+            break
+        total -= n
+    else:
+        each = max(counts, default=0)
+    return max(each, LEAST_ROWS)
+
+
 def fit_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Learn from rows of ``text`` and ``lang``; rows with a null in either teach nothing."""
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -141,16 +157,25 @@ def fit_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> La
     texts = np.zeros(1 << BITS)
     for row in found:
         texts[row["bucket"]] = row["texts"]
-    # Narrow the choice by hash first, so no task gets every part's share of the sample.
-    part = min(1.0, 1.2 * (training_rows + 200) / max(texts[0], 1))
-    chosen = labelled.where(F.shiftrightunsigned(F.xxhash64("text"), 33) <= int(part * 2**31))
-    sample = chosen.orderBy(F.xxhash64("text"), "lang").limit(training_rows).toArrow() if part < 1 else labelled.toArrow()
-    if not len(sample):
+    keyed = labelled.where("text <> ''").withColumn("copy", F.xxhash64("text"))
+    counts = {r["lang"]: r["n"] for r in keyed.select("lang", "copy").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not counts:
         return None
+    each = _rows_each(list(counts.values()), training_rows)
+    # Narrow the choice by hash first, so only about as many texts of a language as it may have are gathered.
+    reach = [(lang, int(min(1.0, 1.2 * (each + 200) / n) * 2**31)) for lang, n in counts.items()]
+    reached = F.broadcast(labelled.sparkSession.createDataFrame(reach, "lang string, reach long"))
+    near = keyed.join(reached, "lang").where(F.shiftrightunsigned("copy", 33) <= F.col("reach"))
+    sample = near.groupBy("lang", "copy").agg(F.min("text").alias("text")).toArrow()
+    sample = sample.append_column("place", pa.compute.shift_right(sample["copy"].cast(pa.uint64(), safe=False), pa.scalar(33, pa.uint64())))
+    sample = sample.sort_by([("place", "ascending"), ("copy", "ascending"), ("lang", "ascending")])
+    taken: dict[str, int] = {}
+    chosen = []
+    for lang in sample["lang"].to_pylist():
+        taken[lang] = taken.get(lang, 0) + 1
+        chosen.append(taken[lang] <= each)
+    sample = sample.filter(pa.array(chosen, pa.bool_())).combine_chunks()
     idf = np.log((1 + texts[0]) / (1 + texts)) + 1
-    sample = sample.filter(pa.compute.greater(pa.compute.utf8_length(sample["text"]), 0)).combine_chunks()
-    if not len(sample):
-        return None
     return train(sample["text"].chunk(0), sample["lang"].to_pylist(), idf)
 
 
