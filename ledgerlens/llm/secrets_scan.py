@@ -3,7 +3,8 @@
 The patterns find assignments of passwords and tokens, access keys and long hexadecimal strings.  For
 the rest, a window slides over each long unbroken string and keeps a count per character; the Shannon
 entropy of the window follows from the counts that change.  A string is reported when its highest
-window passes the bound of its character class and no allow-listed form explains it.  All of it is
+window passes the bound of its character class and no allow-listed form explains it.  What the patterns
+found, and parts of a string that are known to be harmless, are cut out before.  All of it is
 built-in expressions on one row at a time, so nothing is shuffled.
 """
 
@@ -26,13 +27,15 @@ WINDOW = 20
 HEX_BITS = 3.1
 WIDE_BITS = 3.7
 
-#: Strings that are not secrets however random they look: words and paths without digits, digits
-#: only, documentation placeholders, and identifiers in the 8-4-4-4-12 form.
+#: Parts of strings, up to the next "=" or "/", that are not secrets however random they look:
+#: documentation placeholders, and identifiers in the 8-4-4-4-12 form.
+HARMLESS = r"(?i)example|sample|placeholder|changeme|dummy|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[=/]?$"
+
+#: The same for whole strings: digits only, and letters that can be words, without a small letter between
+#: capitals or six consonants in a row ("h" and "y" are not counted as such).
 ALLOWED = (
-    r"^[^0-9]*$",
     r"^[0-9+/=_-]*$",
-    r"(?i)example|sample|placeholder|changeme|dummy",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    r"^(?!.*(?:[A-Z][a-z][A-Z]|(?i:[b-df-gj-np-tv-xz]{6})))[^0-9]*$",
 )
 
 _NONE = "CAST(array() AS array<struct<start:int,rank:int,end:int>>)"
@@ -42,13 +45,13 @@ def _literal(pattern: str) -> str:
     return "r'" + pattern.replace("'", "\\x27") + "'"
 
 
-def _places(found: str, rank: int, wanted: str = "true") -> str:
+def _places(found: str, rank: int, wanted: str = "true", text: str = "_text") -> str:
     """SQL for the places of matches that ``found`` lists in text order.
 
     The next occurrence of a matched string after the previous match is that match itself, since an
     earlier occurrence would have matched there.
     """
-    step = "locate(m.hit, _text, done.at + 1)"
+    step = f"locate(m.hit, {text}, done.at + 1)"
     return (
         f"CASE WHEN size({found}) = 0 THEN {_NONE} ELSE aggregate({found}, struct(0 AS at, {_NONE} AS spans), (done, m) -> struct("
         f"{step} - 1 + length(m.hit) AS at, "
@@ -77,6 +80,20 @@ def highest_entropy(string: str, window: int = WINDOW) -> str:
     )
 
 
+#: SQL for the text with spaces in place of what the patterns found.
+_UNCOVERED = (
+    "CASE WHEN size(_base) = 0 THEN _text ELSE aggregate(sort_array(_base), struct('' AS kept, 0 AS at), (done, s) -> struct("
+    "concat(done.kept, substr(_text, done.at + 1, greatest(s.start - done.at, 0)), repeat(' ', greatest(s.end - greatest(s.start, done.at), 0))) AS kept, "
+    "greatest(done.at, s.end) AS at), done -> concat(done.kept, substr(_text, done.at + 1))) END"
+)
+
+#: SQL for the harmless parts of its long strings; longer ones first, as they can hold others.
+_PARTS = (
+    f"array_sort(array_distinct(flatten(transform(regexp_extract_all(_open, '{CANDIDATE}', 0), m -> filter(split(m, '(?<=[=/])'), p -> p RLIKE {_literal(HARMLESS)})))), "
+    "(a, b) -> length(b) - length(a))"
+)
+
+
 def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``: an array of (start, kind, end) by start, in characters, end exclusive.
 
@@ -90,18 +107,18 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
             "_access": F.expr(f"transform(regexp_extract_all(_text, '{ACCESS}', 0), m -> struct(m AS hit))"),
             "_hex": F.expr(f"transform(regexp_extract_all(_text, '{HEX}', 0), m -> struct(m AS hit))"),
-            "_long": F.expr(f"transform(regexp_extract_all(_text, '{CANDIDATE}', 0), m -> struct(m AS hit))"),
         }
     )
     allowed = " OR ".join(f"m.hit RLIKE {_literal(p)}" for p in ALLOWED)
     random_ = f"NOT ({allowed}) AND {highest_entropy('m.hit')} >= CASE WHEN m.hit RLIKE '^[0-9a-fA-F]+$' THEN {HEX_BITS}D ELSE {WIDE_BITS}D END"
-    placed = found.withColumns(
-        {
-            "_base": F.concat(F.expr(_places("_assign", 0, "length(m.value) >= 8")), F.expr(_places("_access", 1)), F.expr(_places("_hex", 2))),
-            "_random": F.expr(_places("_long", 3, random_)),
-        }
-    ).drop("_assign", "_access", "_hex", "_long", "_text")
-    spans = F.expr("sort_array(_base || filter(_random, r -> NOT exists(_base, b -> b.start < r.end AND r.start < b.end)))")
+    base = F.concat(F.expr(_places("_assign", 0, "length(m.value) >= 8")), F.expr(_places("_access", 1)), F.expr(_places("_hex", 2)))
+    opened = found.withColumn("_base", base).drop("_assign", "_access", "_hex").withColumn("_open", F.expr(_UNCOVERED)).drop("_text")
+    left = opened.withColumn("_parts", F.expr(_PARTS)).withColumn(
+        "_open", F.expr("CASE WHEN size(_parts) = 0 THEN _open ELSE aggregate(_parts, _open, (t, p) -> replace(t, p, repeat(' ', length(p)))) END")
+    )
+    long_ = left.drop("_parts").withColumn("_long", F.expr(f"transform(regexp_extract_all(_open, '{CANDIDATE}', 0), m -> struct(m AS hit))"))
+    placed = long_.withColumn("_random", F.expr(_places("_long", 3, random_, "_open"))).drop("_long", "_open")
+    spans = F.expr("sort_array(_base || _random)")
     kinds = F.array(*map(F.lit, KINDS))
     named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.get(kinds, s["rank"]).alias("kind"), s["end"].alias("end")))
     return placed.withColumn("secrets", named).drop("_base", "_random")
