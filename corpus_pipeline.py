@@ -40,9 +40,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, and one row of each id."""
-    heads = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the least id of each group of near copies.
+
+    Rows are told apart by id and text together, so different texts with one id, or without any, all stay.
+    A document without an id gives way to a near copy that has one.
+    """
+    # Two hashes of the text, as many rows can lack an id.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_1"), F.hash("text").alias("text_2"))
+    rows = docs.select(row.alias("_row"), "text", F.struct("*").alias("_document"))
+    heads = near_duplicates(rows, "_row").where("component_id = _row").select("_row")
+    return rows.select("_row", "_document").join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select("_document.*")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

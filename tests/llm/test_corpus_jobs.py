@@ -35,3 +35,11 @@ def test_views_teach_each_other_from_all_documents(spark):
     new = spark.createDataFrame([(1, "novel novel", "x", "en", 11), (2, "stale stale", "x", "en", 11)], docs.schema)
     text = {r.doc_id: r.score for r in score_quality(new, model).collect()}
     assert text[1] > text[2]
+
+
+def test_near_copies_keep_unique_texts_of_any_id(spark):
+    # Made-up texts; the first and the last two are equal.
+    texts = [" ".join(f"{w}{i}" for i in range(30)) for w in "abcd"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[0]), (None, None)]
+    kept = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (None, None)]))
