@@ -13,9 +13,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: Hash buckets of the n-gram counts.
 BUCKETS = 1 << 15
 
-#: Trusted documents that form the target counts, at most (a fixed choice by hash of the id).
-TRUSTED_ROWS = 10_000
-
 #: Documents whose mean log ratio lies below this are rejected.
 LEAST_RATIO = -0.2
 
@@ -81,12 +78,13 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 def ratio_model(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row with the log ratio of target to corpus probability for every bucket.
 
-    ``trusted`` has the ids of good documents; at most ``TRUSTED_ROWS`` of them count.
+    ``trusted`` has the ids of good documents; all of them count.
     """
-    chosen = trusted.select(key).dropna().distinct().orderBy(F.xxhash64(key), key).limit(TRUSTED_ROWS).withColumn("_good", F.lit(1))
+    chosen = trusted.select(key).dropna().distinct().withColumn("_good", F.lit(1))
     hashes = (
-        docs.select(key, *[c.alias(n) for n, c in _word_arrays(text).items()])
-        .join(F.broadcast(chosen), key, "left")
+        docs.select(key, text)
+        .join(chosen, key, "left")
+        .select("_good", *[c.alias(n) for n, c in _word_arrays(text).items()])
         .select("_good", F.expr("transform(_words, w -> xxhash64(w))").alias("_hashes"))
     )
     grams = hashes.select("_good", "_hashes", F.expr(_PAIRS).alias("_pairs")).select("_good", F.explode(F.concat("_hashes", "_pairs")).alias("gram"))
