@@ -106,7 +106,7 @@ class Phrases:
         for k, item in enumerate(ids.to_pylist()):
             row = (symbols[words.first[k] : words.first[k + 1]] + 1).tolist()
             for i in range(max(1, len(row) - window + 1) if row else 0):
-                found.setdefault(tuple(row[i : i + window]), set()).add(str(item))
+                found.setdefault(tuple(row[i : i + window]), set()).update([] if item is None else [str(item)])
         self.lengths = np.array([len(x) for x in found], np.int64)
         self.windows = np.array([(*x, *[0] * (window - len(x))) for x in found], np.int64).reshape(-1, window)
         self.items = [sorted(x) for x in found.values()]
@@ -203,8 +203,8 @@ def find_contamination(
     fewer words is searched whole.  Adds to each row ``found_words`` (its words), ``found_hit``
     (words inside any occurrence), ``found_items`` (ids as sorted strings) and ``found_spans``
     (merged occurrences in characters, end exclusive).  All other columns stay; they must not have
-    these names.  Null and empty texts have no words; null items and items without words match
-    nothing; repeated rows are each answered.  The benchmark is searched in blocks of
+    these names.  Null and empty texts have no words; items without words match nothing; items without
+    an id are searched, but not listed; repeated rows are each answered.  The benchmark is searched in blocks of
     ``block_items`` items, each broadcast to the tasks, so its size doesn't bound the job.
     """
     spark = docs.sparkSession
@@ -216,7 +216,7 @@ def find_contamination(
             "found_spans": F.array().cast(_SPAN),
         }
     )
-    items = benchmark.select(F.col(item).cast("string").alias("id"), F.col(item_text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    items = benchmark.select(F.col(item).cast("string").alias("id"), F.col(item_text).alias("text")).where("text IS NOT NULL")
 
     def search(out: DataFrame, rows: list) -> DataFrame:
         table = pa.table({"id": pa.array([r[0] for r in rows], pa.string()), "text": pa.array([r[1] for r in rows], pa.string())}).combine_chunks()
