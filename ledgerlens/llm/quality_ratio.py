@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlens.llm.key_bitmap import with_keys
+
 #: Hash buckets of the n-gram counts.
 BUCKETS = 1 << 15
 
@@ -75,20 +77,24 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return ordered.withColumn("quality", counts).drop("_plain", "_dup_lines", "_ordered")
 
 
+def _gram_counts(docs: DataFrame, text: str) -> DataFrame:
+    """How many n-grams of the texts fall into each bucket."""
+    words = docs.select(*[c.alias(n) for n, c in _word_arrays(text).items()]).select(F.expr("transform(_words, w -> xxhash64(w))").alias("_hashes"))
+    grams = words.select("_hashes", F.expr(_PAIRS).alias("_pairs")).select(F.explode(F.concat("_hashes", "_pairs")).alias("gram"))
+    return grams.groupBy(F.col("gram").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).agg(F.count("*").alias("n"))
+
+
 def ratio_model(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row with the log ratio of target to corpus probability for every bucket.
 
     ``trusted`` has the ids of good documents; all of them count.
     """
-    chosen = trusted.select(key).dropna().distinct().withColumn("_good", F.lit(1))
-    hashes = (
-        docs.select(key, text)
-        .join(chosen, key, "left")
-        .select("_good", *[c.alias(n) for n, c in _word_arrays(text).items()])
-        .select("_good", F.expr("transform(_words, w -> xxhash64(w))").alias("_hashes"))
-    )
-    grams = hashes.select("_good", "_hashes", F.expr(_PAIRS).alias("_pairs")).select("_good", F.explode(F.concat("_hashes", "_pairs")).alias("gram"))
-    counts = grams.groupBy(F.col("gram").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).agg(F.count("*").alias("corpus"), F.count("_good").alias("target"))
+    docs = docs.select(key, text)
+    corpus = _gram_counts(docs, text).select("bucket", F.col("n").alias("corpus"), F.lit(0).cast("long").alias("target"))
+    ids = trusted.select(key).dropna().distinct()
+    chosen = with_keys(docs, ids, key).join(ids.hint("merge"), key, "left_semi")
+    target = _gram_counts(chosen, text).select("bucket", F.lit(0).cast("long").alias("corpus"), F.col("n").alias("target"))
+    counts = corpus.union(target).groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
     dense = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     rows = dense.agg(F.sort_array(F.collect_list(F.struct("bucket", "corpus", "target"))).alias("rows"))
     totals = rows.withColumns(
@@ -106,7 +112,7 @@ def ratio_model(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """Add ``quality`` (counts, ``base_failed``, ``ratio`` and ``kept``) to every document.
+    """Add ``quality`` (counts, ``base_failed``, ``kept`` and ``ratio``) to every document.
 
     A document fails the base rules with fewer than ten words or with over a fifth of its words in
     repeated windows.  Of the others, those with a mean log ratio under ``least_ratio`` are rejected.
@@ -120,7 +126,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     scored = counted.withColumn("_ratio", mean).drop("_hashes", "_pairs")
     failed = (F.col("quality.n_words") < 10) | (100 * F.col("quality.n_repeat_words") > 20 * F.col("quality.n_words"))
     kept = ~failed & (F.col("_ratio") >= least_ratio)
-    return scored.withColumn("quality", F.struct("quality.*", failed.alias("base_failed"), F.col("_ratio").alias("ratio"), kept.alias("kept"))).drop("_ratio")
+    return scored.withColumn("quality", F.struct("quality.*", failed.alias("base_failed"), kept.alias("kept"), F.col("_ratio").alias("ratio"))).drop("_ratio")
 
 
 def trusted_documents(spark, folder: str) -> DataFrame:
