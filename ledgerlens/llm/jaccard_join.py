@@ -34,6 +34,9 @@ PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
 #: Shingles in at least one of so many texts are counted apart, as one range would get too many rows.
 COMMON = 100
 
+#: Shingles in a range, at most on average, and shingles of a range that are unpacked at once.
+RANGE, UNPACKED = 8_000_000, 250_000
+
 #: Order of common shingles: behind all others.
 LAST = 1 << 40
 
@@ -104,64 +107,87 @@ def _packed(batches: Iterator[pa.RecordBatch], text: str, size: int, common: np.
         yield pa.RecordBatch.from_pydict({k: pa.array(v, kind[k]) for k, v in rows.items()})
 
 
-def _shared(batches: Iterator[pa.RecordBatch], common: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+class _Block:
+    """Packed shingles of one range and the sets that have them, cut into parts that are unpacked one at a time."""
+
+    def __init__(self, shingles: pa.Scalar, owners: pa.Scalar, names: np.ndarray, cuts: np.ndarray):
+        self.planes = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(7, -1)
+        self.names = names
+        self.owners = np.frombuffer(owners.as_buffer(), np.uint16 if len(names) < 65536 else np.uint32)
+        self.cuts = np.concatenate(([0], np.searchsorted(self._values(0, len(self.owners)), cuts), [len(self.owners)]))
+
+    def _values(self, low: int, high: int) -> np.ndarray:
+        values = np.zeros((high - low, 8), np.uint8)
+        values[:, 1:] = self.planes[:, low:high].T
+        return values.view(np.uint64).ravel()
+
+    def part(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        low, high = self.cuts[k], self.cuts[k + 1]
+        return self._values(low, high), self.names[self.owners[low:high]]
+
+
+def _shared(batches: Iterator[pa.RecordBatch], common: np.ndarray, counts: np.ndarray, ranges: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Shingles that two sets or more have: a row for each of these sets, with how many they are."""
     schema = ("name", "sets", "shingle")
-    ranges: dict[int, list] = {}
+    blocks: dict[int, list[_Block]] = {}
+    width = (1 << 64) // ranges
     for batch in batches:
-        for row in batch.to_pylist():
-            names = np.frombuffer(row["names"], np.int64)
-            if not row["owners"]:
-                values = np.frombuffer(row["shingles"], np.uint64)
+        for k, of in enumerate(batch["range"].to_pylist()):
+            names = np.frombuffer(batch["names"][k].as_buffer(), np.int64)
+            if not len(batch["owners"][k].as_buffer()):
+                values = np.frombuffer(batch["shingles"][k].as_buffer(), np.uint64)
                 sets = counts[np.searchsorted(common, values)] + LAST
                 yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(sets), pa.array((values >> np.uint64(8)).view(np.int64))], schema)
                 continue
-            planes = np.frombuffer(row["shingles"], np.uint8).reshape(7, -1)
-            values = np.zeros((planes.shape[1], 8), np.uint8)
-            values[:, :7] = planes.T
-            which = np.frombuffer(row["owners"], np.uint16 if len(names) < 65536 else np.uint32)
-            ranges.setdefault(row["range"], []).append((values.view(np.uint64).ravel(), names[which]))
-    while ranges:
-        values, names = (np.concatenate(x) for x in zip(*ranges.popitem()[1]))
-        order = np.argsort(values)
-        values, names = values[order], names[order]
-        same = values[1:] == values[:-1]
-        keep = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        values, names = values[keep], names[keep]
-        order = np.lexsort((names, values))
-        values, names = values[order], names[order]
-        new = np.concatenate(([True], (values[1:] != values[:-1]) | (names[1:] != names[:-1])))[: len(values)]
-        values, names = values[new], names[new]
-        _, which, sets = np.unique(values, return_inverse=True, return_counts=True)
-        many = sets[which] > 1
-        for k in range(0, int(many.sum()), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x[many][k : k + 100_000]) for x in (names, sets[which], values.view(np.int64))], schema)
-
-
-def _parity(shingles: list[int]) -> list[int]:
+            cuts = np.array([of * width + i * width // parts for i in range(1, parts)], np.uint64)
+            blocks.setdefault(of, []).append(_Block(batch["shingles"][k], batch["owners"][k], names, cuts))
+    for own in blocks.values():
+        for part in range(parts):
+            values, names = (np.concatenate(x) for x in zip(*(block.part(part) for block in own)))
+            order = np.argsort(values)
+            values, names = values[order], names[order]
+            same = values[1:] == values[:-1]
+            keep = np.concatenate((same, [False])) | np.concatenate(([False], same))
+            values, names = values[keep[: len(values)]] >> np.uint64(8), names[keep[: len(names)]]
+            order = np.lexsort((names, values))
+            values, names = values[order], names[order]
+            new = np.concatenate(([True], (values[1:] != values[:-1]) | (names[1:] != names[:-1])))[: len(values)]
+            values, names = values[new], names[new]
+            _, which, sets = np.unique(values, return_inverse=True, return_counts=True)
+            many = sets[which] > 1
+            for k in range(0, int(many.sum()), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[many][k : k + 100_000]) for x in (names, sets[which], values.view(np.int64))], schema)
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
     """Two sets differ in at least as many shingles as their maps do in bits."""
-    bits = mix(np.array(shingles, np.int64).view(np.uint64)) % np.uint64(64 * len(PARITY))
+    bits = mix(shingles.view(np.uint64)) % np.uint64(64 * len(PARITY))
     odd = np.bincount(bits.astype(np.int64), minlength=64 * len(PARITY)) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The prefix shingles of each set, with their places in the order from rare to frequent."""
+    names = ("shingle", "name", "n", "alone", "place", "matches", *PARITY)
     for batch in batches:
-        rows: list[tuple] = []
-        for row in batch.to_pylist():
-            n, own = row["n"], row["shared"]
-            alone = n - len(own)  # no other set has these, and they come first
-            cost = np.concatenate(([0], np.cumsum([min(s["sets"], LAST) - 1 for s in own], dtype=np.float64)))
+        own = batch["shared"]
+        begin = own.offsets.to_numpy() - own.offsets[0].as_py()
+        sets, shingles = (np.asarray(own.flatten().field(c)) for c in ("sets", "shingle"))
+        rows = [np.zeros((0, len(names)), np.int64)]
+        for name, n, low, high in zip(batch["name"].to_pylist(), batch["n"].to_pylist(), begin[:-1], begin[1:]):
+            alone = n - (high - low)  # no other set has these, and they come first
+            cost = np.concatenate(([0], np.cumsum(np.minimum(sets[low:high], LAST) - 1, dtype=np.float64)))
             length = n - -(-PERCENT * n // 100) + np.arange(1, MOST_MATCHES + 1)
             length = length[length <= n]
             expected = cost[np.maximum(length - alone, 0)] / np.arange(1, len(length) + 1)
             matches = int(expected.argmin()) + 1
-            parity = _parity([s["shingle"] for s in own])
-            for k in range(max(0, int(length[matches - 1]) - alone)):
-                rows.append((own[k]["shingle"], row["name"], n, alone, alone + k, matches, *parity))
-        names = ("shingle", "name", "n", "alone", "place", "matches", *PARITY)
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * len(names))], names)
+            prefix = np.empty((max(0, int(length[matches - 1]) - alone), len(names)), np.int64)
+            prefix[:, 0] = shingles[low : low + len(prefix)]
+            prefix[:, 1:4] = name, n, alone
+            prefix[:, 4] = alone + np.arange(len(prefix))
+            prefix[:, 5:] = matches, *_parity(shingles[low:high])
+            rows.append(prefix)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(rows).T.copy()], names)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -225,15 +251,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         field.nullable = True
     summary = docs.mapInArrow(lambda b: _summaries(b, key, text, size), schema).checkpoint()
     rows = summary.where("n_shingles IS NOT NULL").drop("shingle", "sets")
-    least = rows.count() // COMMON
+    texts, total = rows.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    least = texts // COMMON
     often = summary.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("sets").alias("sets")).where(F.col("sets") >= max(100, least)).toArrow()
     common = often["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(common)
     shared = spark.sparkContext.broadcast((common[order], often["sets"].to_numpy()[order]))
 
-    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE))
+    parts = max(1, -(-total // (ranges * UNPACKED)))
     packed = docs.mapInArrow(lambda b: _packed(b, text, size, shared.value[0], ranges), "range int, shingles binary, owners binary, names binary")
-    found = packed.repartitionById(ranges, F.col("range")).mapInArrow(lambda b: _shared(b, *shared.value), "name long, sets long, shingle long")
+    found = packed.repartitionById(ranges, F.col("range")).mapInArrow(lambda b: _shared(b, *shared.value, ranges, parts), "name long, sets long, shingle long")
     own = found.groupBy("name").agg(F.sort_array(F.collect_set(F.struct("sets", "shingle"))).alias("shared"))
     names = rows.where("n_shingles > 0").groupBy("name").agg(F.first("n_shingles").alias("n"), F.min(key).alias("least"))
     # A set can only be similar to another if others have three quarters of it.
