@@ -41,23 +41,51 @@ ALLOWED = (
 _NONE = "CAST(array() AS array<struct<start:int,rank:int,end:int>>)"
 
 
+#: Arrays grow in runs of so many entries, as each entry added to an array copies it.
+RUN = 128
+
+
 def _literal(pattern: str) -> str:
     return "r'" + pattern.replace("'", "\\x27") + "'"
 
 
-def _places(found: str, rank: int, wanted: str = "true", text: str = "_text") -> str:
-    """SQL for the places of matches that ``found`` lists in text order.
+def _bound(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once and calls it ``name`` in ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _places(found: str, pattern: str, rank: int, wanted: str = "true", text: str = "_text") -> str:
+    """SQL for the places of the matches ``found`` of a pattern, in text order.
 
-    The next occurrence of a matched string after the previous match is that match itself, since an
-    earlier occurrence would have matched there.
+    They follow from the lengths of the matches and of the gaps between them.
     """
-    step = f"locate(m.hit, {text}, done.at + 1)"
-    return (
-        f"CASE WHEN size({found}) = 0 THEN {_NONE} ELSE aggregate({found}, struct(0 AS at, {_NONE} AS spans), (done, m) -> struct("
-        f"{step} - 1 + length(m.hit) AS at, "
-        f"CASE WHEN {wanted} THEN array_append(done.spans, struct({step} - 1 AS start, {rank} AS rank, {step} - 1 + length(m.hit) AS end)) "
-        f"ELSE done.spans END AS spans), done -> done.spans) END"
+    sized = f"zip_with({found}, slice(split({text}, {_literal(pattern)}), 1, size({found})), (m, gap) -> struct(length(gap) AS gap, length(m.hit) AS long, {wanted} AS wanted))"
+    start = "done.at + m.gap"
+    run = (
+        f"aggregate(slice(sized, k + 1, {RUN}), struct(element_at(runs, -1).at AS at, {_NONE} AS spans), (done, m) -> struct({start} + m.long AS at, "
+        f"CASE WHEN m.wanted THEN array_append(done.spans, struct({start} AS start, {rank} AS rank, {start} + m.long AS end)) ELSE done.spans END AS spans))"
     )
+    runs = f"aggregate(sequence(0, size(sized) - 1, {RUN}), array(struct(0 AS at, {_NONE} AS spans)), (runs, k) -> array_append(runs, {run}))"
+    return f"CASE WHEN size({found}) = 0 THEN {_NONE} ELSE {_bound('sized', sized, f'flatten(transform({runs}, run -> run.spans))')} END"
+
+
+def _masked(text: str, spans: str, mask: str) -> str:
+    """SQL for the text with ``mask`` in place of each span ``s``; what is behind ``done.at`` was masked before.
+
+    Spans are sorted by start.  A run of them is cut from the part of the text that it covers.
+    """
+    at = "element_at(runs, -1).at"
+    own = f"slice(given.spans, k + 1, {RUN})"
+    region = f"substr(given.text, {at} + 1, greatest(array_max(transform({own}, s -> s.end)) - {at}, 0))"
+    before = "substr(done.region, done.at - done.base + 1, greatest(s.start - done.at, 0))"
+    run = (
+        f"aggregate({own}, struct({at} AS at, {at} AS base, {region} AS region, CAST(array() AS array<string>) AS parts), (done, s) -> struct("
+        f"greatest(done.at, s.end) AS at, done.base AS base, done.region AS region, array_append(done.parts, concat({before}, {mask})) AS parts), "
+        f"done -> struct(done.at AS at, array_join(done.parts, '') AS part))"
+    )
+    runs = f"aggregate(sequence(0, size(given.spans) - 1, {RUN}), array(struct(0 AS at, '' AS part)), (runs, k) -> array_append(runs, {run}))"
+    whole = _bound("runs", runs, f"concat(array_join(transform(runs, run -> run.part), ''), substr(given.text, {at} + 1))")
+    return f"CASE WHEN size({spans}) = 0 THEN {text} ELSE {_bound('given', f'struct({text} AS text, {spans} AS spans)', whole)} END"
 
 
 def highest_entropy(string: str, window: int = WINDOW) -> str:
@@ -81,16 +109,18 @@ def highest_entropy(string: str, window: int = WINDOW) -> str:
 
 
 #: SQL for the text with spaces in place of what the patterns found.
-_UNCOVERED = (
-    "CASE WHEN size(_base) = 0 THEN _text ELSE aggregate(sort_array(_base), struct('' AS kept, 0 AS at), (done, s) -> struct("
-    "concat(done.kept, substr(_text, done.at + 1, greatest(s.start - done.at, 0)), repeat(' ', greatest(s.end - greatest(s.start, done.at), 0))) AS kept, "
-    "greatest(done.at, s.end) AS at), done -> concat(done.kept, substr(_text, done.at + 1))) END"
-)
-
-#: SQL for the harmless parts of its long strings; longer ones first, as they can hold others.
-_PARTS = (
-    f"array_sort(array_distinct(flatten(transform(regexp_extract_all(_open, '{CANDIDATE}', 0), m -> filter(split(m, '(?<=[=/])'), p -> p RLIKE {_literal(HARMLESS)})))), "
-    "(a, b) -> length(b) - length(a))"
+_UNCOVERED = _masked("_text", "sort_array(_base)", "repeat(' ', greatest(s.end - greatest(s.start, done.at), 0))")
+
+#: SQL for that text with spaces in place of the harmless parts of its long strings, too.
+_SUSPECT = (
+    "CASE WHEN size(_long) = 0 THEN _open ELSE "
+    + _bound(
+        "gaps",
+        f"split(_open, '{CANDIDATE}')",
+        f"concat(array_join(zip_with(slice(gaps, 1, size(_long)), _long, (gap, m) -> concat(gap, array_join(transform(split(m, '(?<=[=/])'), "
+        f"p -> CASE WHEN p RLIKE {_literal(HARMLESS)} THEN repeat(' ', length(p)) ELSE p END), ''))), ''), element_at(gaps, -1))",
+    )
+    + " END"
 )
 
 
@@ -111,13 +141,11 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     allowed = " OR ".join(f"m.hit RLIKE {_literal(p)}" for p in ALLOWED)
     random_ = f"NOT ({allowed}) AND {highest_entropy('m.hit')} >= CASE WHEN m.hit RLIKE '^[0-9a-fA-F]+$' THEN {HEX_BITS}D ELSE {WIDE_BITS}D END"
-    base = F.concat(F.expr(_places("_assign", 0, "length(m.value) >= 8")), F.expr(_places("_access", 1)), F.expr(_places("_hex", 2)))
+    base = F.concat(F.expr(_places("_assign", ASSIGN, 0, "length(m.value) >= 8")), F.expr(_places("_access", ACCESS, 1)), F.expr(_places("_hex", HEX, 2)))
     opened = found.withColumn("_base", base).drop("_assign", "_access", "_hex").withColumn("_open", F.expr(_UNCOVERED)).drop("_text")
-    left = opened.withColumn("_parts", F.expr(_PARTS)).withColumn(
-        "_open", F.expr("CASE WHEN size(_parts) = 0 THEN _open ELSE aggregate(_parts, _open, (t, p) -> replace(t, p, repeat(' ', length(p)))) END")
-    )
-    long_ = left.drop("_parts").withColumn("_long", F.expr(f"transform(regexp_extract_all(_open, '{CANDIDATE}', 0), m -> struct(m AS hit))"))
-    placed = long_.withColumn("_random", F.expr(_places("_long", 3, random_, "_open"))).drop("_long", "_open")
+    long_ = opened.withColumn("_long", F.expr(f"regexp_extract_all(_open, '{CANDIDATE}', 0)")).withColumn("_open", F.expr(_SUSPECT))
+    left = long_.withColumn("_long", F.expr(f"transform(regexp_extract_all(_open, '{CANDIDATE}', 0), m -> struct(m AS hit))"))
+    placed = left.withColumn("_random", F.expr(_places("_long", CANDIDATE, 3, random_, "_open"))).drop("_long", "_open")
     spans = F.expr("sort_array(_base || _random)")
     kinds = F.array(*map(F.lit, KINDS))
     named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.get(kinds, s["rank"]).alias("kind"), s["end"].alias("end")))
@@ -126,18 +154,9 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every finding in the text by ``mask`` and drop the findings."""
-    cut = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")),
-        lambda done, s: F.struct(
-            F.when(s["start"] >= done["at"], F.concat(done["kept"], F.substring(F.col(text), done["at"] + 1, s["start"] - done["at"]), F.lit(mask)))
-            .otherwise(done["kept"])
-            .alias("kept"),
-            F.greatest(done["at"], s["end"]).alias("at"),
-        ),
-        lambda done: F.concat(done["kept"], F.substring(F.col(text), done["at"] + 1, F.length(text))),
-    )
-    return docs.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(F.col(text))).drop("secrets")
+    quoted = "'" + mask.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    cut = _masked(f"`{text}`", "secrets", f"CASE WHEN s.start >= done.at THEN {quoted} ELSE '' END")
+    return docs.withColumn(text, F.expr(cut)).drop("secrets")
 
 
 def _joined(spans: Column) -> Column:
@@ -150,7 +169,8 @@ def secrets_report(spark, folder: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return scan_secrets(docs).select(
         "doc_id",
-        *[number(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[number(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(_joined(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
         _joined(F.col("secrets")).alias("spans"),
+        number("entropy").alias("n_entropy"),
     )
