@@ -112,7 +112,7 @@ def hard_negatives(
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("positive_score"), "positive_id"))
     near = near.withColumn("rank", rank).where(F.col("rank") <= positives)
     near = near.groupBy("id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    ready = packed(asking.join(near, "id"), ANCHORS)[0]
+    ready = packed(asking.join(near, "id").checkpoint(), ANCHORS)[0]
     found = paired(ready, stored, blocks, other_labels, "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= negatives).select(

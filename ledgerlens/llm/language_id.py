@@ -197,7 +197,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
             names, scores = [UNKNOWN] * len(batch), [0.0] * len(batch)
             for i, counts in bucket_counts(batch[text]) if model else ():
                 at, value = model.features(counts)
-                if len(at) < 40 and not _has_letter(batch[text][i].as_py()):
+                if not _has_letter(batch[text][i].as_py()):
                     continue
                 odds = model.scores(at, value)
                 names[i], scores[i] = model.languages[int(odds.argmax())], float(odds.max())

@@ -1,9 +1,10 @@
 """Main text of raw web pages by the distribution of text over blocks.
 
-Markup is stripped into one block per paragraph-like element, and what navigation, forms, scripts,
-notices or comments hold is left out.  The lengths of the blocks' text, without that of links, are summed
-over a sliding window: main text begins where the sums surge and ends where they dive.  An article element
-adds weight to its blocks.  Short blocks beside main text in the same element belong to it.
+Markup is stripped into one block per paragraph-like element, menus and footers included.  The lengths of
+the blocks' text, without that of links, are summed over a sliding window: main text begins where the sums
+surge and ends where they dive.  Elements only give weight: an article's blocks count more, and those of
+navigation, notices or comments count nothing.  Between the two points all blocks stay but the latter.
+Short blocks beside main text in the same element belong to it.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ WINDOW = 3
 SURGE = 120
 DIVE = 60
 
-#: How much more a character counts in an article element.
+#: How much more a character counts in an article element, and what a block counts there however short it is.
 ARTICLE_WEIGHT = 4
+ARTICLE_BLOCK = DIVE
 
-#: Elements whose text is never main text.
-SKIPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea svg iframe object canvas dialog menu".split())
+#: Elements without text that is read, and elements whose text is never main text.
+SILENT = frozenset("head title script style noscript template button select textarea svg iframe object canvas dialog".split())
+MARKED = frozenset("nav header footer aside menu".split())
 
 #: Elements that end one block and begin another.
 BLOCKS = frozenset(
@@ -68,25 +71,29 @@ class Block(NamedTuple):
     plain: int  # characters outside links
     article: int  # number of the outermost article element around it, or 0
     parent: int  # number of the element that it shares with its neighbours
+    item: bool  # whether it is an item of a list
+    marked: bool  # whether an element around it never holds main text
     asides: tuple[int, ...]  # numbers of the elements around it that look like something else than main text
 
 
-def _skips(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is always left out, and whether it is unless it holds most of the text."""
-    if name in SKIPPED and name != "form" and not (name == "header" and in_article):
-        return True, False
+def _marks(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element isn't read, never holds main text, and is an aside unless it holds most of the text."""
+    if name in SILENT:
+        return True, False, False
+    if name in MARKED and not (name == "header" and in_article):
+        return False, True, False
     if name in ("html", "body", "article", "main") or not attributes:
-        return False, name == "form"
+        return False, False, name == "form"
     names = [x for marks in _MARKS.findall(attributes) for x in " ".join(marks).split()]
-    return bool(_HIDDEN.search(attributes)) or any(map(COMMENTS.fullmatch, names)), name == "form" or any(map(ASIDE.fullmatch, names))
+    return bool(_HIDDEN.search(attributes)), any(map(COMMENTS.fullmatch, names)), name == "form" or any(map(ASIDE.fullmatch, names))
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The blocks of a page that aren't always left out."""
+    """All blocks of a page that a reader sees."""
     out: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    open_: list[tuple[str, bool, bool, int]] = []  # name, whether its content is skipped or an aside, and its number
+    open_: list[tuple[str, bool, bool, int, bool]] = []  # name, whether it is silent or an aside, its number, and whether it is marked
     skipped = at = number = 0
     linked = False
 
@@ -94,9 +101,10 @@ def blocks_of(page: str) -> list[Block]:
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
                 plain = len(text) - len(" ".join(html.unescape("".join(links)).split()))
-                article = next((n for name, _, _, n in open_ if name in ("article", "main")), 0)
-                parent = next((n for name, _, _, n in reversed(open_) if name in BLOCKS and name not in LINES), 0)
-                out.append(Block(text, max(plain, 0), article, parent, tuple(n for _, _, aside, n in open_ if aside)))
+                article = next((x[3] for x in open_ if x[0] in ("article", "main")), 0)
+                parent = next((x[3] for x in reversed(open_) if x[0] in BLOCKS and x[0] not in LINES), 0)
+                item, marked = any(x[0] == "li" for x in open_), any(x[4] for x in open_)
+                out.append(Block(text, max(plain, 0), article, parent, item, marked, tuple(x[3] for x in open_ if x[2])))
             parts.clear()
             links.clear()
 
@@ -113,7 +121,7 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if name == "br" and not skipped:
             parts.append("\n")
-        if name in BLOCKS or name in SKIPPED:
+        if name in BLOCKS or name in SILENT or name in MARKED or name == "form":
             close_block()
         if name == "a":
             linked = not tag[1] and "href" in tag[3].lower()
@@ -131,50 +139,53 @@ def blocks_of(page: str) -> list[Block]:
                 skipped -= open_.pop()[1]
             number += 1
             in_article = name == "header" and any(x[0] in ("article", "main") for x in open_)
-            hides, aside = _skips(name, tag[3], in_article)
-            open_.append((name, hides, aside, number))
-            skipped += hides
+            silent, marked, aside = _marks(name, tag[3], in_article)
+            open_.append((name, silent, aside, number, marked))
+            skipped += silent
     close_block()
     return out
 
 
-def _without_asides(blocks: list[Block]) -> list[Block]:
-    """Leave out asides, but for those that hold most of the longest article's text, or of a page's without one."""
-    if not any(b.asides for b in blocks):
-        return blocks
+def _may_be_main(blocks: list[Block]) -> np.ndarray:
+    """Which blocks aren't asides; one that holds most of the longest article's text, or of a page's without one, is none."""
     articles: dict[int, int] = {}
     for b in blocks:
-        if b.article:
+        if b.article and not b.marked:
             articles[b.article] = articles.get(b.article, 0) + b.plain
     longest = max(articles, key=articles.__getitem__, default=0)
-    core = [b for b in blocks if b.article == longest]
+    core = [b for b in blocks if b.article == longest and not b.marked]
     held: dict[int, int] = {}
     for b in core:
         for n in b.asides:
             held[n] = held.get(n, 0) + b.plain
     most = {n for n, size in held.items() if 2 * size > sum(b.plain for b in core)}
-    return [b for b in blocks if most.issuperset(b.asides)]
+    return np.array([not b.marked and most.issuperset(b.asides) for b in blocks], bool)
 
 
 def main_text(page: str | None) -> str:
     """The main text's blocks, one per line; empty if there is none."""
-    blocks = _without_asides(blocks_of(page or ""))
-    size = np.array([b.plain * (ARTICLE_WEIGHT if b.article else 1) for b in blocks], np.int64)
+    blocks = blocks_of(page or "")
+    own = _may_be_main(blocks)
+    size = np.array([b.plain for b in blocks], np.int64) * own
     if not size.any():  # nothing but links
-        size = np.array([len(b.text) for b in blocks], np.int64)
+        size = np.array([len(b.text) for b in blocks], np.int64) * own
     if not size.any():
         return ""
     inside = np.array([b.article > 0 for b in blocks])
-    side = inside == (2 * size[inside].sum() >= size.sum())  # the article, or what stands beside mere teasers
-    blocks, size = [b for b, own in zip(blocks, side) if own], size[side]
+    if ARTICLE_WEIGHT * size[inside].sum() >= size[~inside].sum():
+        # Lists of links can stand in an article, too.
+        size = inside * (size * ARTICLE_WEIGHT + ARTICLE_BLOCK * np.array([n > 0 or not b.item for b, n in zip(blocks, size)]))
+    else:  # mere teasers
+        size *= ~inside
+    size *= own
     sums = np.convolve(size, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each block and those after it
-    surge, kept, on = min(SURGE, int(sums.max())), np.zeros(len(blocks), bool), False
+    surge, main, on = min(SURGE, int(sums.max())), np.zeros(len(blocks), bool), False
     for k, total in enumerate(sums.tolist()):
         on = total >= min(DIVE, surge) if on else total >= surge and size[k] > 0
-        kept[k] = on
-    shared = {b.parent for b, own in zip(blocks, kept) if own}
+        main[k] = on
+    shared = {b.parent for b, yes in zip(blocks, main & own) if yes}
     beside = [b.parent in shared and n > 0 and not RIGHTS.match(b.text) for b, n in zip(blocks, size)]
-    return "\n".join(b.text for b, own, near in zip(blocks, kept, beside) if own or near)
+    return "\n".join(b.text for b, yes in zip(blocks, own & (main | beside)) if yes)
 
 
 def extract_pages(pages: DataFrame, column: str = "html") -> DataFrame:
