@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlens.llm.bpe_lexicon import encode_and_decode, tokenizer_file
 from ledgerlens.llm.decontamination import find_contamination, remove_spans
 from ledgerlens.llm.jaccard_join import near_duplicates
+from ledgerlens.llm.key_bitmap import with_keys
 from ledgerlens.llm.quality_ratio import judge_quality, trusted_documents
 from ledgerlens.llm.secrets_scan import redact_secrets, scan_secrets
 from ledgerlens.session import run_dir
@@ -48,8 +49,12 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     # Two hashes of the text, as many rows can lack an id.
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_1"), F.hash("text").alias("text_2"))
     rows = docs.select(row.alias("_row"), "text", F.struct("*").alias("_document"))
-    heads = near_duplicates(rows, "_row").where("component_id = _row").select("_row")
-    return rows.select("_row", "_document").join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select("_document.*")
+    found = near_duplicates(rows, "_row").checkpoint()
+    # Most rows have neither a copy nor a smaller head, and stay where they are.
+    copies = found.groupBy("_row").agg(F.count("*").alias("n"), F.min("component_id").alias("head")).where("n > 1 OR head <> _row")
+    heads = found.where("component_id = _row").select("_row")
+    kept = with_keys(rows, copies, "_row").join(heads, "_row", "left_semi").dropDuplicates(["_row"])
+    return with_keys(rows, copies, "_row", present=False).unionByName(kept).select("_document.*")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
