@@ -103,9 +103,22 @@ def preview(col: Column, n: int = 150) -> Column:
 _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+def strip_space(col: Column) -> Column:
+    """Remove leading and trailing whitespace of any Unicode kind."""
+    return F.regexp_replace(col, _OUTER_SPACE, "")
+
+
 def normalize_text(col: Column) -> Column:
     """Unicode lower case with all leading and trailing whitespace removed."""
-    return F.lower(F.regexp_replace(col, _OUTER_SPACE, ""))
+    return F.lower(strip_space(col))
+
+
+def fold_case(col: Column) -> Column:
+    """Text in which letters of any alphabet are equal if they differ only in case.
+
+    Lower case first and then upper case, as some letters have two small forms and some no single capital.
+    """
+    return F.upper(F.lower(col))
 
 
 def strip_ascii_space(col: Column) -> Column:

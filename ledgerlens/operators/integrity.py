@@ -36,6 +36,21 @@ def check_columns(df: DataFrame, not_null: Sequence[str], accepted: dict[str, Se
     return counts.select(F.inline(rows))
 
 
+@dataclass(frozen=True)
+class RowRule:
+    """A rule that every row must keep: its name, when a row breaks it, and the value to report."""
+
+    name: str
+    broken: Column
+    value: Column
+
+
+def with_broken_rules(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """Add ``broken_rules``: the (rule, value) pairs that a row breaks, empty for a good row; one look at each row."""
+    checks = [F.when(r.broken, F.struct(F.lit(r.name).alias("rule"), r.value.cast("string").alias("value"))) for r in rules]
+    return df.withColumn("broken_rules", F.array_compact(F.array(*checks)))
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
     """Keys held by more than one row, with their row counts."""
     return df.groupBy(*keys).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1)
@@ -148,6 +163,34 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str])
     return target.unionByName(new.select(*target.columns))
 
 
+def extend_history(stored: DataFrame | None, rows: DataFrame, key: str, value: str, at: str) -> DataFrame:
+    """Versions of ``value`` per ``key``, each valid from its first row until the next version begins.
+
+    ``rows`` come after all rows loaded before, by ``at``.  They are compared with each key's open version: a row
+    with the same value (NULL is a value) changes nothing, another one closes that version and opens the next.
+    Closed versions, and keys without new rows, are passed through.  Loads in one or several parts give the
+    same versions; repeated rows count once.
+    """
+    new = rows.select(key, F.col(at).alias("valid_from"), value, F.lit(None).cast("long").alias("version"))
+    if stored is not None:
+        loaded = stored.join(rows.select(key).distinct(), key, "left_semi").where("is_current")
+        new = new.unionByName(loaded.select(*new.columns))
+    # The open version stands first, also where a new row has its time.
+    by_time = Window.partitionBy(key).orderBy("valid_from", F.col("version").asc_nulls_last(), value)
+    before = F.lag(F.struct(F.col(value))).over(by_time)
+    starts = new.withColumn("_new", before.isNull() | ~before[value].eqNullSafe(F.col(value))).where("_new")
+    numbered = starts.select(
+        key,
+        (F.row_number().over(by_time) + F.coalesce(F.max("version").over(Window.partitionBy(key)), F.lit(1)) - 1).cast("long").alias("version"),
+        value,
+        "valid_from",
+        F.lead("valid_from").over(by_time).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
+    if stored is None:
+        return numbered
+    return stored.join(loaded.select(key, "version"), [key, "version"], "left_anti").select(*numbered.columns).unionByName(numbered)
+
+
 def update_rows(df: DataFrame, changes: DataFrame, keys: Sequence[str], updated_at: Column | None = None) -> DataFrame:
     """Partial update: non-NULL columns of ``changes`` replace those of matching rows.
 
