@@ -39,12 +39,18 @@ def query_tie_break() -> list[Column]:
 # The landed query log is stored by the date of ``loaded_at``, in this column.
 LOADED_DATE = "loaded_date"
 
+# A stored log with this column has each query id once.
+ONCE = "stored_once"
+
 
 def landed_queries(query_history: DataFrame) -> DataFrame:
     """Each ``query_id`` once: the delivery with the latest ``loaded_at``.
 
     Re-deliveries may differ in any column, so this runs before any filter on other columns.
+    A log that was stored with each id once is returned as it is.
     """
+    if ONCE in query_history.columns:
+        return query_history
     return latest_per_key(query_history, ["query_id"], [F.col("loaded_at").desc(), *query_tie_break()])
 
 
@@ -58,13 +64,21 @@ def landed_between(query_history: DataFrame, col: str, lo, hi) -> DataFrame:
     adaptive execution (or turned into a runtime Bloom filter on the log);
     otherwise the semi-join shuffles by ``query_id``, which the window reuses.
 
-    In the landed log no statement is loaded before it ends, so deliveries from
-    before the date of ``lo`` can't decide, and their files are not read.
+    In the landed log a delivery with a load date was loaded after its end, so those from before the
+    date of ``lo`` can't decide, and their files are not read.  Only ids that were also delivered
+    without a date, which is rare, need all their deliveries.
     """
-    if LOADED_DATE in query_history.columns:
-        recent = F.col(LOADED_DATE) >= F.to_date(ts_lit(lo))
-        query_history = query_history.where(recent | F.col(LOADED_DATE).isNull())
     in_range = between_ts(F.col(col), lo, hi)
+    if LOADED_DATE in query_history.columns:
+        undated = F.col(LOADED_DATE).isNull()
+        recent = query_history.where((F.col(LOADED_DATE) >= F.to_date(ts_lit(lo))) | undated)
+        if ONCE in query_history.columns:
+            return recent.where(in_range)
+        early = query_history.where(undated).select("query_id")
+        if not early.isEmpty():
+            older = query_history.where(F.col(LOADED_DATE) < F.to_date(ts_lit(lo)))
+            recent = recent.unionByName(older.join(early.distinct(), "query_id", "left_semi"))
+        query_history = recent
     ids = query_history.where(in_range).select("query_id").distinct()
     rows = query_history.join(ids, "query_id", "left_semi")
     return landed_queries(rows).where(in_range)

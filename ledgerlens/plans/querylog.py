@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.common import to_ts
 from ledgerlens.operators import querylog as ql
-from ledgerlens.sources.tables import Tables, query_log
+from ledgerlens.session import run_dir
+from ledgerlens.sources.sinks import read_written, write_table
+from ledgerlens.sources.tables import SCHEMAS, Tables, query_log
+from ledgerlens.streaming.jobs import store_once
 
 AS_OF = "2025-05-01 00:00:00"
 
@@ -65,7 +69,6 @@ def daily_latency(spark: SparkSession, root: str, landed: str | None = None, as_
 
 def csv_extract(spark: SparkSession, root: str, landed: str | None = None, as_of=AS_OF, target: str | None = None) -> DataFrame:
     """Export the costliest-queries report as UTF-8 CSV with a header; returns the rows read back."""
-    from ledgerlens.session import run_dir
     from ledgerlens.sources.sinks import export_csv, read_csv
 
     report = ql.costliest_queries(query_log(spark, root, landed), to_ts(as_of))
@@ -73,6 +76,42 @@ def csv_extract(spark: SparkSession, root: str, landed: str | None = None, as_of
     return read_csv(spark, path, report.schema)
 
 
+# What the common listing shows of each report: the columns that name a row, and its measure.
+REPORTS = {
+    slow_queries: (["query_id"], "elapsed_s"),
+    poor_pruning: (["query_id"], "pct_scanned"),
+    repeated_queries: (["query_text"], "total_elapsed_s"),
+    queue_summary: (["warehouse_name"], "avg_queued_s"),
+    queued_queries: (["query_id"], "queued_s"),
+    spilling_queries: (["query_id"], "gb_spilled_remote"),
+    costliest_queries: (["query_id"], "estimated_credits"),
+    user_summary: (["user_name"], "avg_elapsed_s"),
+    query_diagnosis: (["query_id"], "elapsed_s"),
+    daily_latency: (["end_date", "warehouse_name"], "avg_elapsed_ms"),
+}
+
+
+def landed_query_reports(spark: SparkSession, root: str, target: str | None = None, source: str | None = None) -> DataFrame:
+    """All query-log reports from one landed log, de-duplicated once.
+
+    New files are landed at ``target``.  Each report is stored as a table of its own; returned is a listing of
+    all their rows by key and measure.
+    """
+    from ledgerlens.plans.streams import telemetry_landing
+
+    target = target or run_dir(spark, "landed_reports")
+    telemetry_landing(spark, root, target, source)
+    once = store_once(spark, target, SCHEMAS["query_history"])
+    stored = run_dir(spark, "query_reports")
+    listing = []
+    for report, (key, measure) in REPORTS.items():
+        name = report.__name__
+        rows = read_written(spark, write_table(report(spark, root, landed=once), f"{stored}/{name}"))
+        text = F.concat_ws(" ", *key) if len(key) > 1 else F.col(key[0]).cast("string")
+        listing.append(rows.select(F.lit(name).alias("report"), text.alias("row_key"), F.col(measure).cast("double").alias("measure")))
+    return reduce(DataFrame.unionByName, listing)
+
+
 def query_insight_reports(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """What the engine noted in the last 7 days, per topic and type."""
     return ql.insight_landscape(Tables(spark, root).insights, to_ts(as_of))

@@ -51,8 +51,9 @@ def order_state_upsert_stream(spark: SparkSession, root: str, target: str | None
     """Latest state of every order maintained across streamed batches."""
     target = target or run_dir(spark, "order_state_upsert")
     order = [F.col("updated_at").desc(), F.col("ingested_at").desc()]
-    sj.stream_upsert(spark, source or table_files(root, "shop_orders"), SCHEMAS["shop_orders"], ["order_id"], order, target)
-    return sj.read_buckets(spark, f"{target}/table", SCHEMAS["shop_orders"])
+    table = (SCHEMAS["shop_orders"], ["order_id"], order)
+    sj.stream_upsert(spark, source or table_files(root, "shop_orders"), *table, target)
+    return sj.read_upserted(spark, target, *table)
 
 
 def hourly_revenue_stream(

@@ -10,7 +10,6 @@ identical copy, never replacing one) for tables that are rewritten.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,9 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.common import as_instant, as_wall_clock
-from ledgerlens.operators.dedup import LOADED_DATE, landed_queries, latest_per_key
+from ledgerlens.operators.dedup import LOADED_DATE, ONCE, landed_queries, latest_per_key
 from ledgerlens.operators.shop import clean_orders
-from ledgerlens.sources.sinks import filesystem, read_latest, version_dirs, write_version
+from ledgerlens.session import run_dir
+from ledgerlens.sources.sinks import filesystem, read_latest, version_dirs, write_table, write_version
+
+
+# Files that a batch of the query log writes for each load date, at most.
+FILES_PER_DATE = 4
 
 
 @dataclass(frozen=True)
@@ -92,38 +96,6 @@ def stream_orders(
     return queries
 
 
-BUCKET = "_bucket"
-
-
-def _bucket_versions(spark: SparkSession, base: str) -> dict[int, list[tuple[int, str]]]:
-    """Complete bucket copies under ``base``: bucket -> [(batch id, path)] sorted by batch id."""
-    out: dict[int, list[tuple[int, str]]] = {}
-    for n, path, done in version_dirs(spark, base):
-        if not done:
-            continue
-        fs, p = filesystem(spark, path)
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(f"{BUCKET}="):
-                out.setdefault(int(name.split("=", 1)[1]), []).append((n, st.getPath().toString()))
-    return {b: sorted(v) for b, v in out.items()}
-
-
-def read_buckets(spark: SparkSession, base: str, schema: StructType, below: int | None = None,
-                 only: set[int] | None = None) -> DataFrame | None:
-    """The newest stored copy of every bucket (of ``only`` buckets, from batches below ``below``)."""
-    paths = []
-    for b, copies in _bucket_versions(spark, base).items():
-        if only is not None and b not in only:
-            continue
-        eligible = [path for n, path in copies if below is None or n < below]
-        if eligible:
-            paths.append(eligible[-1])
-    if not paths:
-        return None
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def stream_upsert(
     spark: SparkSession,
     source: str,
@@ -133,38 +105,52 @@ def stream_upsert(
     target: str,
     trigger: Trigger = Trigger(),
     wait: bool = True,
-    buckets: int = 64,
 ):
-    """Keep the latest row per key across batches.
-
-    The stored table is split into ``buckets`` by a hash of the key.  A batch
-    merges only into the buckets it touches: the first row by ``order`` per
-    key over those buckets' stored rows plus the new rows wins (so a late,
-    older row changes nothing), and the result is written as batch ``n``'s
-    copy of just those buckets.  Readers take each bucket's newest copy.
-    Replaying a batch writes an identical copy; nothing is replaced.
+    """Keep the latest row per key across batches, as a base table and changes since.
+
+    A batch writes only its own first row by ``order`` per key, as its version of the changes, so its cost
+    follows the batch and not the table.  A replayed batch writes an identical copy; nothing is replaced.
+    :func:`read_upserted` merges on read and :func:`fold_upserts` folds the changes into a new base.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-        # At most ``buckets`` small integers reach the driver.
-        touched = {r[0] for r in keyed.select(BUCKET).distinct().collect()}
-        if not touched:
-            return
-        stored = read_buckets(batch.sparkSession, f"{target}/table", schema, below=batch_id, only=touched)
-        rows = keyed.drop(BUCKET) if stored is None else stored.unionByName(keyed.drop(BUCKET))
-        merged = latest_per_key(rows, keys, order).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-        path = f"{target}/table/v{batch_id}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("error").partitionBy(BUCKET).parquet(path)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_version(latest_per_key(batch, keys, order), f"{target}/changes", batch_id)
 
     writer = (
         file_stream(spark, source, schema)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{target}/_checkpoints/upsert")
     )
     return _run(writer, trigger, wait)
 
 
+def _complete(spark: SparkSession, base: str) -> dict[int, str]:
+    """One complete copy of each version under ``base``, oldest version first."""
+    return {n: path for n, path, done in version_dirs(spark, base) if done}
+
+
+def read_upserted(spark: SparkSession, target: str, schema: StructType, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The latest row of every key: the newest base merged with the changes written after it.
+
+    A base is numbered by the last batch that it holds; a late, older row loses by ``order``.
+    """
+    folded, changes = _complete(spark, f"{target}/base"), _complete(spark, f"{target}/changes")
+    last = max(folded, default=-1)
+    paths = ([folded[last]] if folded else []) + [path for n, path in changes.items() if n > last]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if len(paths) == 1 else latest_per_key(rows, keys, order)
+
+
+def fold_upserts(spark: SparkSession, target: str, schema: StructType, keys: Sequence[str], order: Sequence[Column]) -> None:
+    """Write the merged table as the next base; run it once in a while, also beside the stream."""
+    last = max(_complete(spark, f"{target}/changes"), default=-1)
+    if last > max(_complete(spark, f"{target}/base"), default=-1):
+        # Batches stored meanwhile may be in it already; they are merged again on read and change nothing.
+        write_version(read_upserted(spark, target, schema, keys, order), f"{target}/base", last)
+
+
 def stream_revenue(
     spark: SparkSession,
     source: str,
@@ -254,16 +240,17 @@ def stream_landing(
     Each delivery gains ``source_file`` and ``ingested_at`` and is stored under the date of its
     ``loaded_at``.  The file sink commits each batch once, so restarts and replays add nothing.
     Reports rely on a statement being loaded no earlier than it starts and ends to read only the
-    dates they need; the stream fails on a row that breaks this.
+    dates they need; the few rows that break this are stored without a date, and always read.
     """
     early = F.greatest("start_time", "end_time") > F.col("loaded_at")
-    message = F.concat(F.lit("loaded before its end: query "), F.coalesce("query_id", F.lit("without id")))
     rows = file_stream(spark, source, schema).select(
         "*",
         F.col("_metadata.file_path").alias("source_file"),
         F.current_timestamp().cast("timestamp_ntz").alias("ingested_at"),
-        F.when(early, F.raise_error(message).cast("date")).otherwise(F.to_date("loaded_at")).alias(LOADED_DATE),
+        F.when(~early, F.to_date("loaded_at")).alias(LOADED_DATE),
     )
+    # A batch writes few files for each date, however many tasks read it.
+    rows = rows.repartition(LOADED_DATE, F.pmod(F.xxhash64("query_id"), F.lit(FILES_PER_DATE)))
     writer = (
         rows.writeStream.format("parquet")
         .partitionBy(LOADED_DATE)
@@ -275,11 +262,26 @@ def stream_landing(
 
 
 def landed_deliveries(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """Every landed delivery, with provenance and the date it is stored under."""
+    """Every landed delivery, with provenance and the date it is stored under; or what :func:`store_once` kept."""
     stored = StructType(list(schema.fields)).add("source_file", "string").add("ingested_at", "timestamp_ntz").add(LOADED_DATE, "date")
+    fs, once = filesystem(spark, f"{target}/once")
+    if fs.exists(once):
+        return spark.read.schema(stored).parquet(f"{target}/once").withColumn(ONCE, F.lit(True))
     return spark.read.schema(stored).parquet(f"{target}/landed")
 
 
 def landed_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """The landed table with each query id once: its latest delivery."""
     return landed_queries(landed_deliveries(spark, target, schema)).drop(LOADED_DATE)
+
+
+def store_once(spark: SparkSession, target: str, schema: StructType) -> str:
+    """Store the landed log with each query id once, so that many reports needn't each de-duplicate it.
+
+    Returns a new folder that reports take as their ``landed`` log.
+    """
+    folder = run_dir(spark, "landed_once")
+    once = landed_queries(landed_deliveries(spark, target, schema))
+    spread = once.repartition(LOADED_DATE, F.pmod(F.xxhash64("query_id"), F.lit(FILES_PER_DATE)))
+    write_table(spread, f"{folder}/once", partition_by=[LOADED_DATE])
+    return folder

@@ -8,7 +8,6 @@ import re
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import latest_orders
@@ -39,7 +38,7 @@ def test_upsert_keeps_latest_across_batches_and_ignores_late_older_rows(spark, s
     _drop(_orders(spark, late), src, "b2")
     sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target)
     sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target)  # restart: nothing new
-    stored = sj.read_buckets(spark, f"{target}/table", SCHEMAS["shop_orders"])
+    stored = sj.read_upserted(spark, target, SCHEMAS["shop_orders"], ["order_id"], order)
     got = {r.order_id: r.status for r in stored.collect()}
     assert got == {1: "pending", 2: "shipped"}
     batch = latest_orders(_orders(spark, first + late))
@@ -106,11 +105,27 @@ def test_reports_over_the_landed_table_match_the_raw_log(spark, scratch, data_di
             assert filters and all("loaded_date" in f for f in filters)
 
 
-def test_landing_fails_on_a_statement_loaded_before_its_end(spark, scratch, small):
-    raw = spark.read.schema(SCHEMAS["query_history"]).parquet(f"{small}/query_history.parquet")
-    _drop(raw.limit(1).withColumn("loaded_at", F.col("end_time") - F.expr("INTERVAL 1 SECOND")), os.path.join(scratch, "in"), "b1")
-    with pytest.raises(StreamingQueryException, match="loaded before its end"):
-        sj.stream_landing(spark, f"{scratch}/in/*", SCHEMAS["query_history"], os.path.join(scratch, "out"))
+def test_landing_keeps_statements_loaded_before_their_end(spark, scratch, small):
+    from ledgerlens.operators.dedup import landed_between
+
+    schema, hour = SCHEMAS["query_history"], dt.timedelta(hours=1)
+    raw = spark.read.schema(schema).parquet(f"{small}/query_history.parquet").limit(1)
+    ended = T(2025, 3, 10, 12)
+
+    def delivery(name, end, loaded):
+        values = {"query_id": F.lit(name), "start_time": F.lit(end - hour), "end_time": F.lit(end), "loaded_at": F.lit(loaded)}
+        return raw.withColumns({k: v if k == "query_id" else v.cast("timestamp_ntz") for k, v in values.items()})
+
+    # "moved" was first said to end in March, and a later delivery, loaded before that, says January.
+    rows = [delivery("early", ended, ended - hour), delivery("plain", ended, ended + hour), delivery("moved", ended, T(2025, 1, 5)), delivery("moved", T(2025, 1, 5), T(2025, 1, 6))]
+    _drop(rows[0].union(rows[1]).union(rows[2]).union(rows[3]), os.path.join(scratch, "in"), "b1")
+    target = os.path.join(scratch, "out")
+    for _ in range(2):
+        sj.stream_landing(spark, f"{scratch}/in/*", schema, target)
+    assert sj.landed_deliveries(spark, target, schema).count() == 4
+    for folder in (target, sj.store_once(spark, target, schema)):
+        found = landed_between(sj.landed_deliveries(spark, folder, schema), "end_time", T(2025, 3, 1), T(2025, 4, 1))
+        assert sorted(r.query_id for r in found.collect()) == ["early", "plain"]
 
 
 def test_revenue_counts_an_order_at_its_first_state_in_any_arrival_order(spark, scratch):
@@ -147,15 +162,39 @@ def test_orders_stream_runs_continuously_at_a_freshness_goal(spark, scratch, sma
     assert staged == raw.where(F.col("status").isNotNull() & (F.col("status") != "returned")).count()
 
 
-def test_upsert_batches_write_only_the_buckets_they_touch(spark, scratch):
+def test_upsert_batches_write_only_their_own_rows(spark, scratch):
     src, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
-    order = [F.col("updated_at").desc(), F.col("ingested_at").desc()]
-    first = [(i, 1, T(2024, 1, 1), "pending", Decimal("1"), T(2024, 1, 1), T(2024, 1, 1)) for i in range(40)]
-    _drop(_orders(spark, first), src, "b1")
-    sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target, buckets=4)
-    _drop(_orders(spark, [(7, 1, T(2024, 1, 1), "shipped", Decimal("1"), T(2024, 1, 2), T(2024, 1, 2))]), src, "b2")
-    sj.stream_upsert(spark, f"{src}/*", SCHEMAS["shop_orders"], ["order_id"], order, target, buckets=4)
-    copies = sj._bucket_versions(spark, f"{target}/table")
-    assert sorted(len(v) for v in copies.values()) == [1, 1, 1, 2]
-    stored = {r.order_id: r.status for r in sj.read_buckets(spark, f"{target}/table", SCHEMAS["shop_orders"]).collect()}
-    assert len(stored) == 40 and stored[7] == "shipped" and stored[8] == "pending"
+    table = (SCHEMAS["shop_orders"], ["order_id"], [F.col("updated_at").desc(), F.col("ingested_at").desc()])
+    state = lambda key, status, n: (key, 1, T(2024, 1, 1), status, Decimal("1"), T(2024, 1, n), T(2024, 1, n))
+    read = lambda: {r.order_id: r.status for r in sj.read_upserted(spark, target, *table).collect()}
+    assert read() == {}
+    batches = [[state(i, "pending", 1) for i in range(40)], [state(7, "shipped", 3), state(7, "packed", 2)], [state(7, "late", 2), state(41, "pending", 2)]]
+    for k, rows in enumerate(batches):
+        _drop(_orders(spark, rows), src, f"b{k}")
+        sj.stream_upsert(spark, f"{src}/*", *table, target)
+    changes = sj._complete(spark, f"{target}/changes")
+    assert [spark.read.parquet(path).count() for path in changes.values()] == [40, 1, 2]
+    want = {i: "pending" for i in range(42) if i != 40} | {7: "shipped"}
+    assert read() == want
+    sj.fold_upserts(spark, target, *table)
+    sj.fold_upserts(spark, target, *table)  # nothing new to fold
+    assert len(sj._complete(spark, f"{target}/base")) == 1 and read() == want
+    # A replay of the second batch, and new rows after the fold.
+    sj.write_version(_orders(spark, batches[1][:1]), f"{target}/changes", 1)
+    _drop(_orders(spark, [state(8, "returned", 9)]), src, "b9")
+    sj.stream_upsert(spark, f"{src}/*", *table, target)
+    assert read() == want | {8: "returned"}
+
+
+def test_landed_reports_equal_those_on_the_raw_log(spark, scratch, medium):
+    from ledgerlens.plans import querylog
+
+    target = os.path.join(scratch, "landed")
+    rows = [tuple(r) for r in querylog.landed_query_reports(spark, medium, target).collect()]
+    assert len({r[:2] for r in rows}) == len(rows)
+    for report, (key, measure) in querylog.REPORTS.items():
+        own = [(" ".join(str(r[k]) for k in key) if r[key[-1]] is not None else None, r[measure]) for r in report(spark, medium).collect()]
+        found = {k: v for name, k, v in rows if name == report.__name__}
+        assert len(own) == len(found) and all(found[k] == pytest.approx(float(v)) for k, v in own), report.__name__
+    again = querylog.landed_query_reports(spark, medium, target).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(rows, key=str)
