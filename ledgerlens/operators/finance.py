@@ -120,54 +120,57 @@ def _date_array(dates: DataFrame, col: str) -> Column:
     return dates.agg(F.array_sort(F.collect_set(col)).alias("d")).scalar()
 
 
+def holding_periods(trades: DataFrame) -> DataFrame:
+    """Positions per account and ticker with the dates ``[since, until)`` for which they hold; closed ones have none.
+
+    BUY adds and SELL subtracts quantity; other sides are ignored.  The last period has no end.
+    """
+    signed = F.when(F.col("_side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
+    changes = trades.where(F.col("_side").isin("BUY", "SELL")).groupBy("account_id", "ticker", "trade_date").agg(F.sum(signed).alias("change"))
+    in_order = Window.partitionBy("account_id", "ticker").orderBy("trade_date")
+    return changes.select(
+        "account_id", "ticker", F.sum("change").over(in_order).alias("position"),
+        F.col("trade_date").alias("since"), F.lead("trade_date").over(in_order).alias("until"),
+    ).where(F.col("position") != 0)
+
+
 def mark_to_market(trades: DataFrame, prices: DataFrame, end: dt.date = dt.date(2025, 4, 30)) -> DataFrame:
     """Daily market value of each account's positions at the latest close on or before each date.
 
-    Valuation dates are the distinct price dates from the account's first
-    trade (any side) through ``end``.  BUY adds and SELL subtracts quantity;
-    other sides are ignored.  Positions are running sums of per-day signed
-    quantities per (account, ticker); closes are carried forward per ticker;
-    an account with nothing priced yet is worth 0.
+    Valuation dates are the distinct price dates from the account's first trade (any side) through ``end``.  A
+    holding period meets its ticker's closes as one array, so trades and prices are joined once per period and
+    not per day; an account with nothing priced yet is worth 0.
     """
     t = trades_once(trades, ["account_id", "ticker", "side", "quantity", "trade_date"])
     t = t.withColumn("ticker", norm_ticker()).withColumn("_side", _side())
-    first_trade = t.groupBy("account_id").agg(F.min("trade_date").alias("first_d"))
-    signed_t = t.where(F.col("_side").isin("BUY", "SELL"))
-    deltas = signed_t.groupBy("account_id", "ticker", F.col("trade_date").alias("d")).agg(
-        F.sum(F.when(F.col("_side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))).alias("dq")
-    )
-    bars = price_bars(prices)
     all_dates = _date_array(prices.where(F.col("price_date") <= F.lit(end)), "price_date")
 
-    # Pair grid: every valuation date from the pair's first trade, unioned with
-    # the trade days themselves so the running sum sees every delta.
-    pairs = deltas.groupBy("account_id", "ticker").agg(F.min("d").alias("first_d"))
-    grid = (
-        pairs.select("account_id", "ticker", "first_d", F.explode(all_dates).alias("d"))
-        .where(F.col("d") >= F.col("first_d"))
-        .drop("first_d")
-        .withColumn("dq", F.lit(0).cast("bigint"))
-        .withColumn("_valuation", F.lit(True))
-    )
-    events = deltas.withColumn("_valuation", F.lit(False)).unionByName(grid)
-    running = Window.partitionBy("account_id", "ticker").orderBy("d").rangeBetween(Window.unboundedPreceding, 0)
-    positions = events.withColumn("position", F.sum("dq").over(running)).where(F.col("_valuation"))
-
-    # Close carried forward per ticker over all valuation dates.
-    tickers = bars.select("ticker").distinct()
-    tgrid = tickers.select("ticker", F.explode(all_dates).alias("d"))
-    closes = tgrid.join(bars.select("ticker", F.col("price_date").alias("d"), "close"), ["ticker", "d"], "left")
+    # Close carried forward per ticker over all valuation dates, and then all of them on one row.
+    bars = price_bars(prices).select("ticker", F.col("price_date").alias("d"), "close")
+    days = bars.select("ticker").distinct().select("ticker", F.explode(all_dates).alias("d")).join(bars, ["ticker", "d"], "left")
     carry = Window.partitionBy("ticker").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-    asof = closes.select("ticker", "d", F.last("close", ignorenulls=True).over(carry).alias("close"))
+    asof = days.select("ticker", "d", F.last("close", ignorenulls=True).over(carry).alias("close")).where(F.col("close").isNotNull())
+    closes = asof.groupBy("ticker").agg(F.collect_list(F.struct("d", "close")).alias("closes"))
 
+    held = F.filter("closes", lambda c: (c["d"] >= F.col("since")) & (F.col("until").isNull() | (c["d"] < F.col("until"))))
     valued = (
-        positions.join(asof, ["ticker", "d"], "left")
-        .groupBy("account_id", "d")
-        .agg(F.sum(F.col("position") * F.col("close")).alias("mv"))
+        holding_periods(t).join(closes, "ticker").select("account_id", "position", F.explode(held).alias("c"))
+        .select("account_id", F.col("c.d").alias("value_date"), (F.col("position") * F.col("c.close")).alias("value"))
     )
-    accounts = first_trade.select("account_id", "first_d", F.explode(all_dates).alias("d")).where(F.col("d") >= F.col("first_d"))
-    return accounts.join(valued, ["account_id", "d"], "left").select(
-        "account_id", F.col("d").alias("value_date"), F.coalesce("mv", F.lit(0.0)).alias("market_value")
+    first_trade = t.groupBy("account_id").agg(F.min("trade_date").alias("first"))
+    every_date = first_trade.select("account_id", "first", F.explode(all_dates).alias("value_date"), F.lit(0.0).alias("value")).where("value_date >= first").drop("first")
+    return every_date.unionByName(valued).groupBy("account_id", "value_date").agg(F.sum("value").alias("market_value"))
+
+
+def unit_value(market_values: DataFrame, accounts: DataFrame, issue_price: int = 100) -> DataFrame:
+    """Daily value per unit of each account that issued units for its opening balance at ``issue_price`` apiece.
+
+    NULL for an account without units; accounts that ``accounts`` lacks are left out.
+    """
+    units = accounts.select("account_id", (F.col("opening_balance") / issue_price).cast("decimal(18,4)").alias("units")).distinct()
+    return market_values.join(units, "account_id").select(
+        "account_id", "value_date", "market_value", "units",
+        F.when(F.col("units") != 0, F.col("market_value") / F.col("units").cast("double")).alias("unit_value"),
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,30 +63,24 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
     return out.withColumn("signal", F.when(r > 70, "OVERBOUGHT").when(r < 30, "OVERSOLD").when(r.isNotNull(), "NEUTRAL"))
 
 
-def _ema(values: pd.Series, span: int) -> pd.Series:
-    """Recursive EMA seeded with the first value: ``a * x + (1 - a) * previous``."""
-    return values.ewm(span=span, adjust=False).mean()
-
-
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """MACD line, signal line and histogram from recursive EMAs seeded at each ticker's first close."""
-
-    def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("price_date")
-        line = _ema(pdf["close"], fast) - _ema(pdf["close"], slow)
-        sig = _ema(line, signal)
-        return pd.DataFrame(
-            {
-                "ticker": pdf["ticker"].values,
-                "price_date": pdf["price_date"].values,
-                "macd_line": line.values,
-                "signal_line": sig.values,
-            }
-        )
-
-    out = bars.select("ticker", "price_date", "close").groupBy("ticker").applyInPandas(
-        per_ticker, "ticker string, price_date date, macd_line double, signal_line double"
-    )
+    """MACD line, signal line and histogram from recursive EMAs seeded at each ticker's first close.
+
+    A ticker's bars, bounded by its trading days, are sorted into one array and folded in order.
+    """
+    step = lambda value, mean, span: mean + (value - mean) * (2 / (span + 1))
+
+    def fold(done: Column, bar: Column) -> Column:
+        last = F.element_at(done, -1)
+        quick = F.coalesce(step(bar["close"], last["fast"], fast), bar["close"])
+        calm = F.coalesce(step(bar["close"], last["slow"], slow), bar["close"])
+        smooth = F.coalesce(step(quick - calm, last["signal"], signal), quick - calm)
+        return F.array_append(done, F.struct(bar["price_date"].alias("price_date"), quick.alias("fast"), calm.alias("slow"), smooth.alias("signal")))
+
+    none = "CAST(array(struct(NULL, NULL, NULL, NULL)) AS array<struct<price_date: date, fast: double, slow: double, signal: double>>)"
+    ordered = bars.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("price_date", "close"))).alias("bars"))
+    rows = ordered.select("ticker", F.inline(F.aggregate("bars", F.expr(none), fold))).where(F.col("price_date").isNotNull())
+    out = rows.select("ticker", "price_date", (F.col("fast") - F.col("slow")).alias("macd_line"), F.col("signal").alias("signal_line"))
     return out.withColumn("histogram", F.col("macd_line") - F.col("signal_line")).withColumn(
         "trend", F.when(F.col("macd_line") > F.col("signal_line"), "BULLISH").otherwise("BEARISH")
     )

@@ -160,9 +160,10 @@ def cost_forensics_report(
 ) -> DataFrame:
     """The whole forensics run as ranked findings, exported as CSV.
 
-    Pool, query and service findings of one date range, from pool health,
-    fingerprints and changepoints, ordered by severity.  The findings are written as UTF-8 CSV (to ``export_to``, default a run folder
-    under the checkpoint folder) and returned as read back from that file.
+    Pool, query and service findings of one date range, from pool health, fingerprints and changepoints,
+    ordered by severity.  ``export_to`` (default a run folder under the checkpoint folder) gets them as UTF-8 CSV in
+    ``findings``, and the spend of each service and pool against the period before in ``period_comparison``.
+    The findings are returned as read back from their file.
     """
     from ledgerlens.session import run_dir
     from ledgerlens.sources.sinks import export_csv, read_csv
@@ -177,7 +178,10 @@ def cost_forensics_report(
         fx.query_findings(fps, min_credits),
         fx.service_findings(t.metering_history, w, min_credits).select(fx.FINDING_COLUMNS),
     )
-    path = export_csv(findings.coalesce(1), export_to or f"{run_dir(spark, 'forensics_report')}/findings")
+    folder = export_to or run_dir(spark, "forensics_report")
+    by_scope = [fx.period_over_period(t.metering_history, w, scope, min_credits).select(F.lit(scope).alias("scope"), "*") for scope in ("service", "pool")]
+    export_csv(by_scope[0].union(by_scope[1]).coalesce(1), f"{folder}/period_comparison")
+    path = export_csv(findings.coalesce(1), f"{folder}/findings")
     return read_csv(spark, path, findings.schema).orderBy(fx.severity_order(), "area", "target")
 
 

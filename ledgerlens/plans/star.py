@@ -116,6 +116,11 @@ def mark_to_market(spark: SparkSession, root: str, end: dt.date = dt.date(2025,
     return fin.mark_to_market(t.trades, t.daily_prices, end)
 
 
+def unit_value(spark: SparkSession, root: str, end: dt.date = dt.date(2025, 4, 30)) -> DataFrame:
+    """Daily net asset value per unit of each account."""
+    return fin.unit_value(mark_to_market(spark, root, end), Tables(spark, root).brokerage_accounts)
+
+
 def price_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Drawdown from the running peak per ticker and date."""
     return fin.price_drawdown(Tables(spark, root).daily_prices)

@@ -14,7 +14,7 @@ TABLES = [
     "query_history", "metering_history", "warehouse_load", "warehouse_events", "table_storage",
     "refresh_history", "shop_orders", "shop_customers", "daily_prices", "trades", "brokerage_users",
     "brokerage_accounts", "documents", "conversations", "insights", "lineitem", "orders", "customer", "nation", "region",
-    "questions",
+    "questions", "transfers",
 ]
 
 

@@ -158,3 +158,29 @@ def test_mark_to_market_matches_brute_force(spark):
     got = {(r.account_id, r.value_date.day): r.market_value for r in fin.mark_to_market(trades, prices, dt.date(2024, 1, 4)).collect()}
     # Account 1: AAA 10 from the 2nd, 6 from the 4th; BBB 5 from the 3rd, first priced on the 4th.
     assert got == {(1, 2): 20.0, (1, 3): 20.0, (1, 4): 6 * 4.0 + 5 * 10.0, (2, 1): 0.0, (2, 2): 0.0, (2, 3): 0.0, (2, 4): 0.0}
+
+
+def test_closed_positions_are_held_for_no_date(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [(1, "A", "BUY", 5, day(2)), (1, "A", "SELL", 5, day(4)), (1, "A", "SHORT", 9, day(5)), (1, "A", "SELL", 2, day(8)), (1, "B", "BUY", 1, day(3)), (1, "B", "SELL", 1, day(3))]
+    trades = spark.createDataFrame(rows, "account_id long, ticker string, _side string, quantity long, trade_date date")
+    periods = sorted(tuple(r) for r in fin.holding_periods(trades).collect())
+    assert periods == [(1, "A", -2, day(8), None), (1, "A", 5, day(2), day(4))]
+
+
+def test_units_of_nothing_have_no_value(spark):
+    values = spark.createDataFrame([(1, dt.date(2024, 1, 2), 50.0), (2, dt.date(2024, 1, 2), 7.0), (3, dt.date(2024, 1, 2), 7.0)], "account_id long, value_date date, market_value double")
+    accounts = spark.createDataFrame([(1, 1234.5), (1, 1234.5), (2, 0.0)], "account_id long, opening_balance double").withColumn("opening_balance", F.col("opening_balance").cast("decimal(18,2)"))
+    found = {r.account_id: (float(r.units), r.unit_value) for r in fin.unit_value(values, accounts).collect()}
+    assert found == {1: (12.345, pytest.approx(50 / 12.345)), 2: (0.0, None)}
+
+
+def test_macd_is_a_fold_without_python(spark):
+    closes = [10.0, 11.0, 9.5, 12.0, 12.5, 7.0]
+    bars = spark.createDataFrame([("T", dt.date(2024, 1, 1 + i), c) for i, c in enumerate(closes)][::-1], "ticker string, price_date date, close double")
+    result = ind.macd(bars, fast=2, slow=4, signal=3)
+    assert "Python" not in (plan := result._jdf.queryExecution().executedPlan().toString()) and "Pandas" not in plan
+    ema = lambda values, span: [e := values[0]] + [e := e + (v - e) * 2 / (span + 1) for v in values[1:]]
+    line = [a - b for a, b in zip(ema(closes, 2), ema(closes, 4))]
+    found = result.orderBy("price_date").collect()
+    assert [r.macd_line for r in found] == pytest.approx(line) and [r.signal_line for r in found] == pytest.approx(ema(line, 3))

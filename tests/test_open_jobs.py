@@ -70,7 +70,10 @@ def test_lists_append_reorder_and_render(spark):
     assert len(doc) == 1
     md = doc[0].markdown
     assert md.startswith("# Week 1\n") and md.index("### 1. Q twelve") < md.index("### 2. Q ten") < md.index("### 3. Q eleven")
-    assert "Clue: hint" in md and "> ctx" in md and "- a" in md and "Possible answer: ans" in md and "|  | 1 | Ana |" in md
+    assert md.startswith("# Week 1\n\n- **week_number:** 1\n- **facilitator:** Ana\n\n### 1. Q twelve\n\n- **hint:** hint\n\n### 2.")
+    assert "### 2. Q ten\n\n- **context:** ctx\n- **discussion_points:**\n  - a\n\n### 3. Q eleven\n\n- **sample_answer:** ans" in md
+    named = ct.render_documents(ct.list_details(appended, records, topics, ages), lists, facts=[], shown={"hint": "Tip"}).first().markdown
+    assert named == "# Week 1\n\n### 1. Q ten\n\n### 2. Q eleven\n\n### 3. Q twelve\n\n- **Tip:** hint"
 
 
 def test_parse_model_output_handles_wrappers(spark):
