@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm.arrays import Words, mix, shingles
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.shuffle_files import drop_finished_shuffles
 from ledgerlens.session import checkpoint_root
 
 #: Least similarity in percent: the intersection's size by the union's.
@@ -266,6 +267,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     names = rows.where("n_shingles > 0").groupBy("name").agg(F.first("n_shingles").alias("n"), F.min(key).alias("least"))
     # A set can only be similar to another if others have three quarters of it.
     sets = own.join(names, "name").where(100 * F.size("shared") >= PERCENT * F.col("n")).select("name", "n", "shared").checkpoint()
+    drop_finished_shuffles(spark)  # those with all shingles
 
     parts = connected_components(_links(sets)).select(F.col("a").alias("name"), F.col("b").alias("part"))
     placed = names.join(parts, "name", "left").withColumn("part", F.coalesce("part", "name"))
