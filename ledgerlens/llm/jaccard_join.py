@@ -6,6 +6,8 @@ expected number of candidates, and a pair is compared only if it shares as many
 shorter of its two extensions asks for.
 
 Equal sets are one set throughout.  Frequencies come from packed blocks of hashes, dealt by hash range.
+Most texts are like no other, and part of their shingles, in an order that costs nothing to know, is enough
+to find that.  All shingles are dealt out only for the rest.
 Large groups of near copies never turn into all of their pairs: each set is first compared with the
 plainest set that it shares a prefix shingle with, and later only pairs that are still apart count.
 """
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm.arrays import Words, mix, shingles
@@ -38,8 +41,14 @@ COMMON = 100
 #: Shingles in a range, at most on average, and shingles of a range that are unpacked at once.
 RANGE, UNPACKED = 8_000_000, 250_000
 
-#: Order of common shingles: behind all others.
-LAST = 1 << 40
+#: Bits of a shingle's hash, once common ones are told apart.
+BITS = 48
+
+#: Steps by which the number of a shingle's sets is rounded, for each factor of e; common shingles come behind all others.
+STEPS, LAST = 500, 1 << 14
+
+#: Bits of the map of sets that may have a similar one: 8 MB.  When it fills up, more sets than needed are counted whole.
+MAP = 1 << 26
 
 #: Texts hashed at once, and texts whose shingles are packed together.
 _SLICE, _PACK = 2000, 4000
@@ -71,16 +80,61 @@ def _summaries(batches: Iterator[pa.RecordBatch], key: str, text: str, size: int
             )
 
 
-def _packed(batches: Iterator[pa.RecordBatch], text: str, size: int, common: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Each batch's shingles in blocks by hash range; common ones are only listed with their sets."""
-    kind = {"range": pa.int32(), "shingles": pa.binary(), "owners": pa.binary(), "names": pa.binary()}
+def _ordered(shingles: np.ndarray, sets: np.ndarray, first: int = 0) -> np.ndarray:
+    """Shingles as numbers that sort from rare to frequent: the rounded logarithm of their sets, then the hash."""
+    return ((np.log(sets) * STEPS).astype(np.int64) + first << BITS) | shingles.view(np.int64)
+
+
+def _expected_sets(ordered: np.ndarray) -> np.ndarray:
+    return np.exp((ordered >> BITS) / STEPS)
+
+
+def _smallest(numbers: np.ndarray) -> bytes:
+    """The numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(numbers.max())).tobytes()
+
+
+def _width(ranges: int) -> int:
+    """Hashes in a range."""
+    return -(-(1 << BITS) // ranges)
+
+
+def _steps(ranges: int) -> int:
+    """Different upper halves that hashes can have within a range."""
+    return (_width(ranges) - 1 >> 32) + 1
+
+
+def _sample(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Which shingles are among the first three eighths of their sets, in an order that is the same for all sets.
+
+    At most a quarter of a set is missing from a similar one, so these hold an eighth that both sets have, or
+    eight shingles if that is more.
+    """
+    n = np.diff(begin)
+    row = np.repeat(np.arange(len(n)), n)
+    order = np.lexsort((mix(values), row))
+    first = np.zeros(len(values), bool)
+    first[order] = np.arange(len(values)) - begin[row] < (n + np.maximum(8, n // 8) - -(-PERCENT * n // 100))[row]
+    return first
+
+
+def _packed(batches: Iterator[pa.RecordBatch], text: str, size: int, common: np.ndarray, ranges: int, among: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """Shingles in blocks by hash range: all of the sets on the map ``among`` or, without one, a part of every set's.
+
+    Common ones are only listed with their sets.
+    """
+    kind = {"range": pa.int32(), "shingles": pa.binary(), "steps": pa.binary(), "owners": pa.binary(), "names": pa.binary()}
     for batch in (whole.slice(k, _PACK) for whole in batches for k in range(0, len(whole), _PACK)):
         parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for _, values, begin, names in _sets(batch[text], size):
             owner = np.repeat(names, np.diff(begin))
             first = np.zeros(len(names), bool)
             first[np.unique(names, return_index=True)[1]] = True
-            keep = np.repeat(first, np.diff(begin))
+            if among is None:
+                keep = np.repeat(first, np.diff(begin)) & _sample(values, begin)
+            else:
+                place = names & (MAP - 1)
+                keep = np.repeat(first & (among.value[place >> 6] >> (place & 63) & 1 == 1), np.diff(begin))
             parts.append((values[keep], owner[keep]))
         values, owner = (np.concatenate(x) for x in zip(*parts))
         if len(common):
@@ -91,19 +145,22 @@ def _packed(batches: Iterator[pa.RecordBatch], text: str, size: int, common: np.
         rows: dict[str, list] = {k: [] for k in kind}
         if is_common.any():
             rows["range"].append(int(values[0] % np.uint64(ranges)))
-            for k, v in (("shingles", values[is_common]), ("owners", b""), ("names", owner[is_common])):
+            for k, v in (("shingles", values[is_common]), ("steps", b""), ("owners", b""), ("names", owner[is_common])):
                 rows[k].append(bytes(v))
-        values, owner = values[~is_common], owner[~is_common]
+        values, owner = values[~is_common] >> np.uint64(64 - BITS), owner[~is_common]
         order = np.argsort(values)
         values, owner = values[order], owner[order]
-        cuts = np.searchsorted(values, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges))
+        width = _width(ranges)
+        cuts = np.searchsorted(values, np.arange(1, ranges, dtype=np.uint64) * np.uint64(width))
         for k, (a, b) in enumerate(zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [len(values)])))):
             if a < b:
                 names, which = np.unique(owner[a:b], return_inverse=True)
-                planes = values[a:b].view(np.uint8).reshape(-1, 8)[:, 1:]  # the last byte isn't needed to tell shingles apart
+                within = values[a:b] - np.uint64(k * width)
                 rows["range"].append(k)
-                rows["shingles"].append(np.ascontiguousarray(planes.T).tobytes())
-                rows["owners"].append(which.astype(np.uint16 if len(names) < 65536 else np.uint32).tobytes())
+                # In this order the upper halves only ever step up, so it's enough to know how many have each.
+                rows["shingles"].append(within.astype(np.uint32).tobytes())
+                rows["steps"].append(_smallest(np.bincount((within >> np.uint64(32)).astype(np.int64), minlength=_steps(ranges))))
+                rows["owners"].append(_smallest(which))
                 rows["names"].append(names.tobytes())
         yield pa.RecordBatch.from_pydict({k: pa.array(v, kind[k]) for k, v in rows.items()})
 
@@ -111,16 +168,17 @@ def _packed(batches: Iterator[pa.RecordBatch], text: str, size: int, common: np.
 class _Block:
     """Packed shingles of one range and the sets that have them, cut into parts that are unpacked one at a time."""
 
-    def __init__(self, shingles: pa.Scalar, owners: pa.Scalar, names: np.ndarray, cuts: np.ndarray):
-        self.planes = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(7, -1)
+    def __init__(self, shingles: pa.Scalar, steps: pa.Scalar, owners: pa.Scalar, names: np.ndarray, ranges: int, cuts: np.ndarray):
+        self.lower = np.frombuffer(shingles.as_buffer(), np.uint32)
+        sizes = np.frombuffer(steps.as_buffer(), f"u{len(steps.as_buffer()) // _steps(ranges)}")
+        self.ends = np.cumsum(sizes, dtype=np.int64)
         self.names = names
-        self.owners = np.frombuffer(owners.as_buffer(), np.uint16 if len(names) < 65536 else np.uint32)
-        self.cuts = np.concatenate(([0], np.searchsorted(self._values(0, len(self.owners)), cuts), [len(self.owners)]))
+        self.owners = np.frombuffer(owners.as_buffer(), f"u{len(owners.as_buffer()) // len(self.lower)}")
+        self.cuts = np.concatenate(([0], np.searchsorted(self._values(0, len(self.lower)), cuts), [len(self.lower)]))
 
     def _values(self, low: int, high: int) -> np.ndarray:
-        values = np.zeros((high - low, 8), np.uint8)
-        values[:, 1:] = self.planes[:, low:high].T
-        return values.view(np.uint64).ravel()
+        upper = np.searchsorted(self.ends, np.arange(low, high), "right").astype(np.uint64)
+        return (upper << np.uint64(32)) | self.lower[low:high]
 
     def part(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         low, high = self.cuts[k], self.cuts[k + 1]
@@ -128,36 +186,37 @@ class _Block:
 
 
 def _shared(batches: Iterator[pa.RecordBatch], common: np.ndarray, counts: np.ndarray, ranges: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Shingles that two sets or more have: a row for each of these sets, with how many they are."""
-    schema = ("name", "sets", "shingle")
+    """Shingles that two sets or more have, numbered from rare to frequent: a row for each of these sets."""
+    schema = ("name", "shingle")
     blocks: dict[int, list[_Block]] = {}
-    width = (1 << 64) // ranges
+    width = _width(ranges)
+    cuts = np.array([i * width // parts for i in range(1, parts)], np.uint64)
     for batch in batches:
         for k, of in enumerate(batch["range"].to_pylist()):
             names = np.frombuffer(batch["names"][k].as_buffer(), np.int64)
             if not len(batch["owners"][k].as_buffer()):
                 values = np.frombuffer(batch["shingles"][k].as_buffer(), np.uint64)
-                sets = counts[np.searchsorted(common, values)] + LAST
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(sets), pa.array((values >> np.uint64(8)).view(np.int64))], schema)
+                sets = counts[np.searchsorted(common, values)]
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(_ordered(values >> np.uint64(64 - BITS), sets, LAST))], schema)
                 continue
-            cuts = np.array([of * width + i * width // parts for i in range(1, parts)], np.uint64)
-            blocks.setdefault(of, []).append(_Block(batch["shingles"][k], batch["owners"][k], names, cuts))
-    for own in blocks.values():
+            blocks.setdefault(of, []).append(_Block(*(batch[c][k] for c in ("shingles", "steps", "owners")), names, ranges, cuts))
+    for of, own in blocks.items():
         for part in range(parts):
             values, names = (np.concatenate(x) for x in zip(*(block.part(part) for block in own)))
             order = np.argsort(values)
             values, names = values[order], names[order]
             same = values[1:] == values[:-1]
             keep = np.concatenate((same, [False])) | np.concatenate(([False], same))
-            values, names = values[keep[: len(values)]] >> np.uint64(8), names[keep[: len(names)]]
+            values, names = values[keep[: len(values)]] + np.uint64(of * width), names[keep[: len(names)]]
             order = np.lexsort((names, values))
             values, names = values[order], names[order]
             new = np.concatenate(([True], (values[1:] != values[:-1]) | (names[1:] != names[:-1])))[: len(values)]
             values, names = values[new], names[new]
             _, which, sets = np.unique(values, return_inverse=True, return_counts=True)
             many = sets[which] > 1
-            for k in range(0, int(many.sum()), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x[many][k : k + 100_000]) for x in (names, sets[which], values.view(np.int64))], schema)
+            names, values = names[many], _ordered(values[many], sets[which][many])
+            for k in range(0, len(names), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[k : k + 100_000]) for x in (names, values)], schema)
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
@@ -173,11 +232,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = batch["shared"]
         begin = own.offsets.to_numpy() - own.offsets[0].as_py()
-        sets, shingles = (np.asarray(own.flatten().field(c)) for c in ("sets", "shingle"))
+        shingles = np.asarray(own.flatten())
         rows = [np.zeros((0, len(names)), np.int64)]
         for name, n, low, high in zip(batch["name"].to_pylist(), batch["n"].to_pylist(), begin[:-1], begin[1:]):
             alone = n - (high - low)  # no other set has these, and they come first
-            cost = np.concatenate(([0], np.cumsum(np.minimum(sets[low:high], LAST) - 1, dtype=np.float64)))
+            cost = np.concatenate(([0], np.cumsum(_expected_sets(shingles[low:high]) - 1)))
             length = n - -(-PERCENT * n // 100) + np.arange(1, MOST_MATCHES + 1)
             length = length[length <= n]
             expected = cost[np.maximum(length - alone, 0)] / np.arange(1, len(length) + 1)
@@ -193,7 +252,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs of set names whose sets are similar enough."""
-    side = lambda c: sets.select(F.col("name").alias(c), F.col("n").alias(f"n_{c}"), F.col("shared.shingle").alias(f"own_{c}"))
+    side = lambda c: sets.select(F.col("name").alias(c), F.col("n").alias(f"n_{c}"), F.col("shared").alias(f"own_{c}"))
     both = F.size(F.array_intersect("own_a", "own_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where((100 + PERCENT) * both >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
@@ -259,12 +318,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     order = np.argsort(common)
     shared = spark.sparkContext.broadcast((common[order], often["sets"].to_numpy()[order]))
 
-    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE))
-    parts = max(1, -(-total // (ranges * UNPACKED)))
-    packed = docs.mapInArrow(lambda b: _packed(b, text, size, shared.value[0], ranges), "range int, shingles binary, owners binary, names binary")
-    found = packed.repartitionById(ranges, F.col("range")).mapInArrow(lambda b: _shared(b, *shared.value, ranges, parts), "name long, sets long, shingle long")
-    own = found.groupBy("name").agg(F.sort_array(F.collect_set(F.struct("sets", "shingle"))).alias("shared"))
+    def several_have(total: int, among: Broadcast | None) -> DataFrame:
+        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE))
+        parts = max(1, -(-total // (ranges * UNPACKED)))
+        packed = docs.mapInArrow(lambda b: _packed(b, text, size, shared.value[0], ranges, among), "range int, shingles binary, steps binary, owners binary, names binary")
+        return packed.repartitionById(ranges, F.col("range")).mapInArrow(lambda b: _shared(b, *shared.value, ranges, parts), "name long, shingle long")
+
     names = rows.where("n_shingles > 0").groupBy("name").agg(F.first("n_shingles").alias("n"), F.min(key).alias("least"))
+    part = several_have(total * 3 // 8 + 8 * texts, None).groupBy("name").agg(F.count("*").alias("found"))
+    # The smaller of two similar sets has at least ``least`` shingles, and an eighth of them is found in both.
+    least = F.expr(f"({PERCENT} * n + 99) div 100")
+    similar = part.join(names, "name").where(F.col("found") >= F.least(least, F.greatest(F.lit(8), F.floor(least / 8))))
+    place = F.col("name").bitwiseAND(MAP - 1)
+    bits = similar.withColumn("place", place).groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits"), F.sum("n").alias("n")).toArrow()
+    among = np.zeros(MAP // 64, np.int64)
+    among[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    found = several_have(int(bits["n"].to_numpy().sum()), spark.sparkContext.broadcast(among))
+    own = found.groupBy("name").agg(F.sort_array(F.collect_set("shingle")).alias("shared"))
     # A set can only be similar to another if others have three quarters of it.
     sets = own.join(names, "name").where(100 * F.size("shared") >= PERCENT * F.col("n")).select("name", "n", "shared").checkpoint()
     drop_finished_shuffles(spark)  # those with all shingles
