@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.asof import asof_fill
 from ledgerlens.operators.star import latest_close, norm_ticker, price_bars, trades_once
 
 
@@ -247,21 +248,6 @@ def monthly_ticker_rollup(trades: DataFrame, n: int = 100, accuracy: int = 10000
     )
 
 
-def asof_fill(facts: DataFrame, rates: DataFrame, keys: list[str], fact_ts: str, rate_ts: str, value: str) -> DataFrame:
-    """Attach to each fact the latest ``value`` of ``rates`` on or before its time (per ``keys``).
-
-    Rates and facts are unioned and ordered per key; ``last(ignorenulls)``
-    carries the rate forward, which avoids a range join.
-    """
-    f = facts.withColumn("_t", F.col(fact_ts)).withColumn("_is_fact", F.lit(True)).withColumn("_v", F.lit(None).cast("double"))
-    r = rates.select(*keys, F.col(rate_ts).alias("_t"), F.col(value).cast("double").alias("_v")).withColumn("_is_fact", F.lit(False))
-    both = f.unionByName(r, allowMissingColumns=True)
-    # Rates sort before facts at the same instant so a same-day rate applies.
-    w = Window.partitionBy(*keys).orderBy("_t", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
-    filled = both.withColumn(value, F.last("_v", ignorenulls=True).over(w))
-    return filled.where(F.col("_is_fact")).drop("_t", "_is_fact", "_v")
-
-
 def to_base_currency(positions: DataFrame, rates: DataFrame, amount: str = "amount") -> DataFrame:
     """Convert each position's ``amount`` in ``currency`` to the base currency at the
     latest ``rate`` on or before its ``as_of`` date (rates: currency, rate_date, rate)."""
