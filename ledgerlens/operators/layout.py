@@ -45,6 +45,21 @@ def file_ranges(stored: DataFrame, col: str) -> DataFrame:
     )
 
 
+def file_profile(stored: DataFrame, range_col: str, value_col: str) -> DataFrame:
+    """Per stored file and value of ``value_col``: minimum and maximum of ``range_col`` and row count.
+
+    One scan that :func:`profile_ranges` and :func:`value_shares` both read.
+    """
+    return stored.groupBy(F.col("_metadata.file_path").alias("file"), value_col).agg(
+        F.min(range_col).alias("lo"), F.max(range_col).alias("hi"), F.count("*").alias("rows")
+    )
+
+
+def profile_ranges(profile: DataFrame) -> DataFrame:
+    """The rows of :func:`file_ranges` from a file profile."""
+    return profile.groupBy("file").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("rows").alias("rows"))
+
+
 def _running_count(points: DataFrame, queries: DataFrame, strict: bool) -> DataFrame:
     """For each query value ``q`` (with ``id``): how many point values are ``<= q`` (``< q`` if strict).
 
@@ -93,11 +108,14 @@ def value_spread(stored: DataFrame, col: str) -> DataFrame:
 
     A point-lookup filter helps only when few files hold the value.
     """
-    per = stored.groupBy(col).agg(
-        F.count("*").alias("rows"), F.count_distinct(F.col("_metadata.file_path")).alias("files")
-    )
-    total_rows = stored.agg(F.count("*")).scalar()
-    total_files = stored.agg(F.count_distinct(F.col("_metadata.file_path"))).scalar()
+    return value_shares(stored.groupBy(F.col("_metadata.file_path").alias("file"), col).agg(F.count("*").alias("rows")), col)
+
+
+def value_shares(profile: DataFrame, col: str) -> DataFrame:
+    """The rows of :func:`value_spread` from row counts per file and value."""
+    per = profile.groupBy(col).agg(F.sum("rows").alias("rows"), F.count("*").alias("files"))
+    total_rows = profile.agg(F.sum("rows")).scalar()
+    total_files = profile.agg(F.count_distinct("file")).scalar()
     return per.select(
         col,
         "rows",

@@ -21,13 +21,14 @@ from ledgerlens.functions.common import between_ts, micros_between, trunc_ts, ts
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Multiset difference both ways: rows only in ``new`` are inserts, only in ``old`` deletes.
 
-    ``exceptAll`` compares whole rows with NULL equal to NULL and keeps
-    multiplicities, so repeated rows are handled exactly.
+    Equal rows (NULL equals NULL) are grouped once, new ones counted up and old ones down, so each
+    snapshot is read once and repeated rows are handled exactly.
     """
     cols = old.columns
-    inserts = new.select(*cols).exceptAll(old.select(*cols)).withColumn("op", F.lit("insert"))
-    deletes = old.select(*cols).exceptAll(new.select(*cols)).withColumn("op", F.lit("delete"))
-    return inserts.unionByName(deletes)
+    signed = new.select(*cols, F.lit(1).alias("_n")).unionByName(old.select(*cols, F.lit(-1).alias("_n")))
+    surplus = signed.groupBy(*cols).agg(F.sum("_n").cast("int").alias("_n")).where("_n <> 0")
+    op = F.when(F.col("_n") > 0, "insert").otherwise("delete")
+    return surplus.select(*cols, F.explode(F.array_repeat(op, F.abs("_n"))).alias("op"))
 
 
 def _side(changes: DataFrame, op: str) -> DataFrame:
@@ -38,12 +39,16 @@ def refresh_rowwise(result: DataFrame, changes: DataFrame, fn: Callable[[DataFra
     """Refresh a row-wise derived table (projection, filter, union-all, flatten).
 
     For such ``fn``, ``fn(new) = fn(old) - fn(deleted) + fn(inserted)`` as
-    multisets, so only the changed rows go through ``fn``.
+    multisets, so only the changed rows go through ``fn``.  Stored rows that
+    equal no removed one stay where they are while the removed ones are few
+    enough to broadcast.
     """
-    removed = fn(_side(changes, "delete"))
-    added = fn(_side(changes, "insert"))
     cols = result.columns
-    return result.exceptAll(removed.select(*cols)).unionByName(added.select(*cols))
+    removed = fn(_side(changes, "delete")).select(*cols)
+    added = fn(_side(changes, "insert")).select(*cols)
+    gone = removed.distinct()
+    left = only_touched(result, gone, cols).exceptAll(removed)
+    return keep_untouched(result, gone, cols).unionByName(left).unionByName(added)
 
 
 def touched_keys(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

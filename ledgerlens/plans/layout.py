@@ -64,9 +64,10 @@ def clustering_depth(spark: SparkSession, root: str, files: int | None = None) -
     lay.cluster_write(log, f"{base}/by_start_time", ["start_time"], ["query_id"], files)
     parts = []
     for layout in ("by_query_id", "by_start_time"):
-        stored = spark.read.parquet(f"{base}/{layout}")
-        depth = lay.clustering_depth(lay.file_ranges(stored, "start_time"))
-        spread = lay.value_spread(stored, "user_name").orderBy(F.col("rows").desc(), "user_name").limit(1)
+        lay.file_profile(spark.read.parquet(f"{base}/{layout}"), "start_time", "user_name").write.parquet(f"{base}/{layout}_profile")
+        profile = spark.read.parquet(f"{base}/{layout}_profile")
+        depth = lay.clustering_depth(lay.profile_ranges(profile))
+        spread = lay.value_shares(profile, "user_name").orderBy(F.col("rows").desc(), "user_name").limit(1)
         hot = spread.select(F.lit("hot_value_row_share").alias("metric"), F.col("row_share").alias("value")).unionByName(
             spread.select(F.lit("hot_value_file_share").alias("metric"), F.col("file_share").alias("value"))
         )

@@ -42,6 +42,12 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(write_table(df, path))
 
 
+def _stored(spark: SparkSession, snapshots: tuple[DataFrame, DataFrame], path: str) -> tuple[DataFrame, DataFrame]:
+    """Both snapshots read back from storage, so that later steps don't compute them again."""
+    old, new = snapshots
+    return _store(spark, old, f"{path}/old"), _store(spark, new, f"{path}/new")
+
+
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Inserts and deletes between the earlier and later order-state snapshots."""
     old, new = order_snapshots(spark, root)
@@ -50,8 +56,8 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_rowwise(spark: SparkSession, root: str) -> DataFrame:
     """Staging refreshed from the change set only; equals staging of the new snapshot."""
-    old, new = order_snapshots(spark, root)
     base = run_dir(spark, "refresh_rowwise")
+    old, new = _stored(spark, order_snapshots(spark, root), f"{base}/orders")
     stored = _store(spark, sh.clean_orders(old), f"{base}/v1")
     changes = _store(spark, rf.snapshot_changes(old, new), f"{base}/changes")
     return _store(spark, rf.refresh_rowwise(stored, changes, sh.clean_orders), f"{base}/v2")
@@ -59,8 +65,8 @@ def refresh_rowwise(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Customer lifetime value refreshed by recomputing only touched customers."""
-    old, new = order_snapshots(spark, root)
     base = run_dir(spark, "refresh_by_key")
+    old, new = _stored(spark, order_snapshots(spark, root), f"{base}/orders")
     stored = _store(spark, sh.customer_ltv(sh.clean_orders(old)), f"{base}/v1")
     changes = _store(spark, rf.snapshot_changes(old, new), f"{base}/changes")
     refreshed = rf.refresh_by_key(stored, sh.clean_orders(new), changes, ["customer_id"], sh.customer_ltv)
@@ -69,12 +75,12 @@ def refresh_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_join(spark: SparkSession, root: str) -> DataFrame:
     """Enriched orders refreshed by re-joining only customers changed on either side."""
-    old, new = order_snapshots(spark, root)
-    cold, cnew = customer_snapshots(spark, root)
     base = run_dir(spark, "refresh_join")
+    old, new = _stored(spark, order_snapshots(spark, root), f"{base}/orders")
+    cold, cnew = _stored(spark, customer_snapshots(spark, root), f"{base}/customers")
     stored = _store(spark, sh.join_customers(sh.clean_orders(old), cold), f"{base}/v1")
     order_changes = _store(spark, rf.snapshot_changes(old, new), f"{base}/order_changes")
-    cust_changes = rf.snapshot_changes(cold, cnew)
+    cust_changes = _store(spark, rf.snapshot_changes(cold, cnew), f"{base}/customer_changes")
     refreshed = rf.refresh_join(
         stored, sh.clean_orders(new), cnew, order_changes, cust_changes, ["customer_id"], sh.join_customers
     )

@@ -106,3 +106,14 @@ def test_distinct_by_is_exact_for_small_groups(spark):
     users = spark.range(19 * 300 * 2).select((F.col("id") % 300).alias("pool"), (F.col("id") % (19 * 300)).alias("user_name"))
     found = distinct_by(users, [F.col("pool")], "user_name", "users")
     assert found.where("users <> 19 OR queries <> 38").count() == 0 and found.count() == 300
+
+
+def test_file_profile_gives_ranges_and_spread_of_the_table(spark, scratch):
+    rows = [(i % 7, None if i % 5 == 0 else f"u{i % 3}") for i in range(60)]
+    spark.createDataFrame(rows, "t int, u string").repartition(4, "t").write.parquet(f"{scratch}/profiled")
+    stored = spark.read.parquet(f"{scratch}/profiled")
+    profile = lay.file_profile(stored, "t", "u")
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert same(lay.profile_ranges(profile), lay.file_ranges(stored, "t"))
+    assert same(lay.value_shares(profile, "u"), lay.value_spread(stored, "u"))
+    assert {r.u: r.rows for r in lay.value_shares(profile, "u").collect()}[None] == 12

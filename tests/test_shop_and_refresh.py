@@ -115,3 +115,21 @@ def test_entitled_rows_never_repeat_for_repeated_entitlements(spark):
     assert sorted((r.consumer, r.order_id, r.region) for r in out) == [("p1", 1, "EMEA"), ("p2", 2, "APAC")]
     assert sh.entitled_rows(enriched, ents, "unknown").count() == 0
     assert "name" not in sh.entitled_rows(enriched, ents).columns
+
+
+def test_changes_and_refresh_keep_repeated_and_null_rows(spark):
+    from collections import Counter
+
+    from ledgerlens.operators import refresh as rf
+
+    kind = "k long, v string"
+    old_rows = [(1, "a")] * 3 + [(2, None)] * 2 + [(None, None), (3, "c"), (4, "d")]
+    new_rows = [(1, "a")] + [(2, None)] * 4 + [(3, "c"), (5, None), (None, "x")]
+    old, new = spark.createDataFrame(old_rows, kind), spark.createDataFrame(new_rows, kind)
+    changes = rf.snapshot_changes(old, new)
+    got = Counter(map(tuple, changes.collect()))
+    added, gone = Counter(new_rows) - Counter(old_rows), Counter(old_rows) - Counter(new_rows)
+    assert got == Counter({(*r, "insert"): n for r, n in added.items()} | {(*r, "delete"): n for r, n in gone.items()})
+
+    upper = lambda df: df.selectExpr("upper(v) AS v")  # rows that differ become equal
+    assert Counter(rf.refresh_rowwise(upper(old), changes, upper).collect()) == Counter(upper(new).collect())
