@@ -57,7 +57,8 @@ def unpacked(rows: pa.Scalar) -> pa.Table:
 def paired(asking: DataFrame, stored: DataFrame, blocks: int, search: Callable[[pa.Table, pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
     """What ``search`` finds for each block of ``asking`` in each of the ``blocks`` stored ones.
 
-    The asking side is sent to every stored block, which itself moves once.
+    The asking side is sent to every stored block, which itself moves once.  Both sides are shuffled: copies for
+    every block grow with the product of both sides, too much to gather in one place for a broadcast.
     """
     sent = asking.select(F.col("rows").alias("asking"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
@@ -66,7 +67,7 @@ def paired(asking: DataFrame, stored: DataFrame, blocks: int, search: Callable[[
             for asking, rows in zip(batch["asking"], batch["rows"]):
                 yield search(unpacked(asking), unpacked(rows))
 
-    return sent.join(stored, "block").select("asking", "rows").mapInArrow(each, schema)
+    return sent.join(stored.hint("merge"), "block").select("asking", "rows").mapInArrow(each, schema)
 
 
 def first_of_each(who: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

@@ -6,9 +6,11 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm.hard_negatives import hard_negatives
+from ledgerlens.llm.vector_blocks import packed, paired
 from ledgerlens.llm.vantage_trees import FACTOR, Nearest, grow, lifted, nearest_vectors
 from ledgerlens.llm.vector_codes import SplitTree, encode_vectors, vector_code_report
 
@@ -137,3 +139,13 @@ def test_hard_negatives_equal_a_full_comparison(spark, rows):
             window = [(-s, i) for s, i, of in scored if of != label and 30 * near <= -100 * s <= 90 * near][:4]
             want += [(key, positive, n + 1, i, near, s) for n, (s, i) in enumerate(window)]
     assert want and [tuple(r) for r in sorted(found)] == sorted(want)
+
+
+def test_pairs_of_blocks_are_shuffled_and_not_broadcast(spark, rows):
+    asking, (stored, blocks) = packed(table(spark, rows), 50)[0], packed(table(spark, rows), 100)
+    pairs = paired(asking, stored, blocks, lambda a, b: None, "id long")
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    stored, small = stored.checkpoint(), asking.checkpoint()
+    pairs = paired(small, stored, blocks, lambda a, b: pa.RecordBatch.from_pydict({"id": pa.array([len(a) * len(b)])}), "id long")
+    assert sum(r.id for r in pairs.collect()) == len(rows) ** 2
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
