@@ -49,6 +49,17 @@ def test_import_validates_classifies_and_inserts_first_copy(spark):
     assert statuses[0] == ("duplicate", 8) and statuses[3] == ("duplicate", 8) and statuses[1][0] == "invalid"
 
 
+def test_list_members_with_one_topic_keep_their_tasks(spark):
+    items = spark.createDataFrame([(1, 10, 1, True), (1, 11, 2, False)], "session_id long, question_id long, order_index int, was_used boolean")
+    records = spark.range(10, 12).selectExpr(
+        "id", "'Why?' AS question_text", "'' AS context", "'' AS hint", "'' AS sample_answer", "array('a') AS discussion_points", "1L AS topic_id", "1L AS age_group_id",
+    )
+    details = ct.list_details(items, records, *_dims(spark))
+    assert [(r.question_id, r.topic_name, r.age_group_label) for r in details.sort("question_id").collect()] == [(10, "Ethics", "Builders"), (11, "Ethics", "Builders")]
+    plan = details._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "SortMergeJoin" in plan
+
+
 def test_lists_append_reorder_and_render(spark):
     items = spark.createDataFrame([(1, 10, 1, True), (1, 11, 2, False)], "session_id long, question_id long, order_index int, was_used boolean")
     additions = spark.createDataFrame([(1, 11, 1), (1, 12, 2), (2, 13, 1)], "session_id long, question_id long, seq int")
